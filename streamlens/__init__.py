@@ -7,3 +7,21 @@ and Structured Streaming jobs with checkpointed state (``streaming``).
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Serialize this package's functions by value when Spark sends them to Python workers.
+
+    Executors then need only pandas and pyarrow, not an installed copy of
+    this package.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

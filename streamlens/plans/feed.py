@@ -313,11 +313,11 @@ def sliding_top(events: DataFrame, key: str, ts: str, slide_seconds: int, slides
     per_slide = events.filter(F.col(key).isNotNull()).select(key, slide.alias("_m")) \
         .groupBy(key, "_m").agg(F.count(F.lit(1)).alias("_n"))
     arrivals = events if arrivals is None else arrivals
-    bounds = arrivals.agg(F.max(F.floor(F.unix_micros(F.col(ts)) / F.lit(slide_seconds * 1_000_000)))
-                        .cast("long").alias("_last"))
+    last = arrivals.agg(F.max(F.floor(F.unix_micros(F.col(ts)) / F.lit(slide_seconds * 1_000_000)))
+                        .cast("long")).first()[0]
     spread = per_slide.select(key, "_n", F.explode(F.sequence(F.col("_m") + 1, F.col("_m") + slides))
                               .alias("_t"))
-    spread = spread.join(F.broadcast(bounds), F.col("_t") <= F.col("_last") + 1)
+    spread = spread.filter(F.col("_t") <= F.lit(-1 if last is None else last + 1))
     counts = spread.groupBy("_t", key).agg(F.sum("_n").alias("count"))
     from pyspark.sql import Window
     w = Window.partitionBy("_t").orderBy(F.col("count").desc(), F.col(key).asc())

@@ -84,11 +84,17 @@ def rolling_counts(items: DataFrame, key: str, slot: str, n: int, last_slot: Col
     """
     if n < 2:
         raise ValueError("a rolling window needs at least 2 slots")
-    per = slot_counts(items, key, slot)
-    spread = per.select(key, F.col(slot), "slot_count",
-                        F.explode(F.sequence(F.lit(0), F.lit(n))).alias("_o"))
+    return rolling_from_counts(slot_counts(items, key, slot), key, slot, "slot_count", n, last_slot, tick)
+
+
+def rolling_from_counts(per: DataFrame, key: str, slot: str, count: str, n: int, last_slot: int,
+                        tick: str = "tick") -> DataFrame:
+    """:func:`rolling_counts` from counts already formed per (key, slot)."""
+    if n < 2:
+        raise ValueError("a rolling window needs at least 2 slots")
+    spread = per.select(key, F.col(slot), count, F.explode(F.sequence(F.lit(0), F.lit(n))).alias("_o"))
     spread = spread.select(key, (F.col(slot) + F.col("_o")).alias(tick),
-                           F.when(F.col("_o") < n, F.col("slot_count")).otherwise(0).alias("_v"))
+                           F.when(F.col("_o") < n, F.col(count)).otherwise(0).alias("_v"))
     counts = spread.groupBy(key, tick).agg(F.sum("_v").cast("long").alias("count"))
     return counts.filter(F.col(tick) <= F.lit(last_slot))
 

@@ -288,3 +288,18 @@ def external_script_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run a user-written Python stage over every sentence (batch by batch)."""
     return apply_transform(sentences(spark, base_dir).select("sentence_id", "sentence"),
                            words_with_positions, "sentence_id long, pos int, word string")
+
+
+STREAM_WORD_TOTALS_SQL = SENTENCE_TOKENS_SQL_PREFIX + """
+SELECT word, count(*) AS count FROM t WHERE source IN ('spout_a', 'spout_b') GROUP BY word
+"""
+
+FILE_RUNNING_WORD_COUNT_SQL = SENTENCE_TOKENS_SQL_PREFIX + """
+SELECT sentence_id, pos, word,
+       row_number() OVER (PARTITION BY word ORDER BY emitted_at, sentence_id, pos) AS running_count
+FROM t WHERE source = 'file'
+"""
+
+LATEST_WORD_COUNTS_SQL = SENTENCE_TOKENS_SQL_PREFIX + """
+SELECT row_number() OVER (ORDER BY word) AS pos, word, count(*) AS count FROM t GROUP BY word
+"""

@@ -89,33 +89,51 @@ FROM m
 """
 
 
-def tick_rankings(counts: DataFrame, n: int = 5, tick_seconds: int = 60) -> DataFrame:
-    """Total ranking at every tick: latest entry per object over rows before the tick.
+def interval_entries(counts: DataFrame, tick_seconds: int = 60) -> DataFrame:
+    """Per (object, interval) the latest valid row of that interval (``_m`` = interval index)."""
+    valid = valid_entries(counts).withColumn("_m", time_chunk("emitted_at", tick_seconds))
+    return latest_entry(valid, ["obj", "_m"], ["emitted_at", "task_id", "count"], [])
 
-    Ticks are multiples of ``tick_seconds`` from the first after the earliest
-    row to the first after the latest. An object's entry changes only at
-    ticks after an interval where it reported, so per (object, interval) the
-    latest row is taken and held until the object's next reporting interval.
+
+def tick_rankings_from_entries(entries: DataFrame, last_tick: int, n: int = 5,
+                               tick_seconds: int = 60) -> DataFrame:
+    """Total ranking at every tick from per-interval entries.
+
+    An object's entry changes only at ticks after an interval where it
+    reported, so each interval's entry is held until the object's next
+    reporting interval (or the last tick) and ranked there.
     """
     check_top_n(n)
     if tick_seconds <= 0:
         raise ValueError("tick interval must be positive")
-    bounds = counts.agg(F.max(time_chunk("emitted_at", tick_seconds)).alias("hi")).first()
-    if bounds["hi"] is None:
-        return counts.select(F.lit(None).cast("timestamp").alias("tick"), F.lit(None).cast("int").alias("rank"),
-                             "obj", "count").limit(0)
-    last_tick = bounds["hi"] + 1
-    per_interval = latest_entry(valid_entries(counts).withColumn("_m", time_chunk("emitted_at", tick_seconds)),
-                                ["obj", "_m"], ["emitted_at", "task_id", "count"], [])
     from pyspark.sql import Window
     nxt = F.lead("_m").over(Window.partitionBy("obj").orderBy("_m"))
-    held = per_interval.withColumn("_until", F.coalesce(nxt, F.lit(last_tick)))
+    held = entries.withColumn("_until", F.coalesce(nxt, F.lit(last_tick)))
     spread = held.filter(F.col("count") > 0).select(
         "obj", "count", F.explode(F.sequence(F.col("_m") + 1, F.col("_until"))).alias("_t"))
     ranked = top_n_per_group(spread, "_t", "obj", "count", n)
     return ranked.select(F.timestamp_seconds(F.col("_t") * tick_seconds).alias("tick"), "rank", "obj", "count")
 
 
+def last_tick(counts: DataFrame, tick_seconds: int = 60) -> int | None:
+    hi = counts.agg(F.max(time_chunk("emitted_at", tick_seconds))).first()[0]
+    return None if hi is None else hi + 1
+
+
+def tick_rankings(counts: DataFrame, n: int = 5, tick_seconds: int = 60) -> DataFrame:
+    """Total ranking by latest count per object at every tick, over rows before the tick.
+
+    Ticks are multiples of ``tick_seconds`` from the first after the earliest
+    row to the first after the latest.
+    """
+    check_top_n(n)
+    if tick_seconds <= 0:
+        raise ValueError("tick interval must be positive")
+    last = last_tick(counts, tick_seconds)
+    entries = interval_entries(counts, tick_seconds)
+    return tick_rankings_from_entries(entries, -1 if last is None else last, n, tick_seconds)
+
+
 def stream_top_n_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return tick_rankings(_counts(spark, base_dir))
 

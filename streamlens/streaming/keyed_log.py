@@ -76,7 +76,7 @@ def run_alerts(log_stream: DataFrame, root: str, codes=WATCHED_CODES):
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema("shard int, seq long, partition_key string, line string, batch_id long") \
+    return spark.read.schema("shard int, seq long, partition_key string, line string, micro_batch long") \
         .parquet(f"{root}/alerts").select("shard", "seq", "partition_key", "line")
 
 
@@ -139,7 +139,7 @@ def run_ingest(spark: SparkSession, log_stream: DataFrame, log_snapshot: DataFra
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema("shard int, seq long, partition_key string, payload binary, "
-                             "arrived_at timestamp, batch_id long").parquet(f"{root}/table") \
+                             "arrived_at timestamp, micro_batch long").parquet(f"{root}/table") \
         .select("shard", "seq", "partition_key", "payload", "arrived_at")
 
 

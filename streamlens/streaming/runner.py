@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamlens.session import report
 
-EPOCH = "batch_id"
+EPOCH = "micro_batch"
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
@@ -40,7 +40,7 @@ def rows_dropped_as_late(query: StreamingQuery) -> int:
 
 
 def write_epoch(df: DataFrame, epoch_id: int, path: str, extra_partitions=()) -> None:
-    """Write one micro-batch under ``batch_id=<epoch_id>``, replacing that partition on replay."""
+    """Write one micro-batch under ``micro_batch=<epoch_id>``, replacing that partition on replay."""
     (df.withColumn(EPOCH, F.lit(epoch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(EPOCH, *extra_partitions).parquet(path))

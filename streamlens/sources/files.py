@@ -37,6 +37,16 @@ def scan_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFram
     return spark.read.option("lineSep", line_sep).text(path)
 
 
+# Options of the comma-delimited text format used for exports and text tables:
+# double quotes protect commas, quotes (doubled) and line breaks; blanks are
+# kept; null is written as a marker so that it differs from the empty string.
+NULL_MARKER = "\\N"
+DELIMITED_OPTIONS = {
+    "quote": '"', "escape": '"', "multiLine": "true", "nullValue": NULL_MARKER,
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def string_schema(columns) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
@@ -45,12 +55,11 @@ def scan_delimited(spark: SparkSession, path: str, columns, header: bool = False
                    multiline: bool = True) -> DataFrame:
     """Comma-delimited text with a run-time list of nullable string columns.
 
-    Double quotes protect commas and line breaks; an unquoted empty field is
-    null and a quoted empty one (``""``) the empty string.
+    Double quotes protect commas and line breaks; the null marker reads as
+    null and a quoted empty field (``""``) as the empty string.
     """
-    return (spark.read.schema(string_schema(columns))
-            .option("header", header).option("quote", '"').option("escape", '"')
-            .option("multiLine", multiline).option("mode", "PERMISSIVE")
+    return (spark.read.schema(string_schema(columns)).options(**DELIMITED_OPTIONS)
+            .option("header", header).option("multiLine", multiline).option("mode", "PERMISSIVE")
             .csv(path))
 
 

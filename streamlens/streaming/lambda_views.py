@@ -63,15 +63,23 @@ def run_ingest(stream: DataFrame, root: str):
     return run_available(stream.writeStream.foreachBatch(ingest_step(root)), f"{root}/checkpoint", "lambda_ingest")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+MASTER_SCHEMA = "batch_start timestamp, " + ", ".join(f"{c} string" for c in MASTER_COLUMNS) + f", {EPOCH} long"
+SPEED_SCHEMA = f"batch_start timestamp, primarytype string, count long, {EPOCH} long"
+COMMITS_SCHEMA = f"{EPOCH} long, batch_start timestamp"
+MANIFEST_SCHEMA = "version string, mark_epoch long, mark_batch_start timestamp"
+VIEW_SCHEMA = "primarytype string, count long"
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A store table read with its known schema (no footer scan); None if not written yet."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
 
 def committed(spark: SparkSession, root: str) -> DataFrame:
-    commits = _read(spark, f"{root}/commits")
+    commits = _read(spark, f"{root}/commits", COMMITS_SCHEMA)
     if commits is None:
         return spark.createDataFrame([], f"{EPOCH} long, batch_start timestamp")
     return commits.select(EPOCH, "batch_start").distinct()
@@ -83,14 +91,14 @@ def _committed_only(df: DataFrame, spark: SparkSession, root: str) -> DataFrame:
 
 
 def master_table(spark: SparkSession, root: str) -> DataFrame:
-    master = _read(spark, f"{root}/master")
+    master = _read(spark, f"{root}/master", MASTER_SCHEMA)
     if master is None:
         return spark.createDataFrame([], "batch_start timestamp, " + ", ".join(f"{c} string" for c in MASTER_COLUMNS))
     return _committed_only(master, spark, root).select("batch_start", *MASTER_COLUMNS)
 
 
 def speed_rows(spark: SparkSession, root: str) -> DataFrame:
-    speed = _read(spark, f"{root}/speed")
+    speed = _read(spark, f"{root}/speed", SPEED_SCHEMA)
     if speed is None:
         return spark.createDataFrame([], f"batch_start timestamp, primarytype string, count long, {EPOCH} long")
     return _committed_only(speed, spark, root)
@@ -108,7 +116,7 @@ def rebuild_batch_view(spark: SparkSession, root: str, mark_batch_start=None) ->
     if marks["e"] is None:
         raise RuntimeError("nothing is committed yet")
     mark_epoch, mark_bs = marks["e"], mark_batch_start or marks["b"]
-    master = _committed_only(spark.read.parquet(f"{root}/master"), spark, root)
+    master = _committed_only(_read(spark, f"{root}/master", MASTER_SCHEMA), spark, root)
     covered = master.filter((F.col(EPOCH) <= mark_epoch) & (F.col("batch_start") <= F.lit(mark_bs)))
     view = covered.groupBy("primarytype").agg(F.count(F.lit(1)).alias("count"))
     version = f"{mark_epoch}_{int(mark_bs.timestamp())}"
@@ -121,11 +129,11 @@ def rebuild_batch_view(spark: SparkSession, root: str, mark_batch_start=None) ->
 
 
 def newest_view(spark: SparkSession, root: str):
-    manifest = _read(spark, f"{root}/manifest")
+    manifest = _read(spark, f"{root}/manifest", MANIFEST_SCHEMA)
     if manifest is None:
         return None
     row = manifest.orderBy(F.col("mark_epoch").desc(), F.col("mark_batch_start").desc()).first()
-    view = spark.read.parquet(f"{root}/views/version={row['version']}")
+    view = spark.read.schema(VIEW_SCHEMA).parquet(f"{root}/views/version={row['version']}")
     return view, row["mark_epoch"], row["mark_batch_start"]
 
 

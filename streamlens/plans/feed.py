@@ -342,3 +342,18 @@ c AS (SELECT t, iucr, count(*) AS count FROM ticks WHERE t <= (SELECT t FROM las
 r AS (SELECT *, row_number() OVER (PARTITION BY t ORDER BY count DESC, iucr ASC) AS rank FROM c)
 SELECT to_timestamp(t * 60) AS tick, CAST(rank AS INTEGER) AS rank, iucr, count FROM r WHERE rank <= 3
 """
+
+
+LEGACY_FIELD_PAIRS_SQL = FEED_LINES_SQL + """,
+l AS (SELECT feed_seq, line_no,
+             string_split(regexp_replace(replace(value, ',,,', ', , , '), ',+$', ''), ',') AS lf
+      FROM lines WHERE len(value) > 2),
+k AS (SELECT * FROM l WHERE upper(lf[1]) <> 'ID' AND len(lf) >= 22)
+SELECT feed_seq, line_no, unnest(['ID', 'Case Number', 'Date', 'Block', 'IUCR', 'Primary Type',
+  'Description', 'Location Description', 'Arrest', 'Domestic', 'Beat', 'District', 'Ward',
+  'Community Area', 'FBI Code', 'X Coordinate', 'Y Coordinate', 'Year', 'Updated On', 'Latitude',
+  'Longitude']) AS field,
+  unnest([lf[1], lf[2], lf[3], lf[4], lf[5], lf[6], lf[7], lf[8], lf[9], lf[10], lf[11], lf[12], lf[13],
+          lf[14], lf[15], lf[16], lf[17], lf[18], lf[19], lf[20], lf[21] || lf[22]]) AS value
+FROM k
+"""

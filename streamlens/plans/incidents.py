@@ -226,3 +226,10 @@ def offense_code_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 OFFENSE_CODE_LOOKUP_SQL = """
 SELECT iucr AS code, primary_desc AS description FROM offense_codes WHERE iucr <> 'IUCR'
 """
+
+
+TABLE_SCHEMA_LISTING_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS pos, lower(column_name) AS col_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' ELSE lower(data_type) END AS data_type
+FROM information_schema.columns WHERE table_name = 'incident_records'
+"""

@@ -44,7 +44,7 @@ ok AS (SELECT * FROM classified WHERE status = 'ok')
 
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "incident_feed")
+    return read_table(spark, base_dir, "incident_feed", spread=True)
 
 
 def feed_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -117,7 +117,7 @@ def max_line_no(lines: DataFrame) -> int:
 def incident_log_publish(spark: SparkSession, base_dir: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
     """Publish feed lines to a sharded log in groups of 10 and read the log back."""
     run = new_run_dir(spark, "incident_log_publish")
-    publish_feed(read_table(spark, base_dir, "incident_feed"), f"{run}/log", f"{run}/quarantine", shards, 10)
+    publish_feed(read_table(spark, base_dir, "incident_feed", spread=True), f"{run}/log", f"{run}/quarantine", shards, 10)
     return read_log(spark, f"{run}/log")
 
 

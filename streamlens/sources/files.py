@@ -15,9 +15,20 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Parquet table ``name`` under ``base_dir``."""
-    return spark.read.parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Parquet table ``name`` under ``base_dir``; ``spread`` for CPU-heavy work before any shuffle."""
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread_input(df) if spread else df
+
+
+def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a table read as fewer splits than there are cores over all of them.
+
+    A large table already reads as many splits and is returned unchanged.
+    Filters and column pruning still reach the scan below the exchange.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:

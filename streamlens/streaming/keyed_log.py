@@ -156,7 +156,7 @@ def log_ingest_resumable(spark: SparkSession, base_dir: str, start: str = "earli
 def feed_watchlist_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish feed lines to the log by code, consume them, alert once per watched line."""
     root = new_run_dir(spark, "feed_watchlist_alerts")
-    publish_feed(read_table(spark, base_dir, "incident_feed"), f"{root}/log", f"{root}/rejected")
+    publish_feed(read_table(spark, base_dir, "incident_feed", spread=True), f"{root}/log", f"{root}/rejected")
     run_alerts(stream_parquet(spark, f"{root}/log"), f"{root}/consumer")
     alerts = read_alerts(spark, f"{root}/consumer")
     report("alerts", alerts.count())

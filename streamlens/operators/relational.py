@@ -35,10 +35,9 @@ def drop_nulls(df: DataFrame, columns) -> DataFrame:
 
 def filter_flags(df: DataFrame, flags, value: str = "true") -> DataFrame:
     """Keep rows where every flag column is exactly the text ``value``."""
-    cond = F.lit(True)
     for f in flags:
-        cond = cond & F.coalesce(F.col(f) == F.lit(value), F.lit(False))
-    return df.filter(cond)
+        df = df.filter(F.col(f) == F.lit(value))
+    return df
 
 
 def derive(df: DataFrame, name: str, expr: Column) -> DataFrame:
@@ -87,8 +86,13 @@ def dense_positions(df: DataFrame, order, name: str = "pos") -> DataFrame:
     locally and shifted by the sizes of the partitions before it (a tiny
     table, broadcast by construction: one row per partition).
     """
+    from pyspark import StorageLevel
     sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = sorted_df.withColumn("_id", F.monotonically_increasing_id())
+    # Both branches below read the numbered rows; persisting computes them once.
+    # If blocks are lost they are recomputed identically (the range bounds come
+    # from a seeded sample and keys are expected to be unique).
+    tagged = sorted_df.withColumn("_id", F.monotonically_increasing_id()).persist(
+        StorageLevel.MEMORY_AND_DISK)
     tagged = tagged.withColumn("_part", F.shiftright("_id", 33)).withColumn(
         "_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -100,6 +104,12 @@ def dense_positions(df: DataFrame, order, name: str = "pos") -> DataFrame:
         "_id", "_part", "_local", "_offset")
 
 
+def small_positions(df: DataFrame, order, name: str = "pos") -> DataFrame:
+    """Number rows 1..n in ``order`` in one task; only for results bounded by a fixed
+    dimension (offense categories, primary types), never for data-sized results."""
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
 def sort_rows(df: DataFrame, column: str, descending: bool = True) -> DataFrame:
     c = F.col(column)
     return df.orderBy(c.desc_nulls_last() if descending else c.asc_nulls_last())

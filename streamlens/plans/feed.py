@@ -15,7 +15,7 @@ from streamlens.operators.records import (INCIDENT_FIELDS, explode_lines, feed_i
                                           feed_lines, legacy_field_pairs, drop_short_lines,
                                           parse_lines, unpivot_fields, valid_feed_lines)
 from streamlens.functions.text import field
-from streamlens.operators.relational import count_by, dense_positions, top_k
+from streamlens.operators.relational import count_by, small_positions, top_k
 from streamlens.plans.incidents import code_rows
 from streamlens.session import new_run_dir, report
 from streamlens.sinks.files import (kv_lines, read_snapshot, report_lines, save_table,
@@ -162,7 +162,8 @@ SELECT f[6] AS primary_type, count(*) AS incident_count FROM ok GROUP BY f[6]
 def primary_type_counts_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts per primary type in case-sensitive ascending order of the type."""
     counts = type_counts(_feed(spark, base_dir))
-    ranked = dense_positions(counts, [F.col("primary_type").asc_nulls_last()], "pos")
+    # One row per primary type: a small, fixed vocabulary of offense types.
+    ranked = small_positions(counts, [F.col("primary_type").asc_nulls_last()], "pos")
     return ranked.select(F.col("pos").cast("int"), "primary_type", "incident_count")
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.operators.relational import count_by, join_lookup, sized_broadcast, top_k
+from streamlens.operators.relational import count_by, join_lookup, top_k
 from streamlens.sources.files import read_table
 
 CODE_HEADER = "IUCR"
@@ -75,9 +75,10 @@ FROM g ORDER BY rank LIMIT 5
 
 def flagged_categories(incidents: DataFrame, codes: DataFrame, flags=("domestic", "arrest")) -> DataFrame:
     """Category counts over incidents whose flags are all exactly ``true``, ranked, no limit."""
-    from streamlens.operators.relational import dense_positions, filter_flags
+    from streamlens.operators.relational import filter_flags, small_positions
     counts = category_counts(filter_flags(incidents, flags), codes)
-    ranked = dense_positions(counts, _by_count("count_iucr", "primary_desc"), "rank")
+    # One row per description of the code list: bounded by the list, not the data.
+    ranked = small_positions(counts, _by_count("count_iucr", "primary_desc"), "rank")
     return ranked.select("primary_desc", "count_iucr", F.col("rank").cast("int"))
 
 

@@ -25,9 +25,16 @@ LINE_BITS = 20
 WATCHED_CODES = ("1310", "1320")
 
 
-def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per ``(shard, seq)``: redelivered copies are the same record."""
-    return log.dropDuplicates(["shard", "seq"])
+RECORD_COLUMNS = ["shard", "seq", "partition_key", "payload"]
+
+
+def distinct_records(log: DataFrame, columns=RECORD_COLUMNS) -> DataFrame:
+    """One row per ``(shard, seq)``: redelivered copies are the same record.
+
+    Copies carry the same key and payload, so a hash-based distinct over
+    those columns is exact (only the delivery time may differ).
+    """
+    return log.select(*columns).distinct()
 
 
 def decode_payloads(log: DataFrame) -> DataFrame:

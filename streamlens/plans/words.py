@@ -38,13 +38,21 @@ t AS (SELECT sentence_id, source, emitted_at, CAST(unnest(range(len(toks))) AS I
 """
 
 
+SENTENCE_COLUMNS = ["sentence_id", "source", "emitted_at", "sentence"]
+
+
 def sentences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sentence rows, one per ``sentence_id``."""
-    return dedupe_sentences(read_table(spark, base_dir, "sentences"))
+    return dedupe_sentences(read_table(spark, base_dir, "sentences").select(*SENTENCE_COLUMNS))
 
 
 def dedupe_sentences(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates(["sentence_id"])
+    """One row per sentence; redelivered copies are identical rows.
+
+    A distinct over the (pruned) columns is a hash aggregate with map-side
+    deduplication, where keeping one row per id would need a sort-based one.
+    """
+    return df.distinct()
 
 
 def split_words(df: DataFrame, text: str = "sentence", keep=("sentence_id",)) -> DataFrame:

@@ -55,7 +55,7 @@ def is_watched(key: str, codes=WATCHED_CODES):
 def alert_batch(alerts_dir: str, quarantine_dir: str, progress_dir: str, codes=WATCHED_CODES):
     """``foreachBatch`` step: decode, quarantine bad payloads, append each new alert once."""
     def step(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.dropDuplicates(["shard", "seq"]).persist()
+        batch = batch.select("shard", "seq", "partition_key", "payload").distinct().persist()
         try:
             valid = is_valid_text("payload")
             write_epoch(batch.filter(~valid).select("shard", "seq", "partition_key", "payload"),

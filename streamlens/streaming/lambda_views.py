@@ -19,6 +19,8 @@ manifest entry itself; nothing is deleted.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,18 +45,26 @@ def master_rows(records: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
 
 
 def ingest_step(root: str):
-    """``foreachBatch`` step: master rows, then speed counts, then the commit mark."""
-    def step(batch: DataFrame, epoch_id: int) -> None:
-        rows = master_rows(batch).persist()
+    """``foreachBatch`` step: master rows, then speed counts, then the commit mark.
+
+    The step also accepts ``newest``, the newest arrival batch of the input
+    when the caller already knows it.
+    """
+    def step(batch: DataFrame, epoch_id: int, newest=None) -> None:
+        ingest_rows(master_rows(batch), epoch_id, newest)
+
+    def ingest_rows(rows: DataFrame, epoch_id: int, newest=None) -> None:
+        rows = rows.persist()
         try:
             write_epoch(rows, epoch_id, f"{root}/master")
             speed = rows.groupBy("batch_start", "primarytype").agg(F.count(F.lit(1)).alias("count"))
             write_epoch(speed, epoch_id, f"{root}/speed")
-            top = rows.agg(F.max("batch_start")).first()[0]
-            batch.sparkSession.createDataFrame([(epoch_id, top)], f"{EPOCH} long, batch_start timestamp") \
+            top = newest if newest is not None else rows.agg(F.max("batch_start")).first()[0]
+            rows.sparkSession.createDataFrame([(epoch_id, top)], f"{EPOCH} long, batch_start timestamp") \
                 .write.mode("append").parquet(f"{root}/commits")
         finally:
             rows.unpersist()
+    step.ingest_rows = ingest_rows
     return step
 
 
@@ -110,12 +120,18 @@ def speed_view(spark: SparkSession, root: str) -> DataFrame:
         F.sum("count").cast("long").alias("count"))
 
 
-def rebuild_batch_view(spark: SparkSession, root: str, mark_batch_start=None) -> dict:
-    """Recount committed master rows up to the mark into a new view version; returns the mark."""
-    marks = committed(spark, root).agg(F.max(EPOCH).alias("e"), F.max("batch_start").alias("b")).first()
-    if marks["e"] is None:
-        raise RuntimeError("nothing is committed yet")
-    mark_epoch, mark_bs = marks["e"], mark_batch_start or marks["b"]
+def rebuild_batch_view(spark: SparkSession, root: str, mark_batch_start=None, mark_epoch=None) -> dict:
+    """Recount committed master rows up to the mark into a new view version; returns the mark.
+
+    Without a given mark, the newest committed micro-batch and arrival batch are used.
+    """
+    if mark_epoch is None or mark_batch_start is None:
+        marks = committed(spark, root).agg(F.max(EPOCH).alias("e"), F.max("batch_start").alias("b")).first()
+        if marks["e"] is None:
+            raise RuntimeError("nothing is committed yet")
+        mark_epoch = marks["e"] if mark_epoch is None else mark_epoch
+        mark_batch_start = marks["b"] if mark_batch_start is None else mark_batch_start
+    mark_bs = mark_batch_start
     master = _committed_only(_read(spark, f"{root}/master", MASTER_SCHEMA), spark, root)
     covered = master.filter((F.col(EPOCH) <= mark_epoch) & (F.col("batch_start") <= F.lit(mark_bs)))
     view = covered.groupBy("primarytype").agg(F.count(F.lit(1)).alias("count"))
@@ -128,35 +144,43 @@ def rebuild_batch_view(spark: SparkSession, root: str, mark_batch_start=None) ->
     return {"version": version, "mark_epoch": mark_epoch, "mark_batch_start": mark_bs}
 
 
-def newest_view(spark: SparkSession, root: str):
-    manifest = _read(spark, f"{root}/manifest", MANIFEST_SCHEMA)
-    if manifest is None:
-        return None
-    row = manifest.orderBy(F.col("mark_epoch").desc(), F.col("mark_batch_start").desc()).first()
-    view = spark.read.schema(VIEW_SCHEMA).parquet(f"{root}/views/version={row['version']}")
-    return view, row["mark_epoch"], row["mark_batch_start"]
+def newest_view(spark: SparkSession, root: str, mark: dict | None = None):
+    """The newest complete view and its mark (or the view of a known ``mark``)."""
+    if mark is None:
+        manifest = _read(spark, f"{root}/manifest", MANIFEST_SCHEMA)
+        if manifest is None:
+            return None
+        row = manifest.orderBy(F.col("mark_epoch").desc(), F.col("mark_batch_start").desc()).first()
+        mark = {"version": row["version"], "mark_epoch": row["mark_epoch"],
+                "mark_batch_start": row["mark_batch_start"]}
+    view = spark.read.schema(VIEW_SCHEMA).parquet(f"{root}/views/version={mark['version']}")
+    return view, mark["mark_epoch"], mark["mark_batch_start"]
 
 
-def batch_view(spark: SparkSession, root: str) -> DataFrame:
-    newest = newest_view(spark, root)
+def batch_view(spark: SparkSession, root: str, mark: dict | None = None) -> DataFrame:
+    newest = newest_view(spark, root, mark)
     if newest is None:
         return spark.createDataFrame([], "primarytype string, count long")
     return newest[0].select("primarytype", "count")
 
 
-def live_speed_rows(spark: SparkSession, root: str) -> DataFrame:
+def live_speed_rows(spark: SparkSession, root: str, mark: dict | None = None) -> DataFrame:
     """Committed speed rows not covered (hence not expired) by the newest batch view."""
     rows = speed_rows(spark, root)
-    newest = newest_view(spark, root)
+    newest = newest_view(spark, root, mark)
     if newest is None:
         return rows
     _, mark_epoch, mark_bs = newest
     return rows.filter((F.col(EPOCH) > mark_epoch) | (F.col("batch_start") > F.lit(mark_bs)))
 
 
-def serving_view(spark: SparkSession, root: str) -> DataFrame:
-    """Batch view plus the newer speed counts, per primary type."""
-    parts = live_speed_rows(spark, root).select("primarytype", "count").unionByName(batch_view(spark, root))
+def serving_view(spark: SparkSession, root: str, mark: dict | None = None) -> DataFrame:
+    """Batch view plus the newer speed counts, per primary type.
+
+    ``mark`` names the newest view when the caller has just written it.
+    """
+    parts = live_speed_rows(spark, root, mark).select("primarytype", "count").unionByName(
+        batch_view(spark, root, mark))
     return parts.groupBy("primarytype").agg(F.sum("count").cast("long").alias("count"))
 
 
@@ -194,23 +218,27 @@ def refresh_cycles(spark: SparkSession, feed: DataFrame, root: str, every: int =
     """Replay the feed in arrival order: ingest ``every`` arrival batches, rebuild, serve; repeat.
 
     Arrival batches are the 60-second intervals holding at least one record.
-    Each cycle reads only its own arrival range (pushed down to the scan),
-    ingests it as one micro-batch, rebuilds the batch view up to the cycle's
+    The feed is parsed once; each cycle ingests the rows of its own arrival
+    batches as one micro-batch, rebuilds the batch view up to the cycle's
     last batch and records the served counts under ``cycle``.
     """
+    from pyspark import StorageLevel
     minute = F.floor(F.unix_micros("arrived_at") / F.lit(BATCH_SECONDS * 1_000_000)).cast("long")
     batches = [r[0] for r in feed.select(minute.alias("m")).distinct().orderBy("m").collect()]
+    parsed = master_rows(feed).persist(StorageLevel.MEMORY_AND_DISK)
     step = ingest_step(root)
-    for cycle, lo in enumerate(range(0, len(batches), every)):
-        first, last = batches[lo], batches[min(lo + every, len(batches)) - 1]
-        part = feed.filter((F.col("arrived_at") >= F.timestamp_seconds(F.lit(first * BATCH_SECONDS)))
-                           & (F.col("arrived_at") < F.timestamp_seconds(F.lit((last + 1) * BATCH_SECONDS))))
-        step(part, cycle)
-        import datetime as _dt
-        mark = _dt.datetime.fromtimestamp(last * BATCH_SECONDS, _dt.timezone.utc)
-        rebuild_batch_view(spark, root, mark)
-        serving_view(spark, root).withColumn("cycle", F.lit(cycle).cast("int")) \
-            .write.mode("overwrite").parquet(f"{root}/served/cycle={cycle}")
+    try:
+        for cycle, lo in enumerate(range(0, len(batches), every)):
+            first, last = batches[lo], batches[min(lo + every, len(batches)) - 1]
+            lo_ts = _dt.datetime.fromtimestamp(first * BATCH_SECONDS, _dt.timezone.utc)
+            newest = _dt.datetime.fromtimestamp(last * BATCH_SECONDS, _dt.timezone.utc)
+            part = parsed.filter(F.col("batch_start").between(F.lit(lo_ts), F.lit(newest)))
+            step.ingest_rows(part, cycle, newest)
+            mark = rebuild_batch_view(spark, root, newest, cycle)
+            serving_view(spark, root, mark).withColumn("cycle", F.lit(cycle).cast("int")) \
+                .write.mode("overwrite").parquet(f"{root}/served/cycle={cycle}")
+    finally:
+        parsed.unpersist()
     return spark.read.schema("primarytype string, count long, cycle int").parquet(f"{root}/served") \
         .select("cycle", "primarytype", "count")
 

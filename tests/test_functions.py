@@ -32,7 +32,7 @@ def _python_tokens(text):
     return text.rstrip(" ").split(" ")
 
 
-def test_tokens_match_python_reference_on_random_text(spark):
+def test_tokens_match_a_python_splitter_on_random_text(spark):
     import random
     rng = random.Random(7)
     alphabet = ["a", "b", " ", "  ", "\t", "\n", "é", ""]

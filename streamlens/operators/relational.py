@@ -137,3 +137,18 @@ def count_with_lookup(facts: DataFrame, lookup: DataFrame, key: str, name: str =
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
     """Up to ``n`` rows, in no particular order."""
     return df.limit(n)
+
+
+def drop_header(df: DataFrame, column: str, marker: str = "ID") -> DataFrame:
+    """Drop rows whose ``column`` equals ``marker`` ignoring case (header lines loaded as data)."""
+    return df.filter(~F.coalesce(F.upper(F.col(column)) == F.lit(marker.upper()), F.lit(False)))
+
+
+def counts_as_text(df: DataFrame, column: str) -> DataFrame:
+    """A count column carried as decimal text (as in messages)."""
+    return df.withColumn(column, F.col(column).cast("string"))
+
+
+def counts_from_text(df: DataFrame, column: str, type_name: str = "long") -> DataFrame:
+    """Decimal text read back as a number; text that is not a number becomes null."""
+    return df.withColumn(column, F.expr(f"try_cast(`{column}` AS {type_name})"))

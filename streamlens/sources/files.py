@@ -126,3 +126,12 @@ def stream_file_lines(spark: SparkSession, folder: str, max_files_per_trigger: i
     """Lines of the files landing in ``folder``; each file is read once, lines whole."""
     return (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
             .option("lineSep", "\n").text(folder))
+
+
+def stream_topic(spark: SparkSession, servers: str, topic: str, start: str = "earliest") -> DataFrame:
+    """A Kafka topic's message values as text ``(value)``; the start position is kept in the checkpoint.
+
+    Needs the Kafka connector on the cluster's classpath.
+    """
+    return stream_lines(spark, "kafka", **{"kafka.bootstrap.servers": servers, "subscribe": topic,
+                                           "startingOffsets": start})

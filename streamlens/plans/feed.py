@@ -358,3 +358,38 @@ SELECT feed_seq, line_no, unnest(['ID', 'Case Number', 'Date', 'Block', 'IUCR',
           lf[14], lf[15], lf[16], lf[17], lf[18], lf[19], lf[20], lf[21] || lf[22]]) AS value
 FROM k
 """
+
+
+# Format of incident dates in exports and feed lines.
+INCIDENT_DATE_FORMAT = "MM/dd/yyyy hh:mm:ss a"
+
+
+def arrival_lag(lines: DataFrame, late_seconds: int = 3600) -> DataFrame:
+    """Per primary type: lines, lines with a readable date, and the arrival lag range in seconds.
+
+    The lag is ``arrived_at`` minus the incident date of the line (UTC), in
+    whole seconds rounded down;
+    ``late_lines`` counts lines that arrived more than ``late_seconds`` after
+    it. Lines whose date cannot be read count only in ``lines``.
+    """
+    when = F.try_to_timestamp(F.col("incident_date"), F.lit(INCIDENT_DATE_FORMAT))
+    lag = F.floor((F.unix_micros("arrived_at") - F.unix_micros(when)) / F.lit(1_000_000)).cast("long")
+    return lines.select("primary_type", lag.alias("_lag")).groupBy("primary_type").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("_lag").alias("dated_lines"),
+        F.min("_lag").alias("min_lag_seconds"), F.max("_lag").alias("max_lag_seconds"),
+        F.count(F.when(F.col("_lag") > late_seconds, 1)).alias("late_lines"))
+
+
+def incident_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long after the incident its feed line arrived, per primary type (to size watermarks)."""
+    return arrival_lag(feed_incidents(_feed(spark, base_dir)))
+
+
+INCIDENT_ARRIVAL_LAG_SQL = FEED_LINES_SQL + """,
+d AS (SELECT f[6] AS primary_type,
+             CAST(floor((epoch_us(arrived_at) - epoch_us(try_strptime(f[3], '%m/%d/%Y %I:%M:%S %p'))) / 1000000) AS BIGINT) AS lag
+      FROM ok)
+SELECT primary_type, count(*) AS lines, count(lag) AS dated_lines, CAST(min(lag) AS BIGINT) AS min_lag_seconds,
+       CAST(max(lag) AS BIGINT) AS max_lag_seconds, count(*) FILTER (WHERE lag > 3600) AS late_lines
+FROM d GROUP BY primary_type
+"""

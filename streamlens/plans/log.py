@@ -153,3 +153,38 @@ ok AS (SELECT * FROM p WHERE upper(coalesce(f[1], '')) <> 'ID' AND NOT unclosed
 c AS (SELECT iucr, primary_desc FROM offense_codes WHERE iucr <> 'IUCR')
 SELECT c.primary_desc, count(*) AS incident_count FROM ok LEFT JOIN c ON ok.f[5] = c.iucr GROUP BY c.primary_desc
 """
+
+
+def shard_balance(log: DataFrame) -> DataFrame:
+    """Per shard: records, payload bytes, distinct keys and the key with most records.
+
+    Shows whether one hot key overloads its shard, which decides the shard
+    count or whether to salt that key. Ties for the top key go to the
+    smaller key.
+    """
+    from pyspark.sql import Window
+    records = distinct_records(log)
+    per_key = records.groupBy("shard", "partition_key").agg(F.count(F.lit(1)).alias("_n"),
+                                                            F.sum(F.length("payload")).alias("_b"))
+    w = Window.partitionBy("shard").orderBy(F.col("_n").desc(), F.col("partition_key").asc())
+    ranked = per_key.withColumn("_r", F.row_number().over(w))
+    return ranked.groupBy("shard").agg(
+        F.sum("_n").cast("long").alias("records"), F.sum("_b").cast("long").alias("payload_bytes"),
+        F.count(F.lit(1)).alias("distinct_keys"),
+        F.max(F.when(F.col("_r") == 1, F.col("partition_key"))).alias("top_key"),
+        F.max(F.when(F.col("_r") == 1, F.col("_n"))).cast("long").alias("top_key_records"))
+
+
+def shard_balance_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load per shard of the keyed log, with its hottest key."""
+    return shard_balance(read_table(spark, base_dir, "log_records"))
+
+
+SHARD_BALANCE_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT shard, seq, partition_key, payload FROM log_records),
+k AS (SELECT shard, partition_key, count(*) AS n, sum(octet_length(payload)) AS b FROM r GROUP BY ALL),
+t AS (SELECT *, row_number() OVER (PARTITION BY shard ORDER BY n DESC, partition_key ASC) AS rk FROM k)
+SELECT shard, CAST(sum(n) AS BIGINT) AS records, CAST(sum(b) AS BIGINT) AS payload_bytes, count(*) AS distinct_keys,
+       max(CASE WHEN rk = 1 THEN partition_key END) AS top_key, CAST(max(CASE WHEN rk = 1 THEN n END) AS BIGINT) AS top_key_records
+FROM t GROUP BY shard
+"""

@@ -56,6 +56,8 @@ BATCH_JOBS = {
     "nth_last_mark_span": (objects.nth_last_mark_span, objects.NTH_LAST_MARK_SPAN_SQL),
     "decode_log_payloads": (log.decode_log_payloads, log.DECODE_LOG_PAYLOADS_SQL),
     "log_incident_report": (log.log_incident_report, log.LOG_INCIDENT_REPORT_SQL),
+    "incident_arrival_lag": (feed.incident_arrival_lag, feed.INCIDENT_ARRIVAL_LAG_SQL),
+    "shard_balance_report": (log.shard_balance_report, log.SHARD_BALANCE_REPORT_SQL),
 }
 
 STREAM_JOBS = {

@@ -50,9 +50,17 @@ def shared_dir(spark: SparkSession) -> str:
 
     Streaming checkpoints, state tables and lineage cuts go under it, so that
     any executor (and a restarted driver) sees them.
+
+    A local-mode session without the setting gets a new folder of its own
+    (one machine, so a local folder is shared by all its tasks); a cluster
+    session must name one.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
+    if not path and sc.master.startswith("local"):
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="streamlens-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")

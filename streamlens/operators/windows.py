@@ -21,6 +21,18 @@ def time_chunk(ts: str, seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def _join_offsets(chunked: DataFrame, offsets: DataFrame, key: str) -> DataFrame:
+    """Attach ``_offset`` on (key, chunk) with a null-safe join.
+
+    Null-safe keys keep the optimizer from inferring not-null filters on one
+    side only, so both uses of ``chunked`` stay the same plan and its
+    shuffle is computed once and reused.
+    """
+    right = offsets.select(F.col(key).alias("_ok"), F.col("_chunk").alias("_oc"), "_offset")
+    cond = chunked[key].eqNullSafe(right["_ok"]) & chunked["_chunk"].eqNullSafe(right["_oc"])
+    return chunked.join(right, cond).drop("_ok", "_oc")
+
+
 def _chunk_offsets(chunked: DataFrame, key: str, weight: Column | None = None) -> DataFrame:
     """Per (key, chunk): the total weight of the key's earlier chunks."""
     w = F.lit(1) if weight is None else weight
@@ -38,7 +50,7 @@ def running_count(events: DataFrame, key: str, order, ts: str,
     chunked = events.withColumn("_chunk", time_chunk(ts, chunk_seconds))
     offsets = _chunk_offsets(chunked, key)
     w = Window.partitionBy(key, "_chunk").orderBy(*order)
-    joined = chunked.join(offsets, [key, "_chunk"])
+    joined = _join_offsets(chunked, offsets, key)
     return joined.withColumn(name, F.col("_offset") + F.row_number().over(w)).drop("_chunk", "_offset")
 
 
@@ -60,7 +72,7 @@ def as_of_counts(events: DataFrame, probes: DataFrame, key: str, ts: str,
     w = (Window.partitionBy(key, "_chunk").orderBy(F.col(ts), F.col("_kind"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = F.sum(F.when(F.col("_kind") == 0, 1).otherwise(0)).over(w)
-    out = chunked.join(offsets, [key, "_chunk"]).withColumn(name, F.col("_offset") + running)
+    out = _join_offsets(chunked, offsets, key).withColumn(name, F.col("_offset") + running)
     return out.filter(F.col("_kind") == 1).select(*probe_cols, key, ts, F.col(name).cast("long"))
 
 

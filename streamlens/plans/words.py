@@ -112,6 +112,11 @@ FROM t GROUP BY ALL
 
 
 def _slot_bounds(sentence_rows: DataFrame) -> tuple[int, int]:
+    """First and last slot holding a sentence.
+
+    Copies share their emission time, so raw (not deduplicated) rows give
+    the same bounds from a one-column scan.
+    """
     row = sentence_rows.agg(F.min(slot_index("emitted_at", SLOT_SECONDS)).alias("lo"),
                             F.max(slot_index("emitted_at", SLOT_SECONDS)).alias("hi")).first()
     return row["lo"], row["hi"]
@@ -126,8 +131,8 @@ def _tick_end(tick: str = "tick"):
     return F.timestamp_seconds((F.col(tick) + 1) * SLOT_SECONDS).alias("tick_end")
 
 
-def rolling_word_table(sentence_rows: DataFrame, n: int = WINDOW_SLOTS) -> DataFrame:
-    _, last = _slot_bounds(sentence_rows)
+def rolling_word_table(sentence_rows: DataFrame, n: int = WINDOW_SLOTS, raw_rows: DataFrame | None = None) -> DataFrame:
+    _, last = _slot_bounds(sentence_rows if raw_rows is None else raw_rows)
     if last is None:
         return slotted_words(sentence_rows).select(
             F.lit(None).cast("long").alias("tick"), "word", F.lit(0).cast("long").alias("count")).limit(0)
@@ -136,7 +141,7 @@ def rolling_word_table(sentence_rows: DataFrame, n: int = WINDOW_SLOTS) -> DataF
 
 def rolling_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts over the last six 10-second slots at every tick, a drop to zero reported once."""
-    table = rolling_word_table(sentences(spark, base_dir))
+    table = rolling_word_table(sentences(spark, base_dir), raw_rows=read_table(spark, base_dir, "sentences"))
     return table.select(_tick_end(), "word", "count")
 
 
@@ -152,7 +157,8 @@ FROM sp WHERE tick <= (SELECT l FROM last) GROUP BY tick, word
 
 def rolling_top_words(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The top ``k`` words of each tick over the last six slots (one minute)."""
-    table = rolling_word_table(sentences(spark, base_dir)).filter(F.col("count") > 0)
+    table = rolling_word_table(sentences(spark, base_dir),
+                               raw_rows=read_table(spark, base_dir, "sentences")).filter(F.col("count") > 0)
     ranked = top_n_per_group(table, "tick", "word", "count", k)
     return ranked.select(_tick_end(), "rank", "word", "count")
 
@@ -171,7 +177,7 @@ SELECT to_timestamp((tick + 1) * 10) AS tick_end, CAST(rank AS INTEGER) AS rank,
 def slot_word_counts(spark: SparkSession, base_dir: str, n: int = WINDOW_SLOTS) -> DataFrame:
     """Per-slot and total word counts over the live slots; older slots are wiped."""
     rows = sentences(spark, base_dir)
-    _, last = _slot_bounds(rows)
+    _, last = _slot_bounds(read_table(spark, base_dir, "sentences"))
     last = -1 if last is None else last
     live = slotted_words(rows).filter(F.col("slot").between(last - n + 1, last))
     per = live.groupBy("word", "slot").agg(F.count(F.lit(1)).alias("slot_count"))

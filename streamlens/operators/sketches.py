@@ -39,7 +39,8 @@ def misra_gries(items: DataFrame, item: str, k: int) -> tuple[DataFrame, DataFra
         yield out
 
     schema = f"`{item}` string, weight long, seen long"
-    partial = items.select(item).mapInPandas(summarize, schema)
+    # At most k + 1 rows per task: small enough to keep for the three uses below.
+    partial = items.select(item).mapInPandas(summarize, schema).persist()
     total = partial.agg(F.sum("seen").alias("n"))
     summaries = partial.filter(F.col("seen") == 0).select(item, "weight")
     return summaries, total

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators.records import (INCIDENT_FIELDS, explode_lines, feed_incidents,
-                                          feed_lines, legacy_field_pairs, drop_short_lines,
+                                          legacy_field_pairs, drop_short_lines,
                                           parse_lines, unpivot_fields, valid_feed_lines)
 from streamlens.functions.text import field
 from streamlens.operators.relational import count_by, small_positions, top_k

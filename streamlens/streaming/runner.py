@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -81,4 +81,4 @@ def log_progress(query: StreamingQuery, name: str) -> None:
 
 
 __all__ = ["EPOCH", "run_available", "rows_dropped_as_late", "write_epoch", "epoch_sink", "read_epochs",
-           "latest_by_key", "dedupe_stream", "log_progress", "Window"]
+           "latest_by_key", "dedupe_stream", "log_progress"]

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from streamlens.functions.text import tokens
 from streamlens.operators.windows import rolling_from_counts, running_count
 from streamlens.plans.words import SLOT_SECONDS, SPOUTS, WINDOW_SLOTS, latest_counts_report, split_words
-from streamlens.session import new_run_dir, report
+from streamlens.session import new_run_dir
 from streamlens.sources.files import stream_table
-from streamlens.streaming.runner import (EPOCH, dedupe_stream, epoch_sink, latest_by_key, log_progress,
-                                         run_available, write_epoch)
+from streamlens.streaming.runner import (dedupe_stream, epoch_sink, latest_by_key, log_progress, run_available,
+                                         write_epoch)
 
 LATE_DELAY = "1 hour"
 
@@ -242,8 +242,6 @@ def stream_rolling_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ticks_from_slot_changelog(spark, f"{run}/changelog")
 
 
-__all__ = ["EPOCH", "report"]
-
 
 def lookup_state(requests: DataFrame, totals: DataFrame) -> DataFrame:
     """Each request token with its word's current total from a totals snapshot (null if unseen)."""

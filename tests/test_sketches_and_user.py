@@ -1,7 +1,6 @@
 import random
 from collections import Counter
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from streamlens.operators.sketches import frequent_items

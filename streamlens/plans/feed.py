@@ -372,7 +372,9 @@ def arrival_lag(lines: DataFrame, late_seconds: int = 3600) -> DataFrame:
     ``late_lines`` counts lines that arrived more than ``late_seconds`` after
     it. Lines whose date cannot be read count only in ``lines``.
     """
-    when = F.try_to_timestamp(F.col("incident_date"), F.lit(INCIDENT_DATE_FORMAT))
+    # Dates are wall-clock UTC; parsing reads them in the session time zone, so shift back.
+    session_tz = lines.sparkSession.conf.get("spark.sql.session.timeZone")
+    when = F.from_utc_timestamp(F.try_to_timestamp(F.col("incident_date"), F.lit(INCIDENT_DATE_FORMAT)), session_tz)
     lag = F.floor((F.unix_micros("arrived_at") - F.unix_micros(when)) / F.lit(1_000_000)).cast("long")
     return lines.select("primary_type", lag.alias("_lag")).groupBy("primary_type").agg(
         F.count(F.lit(1)).alias("lines"), F.count("_lag").alias("dated_lines"),

@@ -95,7 +95,10 @@ def committed(spark: SparkSession, root: str) -> DataFrame:
     return commits.select(EPOCH, "batch_start").distinct()
 
 
-def _committed_only(df: DataFrame, spark: SparkSession, root: str) -> DataFrame:
+def _committed_only(df: DataFrame, spark: SparkSession, root: str, epochs=None) -> DataFrame:
+    """Rows of committed micro-batches: from the commit log, or a known list of batch ids."""
+    if epochs is not None:
+        return df.filter(F.col(EPOCH).isin(list(epochs)))
     # One row per micro-batch: bounded by the number of batches, not by data.
     return df.join(F.broadcast(committed(spark, root).select(EPOCH)), EPOCH, "left_semi")
 
@@ -107,11 +110,11 @@ def master_table(spark: SparkSession, root: str) -> DataFrame:
     return _committed_only(master, spark, root).select("batch_start", *MASTER_COLUMNS)
 
 
-def speed_rows(spark: SparkSession, root: str) -> DataFrame:
+def speed_rows(spark: SparkSession, root: str, epochs=None) -> DataFrame:
     speed = _read(spark, f"{root}/speed", SPEED_SCHEMA)
     if speed is None:
         return spark.createDataFrame([], f"batch_start timestamp, primarytype string, count long, {EPOCH} long")
-    return _committed_only(speed, spark, root)
+    return _committed_only(speed, spark, root, epochs)
 
 
 def speed_view(spark: SparkSession, root: str) -> DataFrame:
@@ -120,10 +123,13 @@ def speed_view(spark: SparkSession, root: str) -> DataFrame:
         F.sum("count").cast("long").alias("count"))
 
 
-def rebuild_batch_view(spark: SparkSession, root: str, mark_batch_start=None, mark_epoch=None) -> dict:
+def rebuild_batch_view(spark: SparkSession, root: str, mark_batch_start=None, mark_epoch=None,
+                       epochs=None) -> dict:
     """Recount committed master rows up to the mark into a new view version; returns the mark.
 
-    Without a given mark, the newest committed micro-batch and arrival batch are used.
+    Without a given mark, the newest committed micro-batch and arrival batch
+    are used; ``epochs`` lists the committed micro-batches when the caller
+    knows them.
     """
     if mark_epoch is None or mark_batch_start is None:
         marks = committed(spark, root).agg(F.max(EPOCH).alias("e"), F.max("batch_start").alias("b")).first()
@@ -132,7 +138,7 @@ def rebuild_batch_view(spark: SparkSession, root: str, mark_batch_start=None, ma
         mark_epoch = marks["e"] if mark_epoch is None else mark_epoch
         mark_batch_start = marks["b"] if mark_batch_start is None else mark_batch_start
     mark_bs = mark_batch_start
-    master = _committed_only(_read(spark, f"{root}/master", MASTER_SCHEMA), spark, root)
+    master = _committed_only(_read(spark, f"{root}/master", MASTER_SCHEMA), spark, root, epochs)
     covered = master.filter((F.col(EPOCH) <= mark_epoch) & (F.col("batch_start") <= F.lit(mark_bs)))
     view = covered.groupBy("primarytype").agg(F.count(F.lit(1)).alias("count"))
     version = f"{mark_epoch}_{int(mark_bs.timestamp())}"
@@ -164,9 +170,9 @@ def batch_view(spark: SparkSession, root: str, mark: dict | None = None) -> Data
     return newest[0].select("primarytype", "count")
 
 
-def live_speed_rows(spark: SparkSession, root: str, mark: dict | None = None) -> DataFrame:
+def live_speed_rows(spark: SparkSession, root: str, mark: dict | None = None, epochs=None) -> DataFrame:
     """Committed speed rows not covered (hence not expired) by the newest batch view."""
-    rows = speed_rows(spark, root)
+    rows = speed_rows(spark, root, epochs)
     newest = newest_view(spark, root, mark)
     if newest is None:
         return rows
@@ -174,12 +180,12 @@ def live_speed_rows(spark: SparkSession, root: str, mark: dict | None = None) ->
     return rows.filter((F.col(EPOCH) > mark_epoch) | (F.col("batch_start") > F.lit(mark_bs)))
 
 
-def serving_view(spark: SparkSession, root: str, mark: dict | None = None) -> DataFrame:
+def serving_view(spark: SparkSession, root: str, mark: dict | None = None, epochs=None) -> DataFrame:
     """Batch view plus the newer speed counts, per primary type.
 
     ``mark`` names the newest view when the caller has just written it.
     """
-    parts = live_speed_rows(spark, root, mark).select("primarytype", "count").unionByName(
+    parts = live_speed_rows(spark, root, mark, epochs).select("primarytype", "count").unionByName(
         batch_view(spark, root, mark))
     return parts.groupBy("primarytype").agg(F.sum("count").cast("long").alias("count"))
 
@@ -234,8 +240,9 @@ def refresh_cycles(spark: SparkSession, feed: DataFrame, root: str, every: int =
             newest = _dt.datetime.fromtimestamp(last * BATCH_SECONDS, _dt.timezone.utc)
             part = parsed.filter(F.col("batch_start").between(F.lit(lo_ts), F.lit(newest)))
             step.ingest_rows(part, cycle, newest)
-            mark = rebuild_batch_view(spark, root, newest, cycle)
-            serving_view(spark, root, mark).withColumn("cycle", F.lit(cycle).cast("int")) \
+            done = range(cycle + 1)
+            mark = rebuild_batch_view(spark, root, newest, cycle, done)
+            serving_view(spark, root, mark, done).withColumn("cycle", F.lit(cycle).cast("int")) \
                 .write.mode("overwrite").parquet(f"{root}/served/cycle={cycle}")
     finally:
         parsed.unpersist()

@@ -221,6 +221,7 @@ def parse_lookup(codes: DataFrame) -> DataFrame:
 
 
 def offense_code_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(code, description) lookup pairs from the loaded code list, repeats kept."""
     return parse_lookup(read_table(spark, base_dir, "offense_codes"))
 
 

@@ -61,6 +61,7 @@ def batch_totals(pairs: DataFrame) -> DataFrame:
 
 
 def batch_pair_sums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per batch, the sum of ``d = a + b`` over its tuples (0 when no tuple has both values)."""
     return batch_totals(_pairs(spark, base_dir))
 
 

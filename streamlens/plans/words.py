@@ -240,6 +240,7 @@ def lookup_totals(sentence_rows: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def merged_word_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per request, the summed live totals of its words over the two merged spouts."""
     return lookup_totals(sentences(spark, base_dir), read_table(spark, base_dir, "word_requests"))
 
 

@@ -39,8 +39,11 @@ def misra_gries(items: DataFrame, item: str, k: int) -> tuple[DataFrame, DataFra
         yield out
 
     schema = f"`{item}` string, weight long, seen long"
-    # At most k + 1 rows per task: small enough to keep for the three uses below.
-    partial = items.select(item).mapInPandas(summarize, schema).persist()
+    # At most k + 1 rows per task. Written once to the shared checkpoint folder,
+    # so the three uses below see the same summaries even if executors are lost.
+    from streamlens.session import shared_dir
+    shared_dir(items.sparkSession)
+    partial = items.select(item).mapInPandas(summarize, schema).checkpoint(eager=True)
     total = partial.agg(F.sum("seen").alias("n"))
     summaries = partial.filter(F.col("seen") == 0).select(item, "weight")
     return summaries, total

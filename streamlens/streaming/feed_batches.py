@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streamlens.operators.records import classify_lines, explode_lines
 from streamlens.session import new_run_dir, report
 from streamlens.sources.files import stream_table
-from streamlens.streaming.runner import run_available, write_epoch
+from streamlens.streaming.runner import read_epochs, run_available, write_epoch
 
 BATCH_SECONDS = 6
 
@@ -40,6 +40,8 @@ SELECT batch_start, count_if(valid) AS row_count FROM {batch} GROUP BY batch_sta
 
 def count_batch(out_dir: str):
     def step(batch: DataFrame, epoch_id: int) -> None:
+        if batch.isEmpty():
+            return
         lines = feed_lines_with_batch(batch)
         counts = batch.sparkSession.sql(ROW_COUNT_SQL, batch=lines)
         write_epoch(counts, epoch_id, out_dir)
@@ -55,7 +57,7 @@ def batch_sql_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid lines per 6-second arrival batch, counted by SQL over each micro-batch."""
     root = new_run_dir(spark, "batch_sql_count")
     run_batch_counts(stream_table(spark, base_dir, "incident_feed"), root)
-    return spark.read.parquet(f"{root}/counts").groupBy("batch_start").agg(
+    return read_epochs(spark, f"{root}/counts", "batch_start timestamp, row_count long").groupBy("batch_start").agg(
         F.sum("row_count").cast("long").alias("row_count"))
 
 
@@ -74,6 +76,8 @@ def top_types_batch(root: str):
         spark = batch.sparkSession
         lines = feed_lines_with_batch(batch).persist()
         try:
+            if lines.isEmpty():
+                return
             report(f"micro-batch {epoch_id} schema", lines.schema.simpleString())
             write_epoch(spark.sql(BATCH_ROWS_SQL, batch=lines), epoch_id, f"{root}/rows")
             write_epoch(spark.sql(TYPE_COUNT_SQL, batch=lines), epoch_id, f"{root}/types")
@@ -98,7 +102,8 @@ def incident_batch_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_run_dir(spark, "incident_batch_sql")
     run_available(stream_table(spark, base_dir, "incident_feed").writeStream.foreachBatch(top_types_batch(root)),
                   f"{root}/checkpoint", "incident_batch_sql")
-    return ranked_batches(spark.read.parquet(f"{root}/rows"), spark.read.parquet(f"{root}/types"))
+    return ranked_batches(read_epochs(spark, f"{root}/rows", "batch_start timestamp, batch_rows long"),
+                          read_epochs(spark, f"{root}/types", "batch_start timestamp, primary_type string, type_count long"))
 
 
 def _sql(body: str) -> str:

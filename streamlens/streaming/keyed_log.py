@@ -18,7 +18,7 @@ from streamlens.functions.payload import decoded_text, is_valid_text
 from streamlens.plans.log import WATCHED_CODES, feed_position, publish_feed
 from streamlens.session import new_run_dir, report
 from streamlens.sources.files import read_table, stream_parquet, stream_table
-from streamlens.streaming.runner import EPOCH, run_available, write_epoch
+from streamlens.streaming.runner import EPOCH, read_epochs, run_available, write_epoch
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -57,6 +57,8 @@ def alert_batch(alerts_dir: str, quarantine_dir: str, progress_dir: str, codes=W
     def step(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.select("shard", "seq", "partition_key", "payload").distinct().persist()
         try:
+            if batch.isEmpty():
+                return
             valid = is_valid_text("payload")
             write_epoch(batch.filter(~valid).select("shard", "seq", "partition_key", "payload"),
                         epoch_id, quarantine_dir)
@@ -76,8 +78,8 @@ def run_alerts(log_stream: DataFrame, root: str, codes=WATCHED_CODES):
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema("shard int, seq long, partition_key string, line string, micro_batch long") \
-        .parquet(f"{root}/alerts").select("shard", "seq", "partition_key", "line")
+    return read_epochs(spark, f"{root}/alerts", "shard int, seq long, partition_key string, line string") \
+        .select("shard", "seq", "partition_key", "line")
 
 
 def incident_log_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,6 +123,8 @@ def ingest_batch(table_dir: str, positions: DataFrame | None):
             F.min("arrived_at").alias("arrived_at"))
         rows = first.select("shard", "seq", "_r.partition_key", "_r.payload", "arrived_at").persist()
         try:
+            if rows.isEmpty():
+                return
             write_epoch(new_records(rows, table_dir, epoch_id), epoch_id, table_dir)
         finally:
             rows.unpersist()
@@ -138,9 +142,8 @@ def run_ingest(spark: SparkSession, log_stream: DataFrame, log_snapshot: DataFra
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema("shard int, seq long, partition_key string, payload binary, "
-                             "arrived_at timestamp, micro_batch long").parquet(f"{root}/table") \
-        .select("shard", "seq", "partition_key", "payload", "arrived_at")
+    return read_epochs(spark, f"{root}/table", "shard int, seq long, partition_key string, payload binary, "
+                       "arrived_at timestamp").select("shard", "seq", "partition_key", "payload", "arrived_at")
 
 
 def log_ingest_resumable(spark: SparkSession, base_dir: str, start: str = "earliest") -> DataFrame:

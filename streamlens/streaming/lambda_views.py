@@ -56,6 +56,8 @@ def ingest_step(root: str):
     def ingest_rows(rows: DataFrame, epoch_id: int, newest=None) -> None:
         rows = rows.persist()
         try:
+            if rows.isEmpty():
+                return
             write_epoch(rows, epoch_id, f"{root}/master")
             speed = rows.groupBy("batch_start", "primarytype").agg(F.count(F.lit(1)).alias("count"))
             write_epoch(speed, epoch_id, f"{root}/speed")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from streamlens.plans.pairs import even_pairs, pair_sum
 from streamlens.session import new_run_dir, report
 from streamlens.sources.files import stream_table
-from streamlens.streaming.runner import epoch_sink, latest_by_key, run_available, write_epoch
+from streamlens.streaming.runner import epoch_sink, latest_by_key, read_epochs, run_available, write_epoch
 
 
 def run_pair_counts(stream: DataFrame, root: str):
@@ -28,6 +28,8 @@ def report_batch(root: str):
     def step(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
+            if batch.isEmpty():
+                return
             sums = batch.groupBy("batch_id").agg(F.coalesce(F.sum(pair_sum()), F.lit(0)).cast("long").alias("total"))
             write_epoch(sums, epoch_id, f"{root}/batch_sums")
             write_epoch(even_pairs(batch), epoch_id, f"{root}/even")
@@ -43,7 +45,7 @@ def run_pair_reports(stream: DataFrame, root: str):
 
 def batch_sums(spark: SparkSession, root: str) -> DataFrame:
     """Per ``batch_id`` totals, summing the partials of every micro-batch."""
-    return spark.read.parquet(f"{root}/batch_sums").groupBy("batch_id").agg(
+    return read_epochs(spark, f"{root}/batch_sums", "batch_id long, total long").groupBy("batch_id").agg(
         F.sum("total").cast("long").alias("total"))
 
 
@@ -53,8 +55,8 @@ def number_pair_state(spark: SparkSession, base_dir: str) -> DataFrame:
     run_pair_counts(stream_table(spark, base_dir, "number_pairs"), root)
     run_pair_reports(stream_table(spark, base_dir, "number_pairs"), root)
     report("batch sums", batch_sums(spark, root).count())
-    report("even tuples", spark.read.parquet(f"{root}/even").count())
-    return latest_by_key(spark.read.parquet(f"{root}/d_counts"), "d", ["tuple_count"])
+    report("even tuples", read_epochs(spark, f"{root}/even", "batch_id long, tuple_pos int, a int, b int").count())
+    return latest_by_key(read_epochs(spark, f"{root}/d_counts", "d long, tuple_count long"), "d", ["tuple_count"])
 
 
 NUMBER_PAIR_STATE_SQL = """

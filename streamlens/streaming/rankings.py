@@ -15,7 +15,7 @@ from streamlens.operators.rankings import check_top_n, valid_entries
 from streamlens.plans.objects import tick_rankings_from_entries
 from streamlens.session import new_run_dir
 from streamlens.sources.files import stream_table
-from streamlens.streaming.runner import epoch_sink, latest_by_key, run_available
+from streamlens.streaming.runner import epoch_sink, latest_by_key, read_epochs, run_available
 
 
 def run_interval_entries(stream: DataFrame, root: str, tick_seconds: int = 60):
@@ -36,9 +36,12 @@ def rankings_on_ticks(spark: SparkSession, root: str, n: int = 5, tick_seconds:
     check_top_n(n)
     if tick_seconds <= 0:
         raise ValueError("tick interval must be positive")
-    entries = latest_by_key(spark.read.parquet(f"{root}/entries"), ["obj", "_m"],
-                            ["emitted_at", "task_id", "count"])
-    latest = latest_by_key(spark.read.parquet(f"{root}/latest"), "k", ["latest"]).first()
+    entries = latest_by_key(
+        read_epochs(spark, f"{root}/entries", "obj string, _m long, emitted_at timestamp, task_id int, count long"),
+        ["obj", "_m"], ["emitted_at", "task_id", "count"])
+    latest = latest_by_key(read_epochs(spark, f"{root}/latest", "k int, latest timestamp"), "k", ["latest"]).first()
+    if latest is None:
+        return tick_rankings_from_entries(entries, -1, n, tick_seconds)
     last = int(latest["latest"].timestamp() // tick_seconds) + 1
     return tick_rankings_from_entries(entries, last, n, tick_seconds)
 

@@ -54,11 +54,13 @@ def epoch_sink(path: str, transform: Callable[[DataFrame, int], DataFrame] | Non
     return sink
 
 
-def read_epochs(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A sink folder written by :func:`write_epoch`; empty (with ``schema``) if nothing was written."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.schema(f"{schema}, {EPOCH} long").parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], f"{schema}, {EPOCH} long")
 
 
 def latest_by_key(changelog: DataFrame, keys, values, version: str = EPOCH) -> DataFrame:

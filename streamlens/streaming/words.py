@@ -16,8 +16,8 @@ from streamlens.operators.windows import rolling_from_counts, running_count
 from streamlens.plans.words import SLOT_SECONDS, SPOUTS, WINDOW_SLOTS, latest_counts_report, split_words
 from streamlens.session import new_run_dir
 from streamlens.sources.files import stream_table
-from streamlens.streaming.runner import (dedupe_stream, epoch_sink, latest_by_key, log_progress, run_available,
-                                         write_epoch)
+from streamlens.streaming.runner import (dedupe_stream, epoch_sink, latest_by_key, log_progress, read_epochs,
+                                         run_available, write_epoch)
 
 LATE_DELAY = "1 hour"
 
@@ -55,7 +55,11 @@ def merged_sentence_streams(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the two spout streams into one; every row kept with its multiplicity."""
     run = new_run_dir(spark, "merged_sentence_streams")
     run_merged_sentences(spout_streams(spark, base_dir), f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out")
+    schema = "sentence_id long, source string, emitted_at timestamp, sentence string"
+    try:
+        return spark.read.schema(schema).parquet(f"{run}/out")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 MERGED_SENTENCE_STREAMS_SQL = """
@@ -77,7 +81,7 @@ def run_word_totals(streams, changelog_dir: str, checkpoint: str, delay: str = L
 
 def totals_from_changelog(spark: SparkSession, changelog_dir: str) -> DataFrame:
     """Latest published total per word."""
-    return latest_by_key(spark.read.parquet(changelog_dir), "word", ["count"])
+    return latest_by_key(read_epochs(spark, changelog_dir, "word string, count long"), "word", ["count"])
 
 
 def stream_word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,6 +122,8 @@ def running_count_batch(state_dir: str, out_dir: str, text: str = "sentence"):
         spark = batch.sparkSession
         batch = decode_text(batch, text).persist()
         try:
+            if batch.isEmpty():
+                return
             toks = split_words(batch, text, keep=("sentence_id", "emitted_at"))
             order = [F.col("emitted_at"), F.col("sentence_id"), F.col("pos")]
             counted = running_count(toks, "word", order, "emitted_at")
@@ -152,7 +158,7 @@ def run_running_count(stream: DataFrame, out_dir: str, state_dir: str, checkpoin
 
 def read_running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Count messages read back: the decimal text value parsed as a number."""
-    return spark.read.parquet(out_dir).select(
+    return read_epochs(spark, out_dir, "sentence_id long, pos int, key string, value string").select(
         "sentence_id", "pos", F.col("key").alias("word"), F.col("value").cast("long").alias("running_count"))
 
 
@@ -202,7 +208,8 @@ def batch_word_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-2-second batch word counts of the sentence stream (not cumulative)."""
     run = new_run_dir(spark, "batch_word_counts_stream")
     run_batch_word_counts(stream_table(spark, base_dir, "sentences"), f"{run}/changelog", f"{run}/checkpoint")
-    return latest_by_key(spark.read.parquet(f"{run}/changelog"), ["batch_start", "word"], ["count"])
+    changelog = read_epochs(spark, f"{run}/changelog", "batch_start timestamp, word string, count long")
+    return latest_by_key(changelog, ["batch_start", "word"], ["count"])
 
 
 # ---- rolling counts on ticks ---------------------------------------------------------------
@@ -227,7 +234,8 @@ def run_slot_counts(stream: DataFrame, changelog_dir: str, checkpoint: str, dela
 
 def ticks_from_slot_changelog(spark: SparkSession, changelog_dir: str, n: int = WINDOW_SLOTS) -> DataFrame:
     """Rolling counts on every tick from the latest per-slot counts."""
-    latest = latest_by_key(spark.read.parquet(changelog_dir), ["slot", "kind", "word"], ["slot_count"])
+    changelog = read_epochs(spark, changelog_dir, "slot long, kind string, word string, slot_count long")
+    latest = latest_by_key(changelog, ["slot", "kind", "word"], ["slot_count"])
     last = latest.filter(F.col("kind") == "s").agg(F.max("slot")).first()[0]
     words = latest.filter(F.col("kind") == "w").select("word", "slot", "slot_count")
     table = rolling_from_counts(words, "word", "slot", "slot_count", n, -1 if last is None else last)

@@ -19,6 +19,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Large inputs: 256 MB scan splits, and shuffle partitions coalesced to
+    # about 256 MB each (size first, not parallelism) after each exchange.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Streaming state (dedup ids, live totals, slot counts) kept in RocksDB
     # off-heap with changelog checkpoints, so large state does not pressure the heap.

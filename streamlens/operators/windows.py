@@ -5,6 +5,9 @@ so no operator here sends all rows of one key to one task. Running and
 as-of counts split each key into time chunks: per-(key, chunk) totals are
 formed with map-side partial counts, prefix-summed over chunks (a table of
 one row per key and chunk), and only then is each chunk numbered on its own.
+Chunks are narrower for keys dense enough to overload one (see
+:func:`adaptive_chunks`), so the split holds however many rows share a
+short time span.
 """
 
 from __future__ import annotations
@@ -14,6 +17,10 @@ from pyspark.sql import functions as F
 
 # Default chunk width for splitting a key's rows by time.
 DEFAULT_CHUNK_SECONDS = 60
+# A key whose busiest default-width chunk holds more rows than this gets
+# proportionally narrower chunks (for at most MAX_HOT_KEYS keys).
+CHUNK_ROWS = 2_000_000
+MAX_HOT_KEYS = 10_000
 
 
 def time_chunk(ts: str, seconds: int) -> Column:
@@ -21,6 +28,29 @@ def time_chunk(ts: str, seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def adaptive_chunks(rows: DataFrame, key: str, ts: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+                    chunk_rows: int = CHUNK_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Add ``_chunk``: a time chunk of the row's key, narrower for hot keys.
+
+    Chunks are ``chunk_seconds`` wide, except for keys whose busiest chunk
+    holds more than ``chunk_rows`` rows: those get a width that brings that
+    chunk down to about ``chunk_rows``. Within one key all chunks have the
+    same width, so chunk ids follow time. The hot-key table is limited to
+    ``max_hot_keys`` rows, which bounds what is broadcast; keys beyond it
+    keep the default width (still exact, only less balanced).
+    """
+    coarse = chunk_seconds * 1_000_000
+    micros = F.unix_micros(F.col(ts))
+    per = rows.groupBy(key, F.floor(micros / F.lit(coarse)).alias("_c")).agg(F.count(F.lit(1)).alias("_n"))
+    peak = per.groupBy(key).agg(F.max("_n").alias("_peak"))
+    width = F.greatest(F.lit(1), F.floor(F.lit(coarse * chunk_rows).cast("long") / F.col("_peak"))).cast("long")
+    hot = (peak.filter(F.col("_peak") > chunk_rows).orderBy(F.col("_peak").desc()).limit(max_hot_keys)
+           .select(F.col(key).alias("_hk"), width.alias("_width")))
+    joined = rows.join(F.broadcast(hot), rows[key].eqNullSafe(F.col("_hk")), "left")
+    chunk = F.floor(micros / F.coalesce(F.col("_width"), F.lit(coarse))).cast("long")
+    return joined.withColumn("_chunk", chunk).drop("_hk", "_width")
+
+
 def _join_offsets(chunked: DataFrame, offsets: DataFrame, key: str) -> DataFrame:
     """Attach ``_offset`` on (key, chunk) with a null-safe join.
 
@@ -42,12 +72,13 @@ def _chunk_offsets(chunked: DataFrame, key: str, weight: Column | None = None) -
 
 
 def running_count(events: DataFrame, key: str, order, ts: str,
-                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS, name: str = "running_count") -> DataFrame:
+                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS, name: str = "running_count",
+                  chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Each row numbered 1, 2, 3, ... among the rows of its ``key`` in ``order``.
 
     ``order`` must sort by ``ts`` first, so that time chunks follow the order.
     """
-    chunked = events.withColumn("_chunk", time_chunk(ts, chunk_seconds))
+    chunked = adaptive_chunks(events, key, ts, chunk_seconds, chunk_rows)
     offsets = _chunk_offsets(chunked, key)
     w = Window.partitionBy(key, "_chunk").orderBy(*order)
     joined = _join_offsets(chunked, offsets, key)
@@ -55,7 +86,8 @@ def running_count(events: DataFrame, key: str, order, ts: str,
 
 
 def as_of_counts(events: DataFrame, probes: DataFrame, key: str, ts: str,
-                 chunk_seconds: int = DEFAULT_CHUNK_SECONDS, name: str = "count") -> DataFrame:
+                 chunk_seconds: int = DEFAULT_CHUNK_SECONDS, name: str = "count",
+                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """For each probe row, the number of events with its ``key`` at or before its ``ts``.
 
     ``events`` has columns ``key`` and ``ts``; probes carry any other columns,
@@ -67,7 +99,7 @@ def as_of_counts(events: DataFrame, probes: DataFrame, key: str, ts: str,
     rows = (ev.select(key, ts, F.lit(0).alias("_kind"),
                       *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in probe_cols])
             .unionByName(probes.select(key, ts, F.lit(1).alias("_kind"), *probe_cols)))
-    chunked = rows.withColumn("_chunk", time_chunk(ts, chunk_seconds))
+    chunked = adaptive_chunks(rows, key, ts, chunk_seconds, chunk_rows)
     offsets = _chunk_offsets(chunked, key, weight=F.when(F.col("_kind") == 0, 1).otherwise(0))
     w = (Window.partitionBy(key, "_chunk").orderBy(F.col(ts), F.col("_kind"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

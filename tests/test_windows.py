@@ -87,3 +87,24 @@ def test_as_of_counts_equal_brute_force(spark):
     got = {r["pid"]: r["count"] for r in as_of_counts(ev, pr, "key", "ts", chunk_seconds=45).collect()}
     for pid, key, ts in probes:
         assert got[pid] == sum(1 for _, k, t in rows if k == key and t <= ts)
+
+
+def test_hot_keys_get_narrow_chunks_and_stay_exact(spark):
+    from streamlens.operators.windows import adaptive_chunks
+    rows = _events(900, seed=9)
+    df = spark.createDataFrame(rows, "id long, key string, ts timestamp")
+    chunked = adaptive_chunks(df, "key", "ts", chunk_seconds=600, chunk_rows=20)
+    sizes = chunked.groupBy("key", "_chunk").count().groupBy("key").agg(F.max("count").alias("m"))
+    hot = {r.key: r.m for r in sizes.collect()}["hot"]
+    assert hot <= 60
+    got = {r["id"]: r["running_count"] for r in
+           running_count(df, "key", [F.col("ts"), F.col("id")], "ts", chunk_seconds=600, chunk_rows=20).collect()}
+    seen = {}
+    for i, key, ts in sorted(rows, key=lambda r: (r[2], r[0])):
+        seen[key] = seen.get(key, 0) + 1
+        assert got[i] == seen[key]
+    probes = spark.createDataFrame([(1, "hot", rows[100][2]), (2, "a", rows[5][2])], "pid long, key string, ts timestamp")
+    ev = df.select("key", "ts")
+    counted = {r["pid"]: r["count"] for r in as_of_counts(ev, probes, "key", "ts", 600, chunk_rows=20).collect()}
+    assert counted[1] == sum(1 for _, k, t in rows if k == "hot" and t <= rows[100][2])
+    assert counted[2] == sum(1 for _, k, t in rows if k == "a" and t <= rows[5][2])

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.text import csv_split, field, has_unclosed_quote, tokens
 from streamlens.operators.records import legacy_split, pad_empty_fields
 
-# Tokenizer edge cases of the legacy single-space splitter.
+# Tokenizer edge cases of the legacy single-space splitter (made-up text for the test).
 TOKEN_CASES = [
     ("a  b  ", ["a", "", "b"]),
     (" a", ["", "a"]),
@@ -42,6 +42,7 @@ def test_tokens_match_a_python_splitter_on_random_text(spark):
     assert all(got[i] == _python_tokens(t) for i, t in enumerate(texts))
 
 
+# Made-up delimited lines for the test, including a deliberately unclosed quote.
 CSV_CASES = [
     ('a,"b,c",d,,', ["a", "b,c", "d", None, None], False),
     ('"x,y"', ["x,y"], False),

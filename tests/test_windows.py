@@ -54,6 +54,7 @@ def test_window_span_golden(spark, n, expected):
 
 
 def _events(n=600, seed=3):
+    """Made-up keyed events for the test; one key holds about 40% of them."""
     rng = random.Random(seed)
     base = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     rows = []

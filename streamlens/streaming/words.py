@@ -100,14 +100,24 @@ def _committed_versions(spark: SparkSession, state_dir: str):
         return None
 
 
-def _prior_totals(spark: SparkSession, state_dir: str, epoch_id: int) -> DataFrame | None:
+# Totals alternate between two slots: a batch reads the slot committed by the
+# batch before it and rewrites the other, so state never exceeds two copies.
+STATE_SLOTS = 2
+
+
+def _slot_path(state_dir: str, slot: int) -> str:
+    return f"{state_dir}/totals/slot={slot}"
+
+
+def _prior_totals(spark: SparkSession, state_dir: str, epoch_id: int):
+    """Totals committed by the newest batch before ``epoch_id``, and the slot they occupy."""
     commits = _committed_versions(spark, state_dir)
     if commits is None:
-        return None
-    row = commits.filter(F.col("version") < epoch_id).agg(F.max("version")).first()
-    if row[0] is None:
-        return None
-    return spark.read.parquet(f"{state_dir}/totals/version={row[0]}")
+        return None, None
+    row = commits.filter(F.col("version") < epoch_id).orderBy(F.col("version").desc()).first()
+    if row is None:
+        return None, None
+    return spark.read.schema("word string, total long").parquet(_slot_path(state_dir, row["slot"])), row["slot"]
 
 
 def running_count_batch(state_dir: str, out_dir: str, text: str = "sentence"):
@@ -115,8 +125,10 @@ def running_count_batch(state_dir: str, out_dir: str, text: str = "sentence"):
 
     Totals before the batch come from the newest committed state version
     below this batch id; the batch is numbered with the skew-split running
-    count and shifted by those totals. Output and the next state version are
-    both keyed by the batch id, so a replayed batch rewrites the same files.
+    count and shifted by those totals. Output is keyed by the batch id and
+    the new totals go to the slot the previous batch did not use, so a
+    replayed batch rewrites the same files and committed state is never
+    overwritten.
     """
     def step(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -127,7 +139,8 @@ def running_count_batch(state_dir: str, out_dir: str, text: str = "sentence"):
             toks = split_words(batch, text, keep=("sentence_id", "emitted_at"))
             order = [F.col("emitted_at"), F.col("sentence_id"), F.col("pos")]
             counted = running_count(toks, "word", order, "emitted_at")
-            prior = _prior_totals(spark, state_dir, epoch_id)
+            prior, prior_slot = _prior_totals(spark, state_dir, epoch_id)
+            slot = 0 if prior_slot is None else (prior_slot + 1) % STATE_SLOTS
             if prior is not None:
                 counted = counted.join(prior, "word", "left").withColumn(
                     "running_count", F.col("running_count") + F.coalesce(F.col("total"), F.lit(0)))
@@ -138,8 +151,8 @@ def running_count_batch(state_dir: str, out_dir: str, text: str = "sentence"):
             if prior is not None:
                 batch_totals = batch_totals.unionByName(prior).groupBy("word").agg(
                     F.sum("total").alias("total"))
-            batch_totals.write.mode("overwrite").parquet(f"{state_dir}/totals/version={epoch_id}")
-            spark.createDataFrame([(epoch_id,)], "version long").write.mode("append").parquet(
+            batch_totals.select("word", "total").write.mode("overwrite").parquet(_slot_path(state_dir, slot))
+            spark.createDataFrame([(epoch_id, slot)], "version long, slot int").write.mode("append").parquet(
                 f"{state_dir}/commits")
         finally:
             batch.unpersist()

@@ -111,3 +111,36 @@ def tap(df: DataFrame, name: str, metrics: dict) -> tuple[DataFrame, Observation
     observation = Observation(name)
     exprs = [expr.alias(metric) for metric, expr in metrics.items()]
     return df.observe(observation, *exprs), observation
+
+
+def script_command(script_path: str) -> str:
+    """Command line that runs a Python script with the workers' interpreter."""
+    import os
+    import sys
+    python = os.environ.get("PYSPARK_PYTHON") or sys.executable
+    return f"{python} {script_path}"
+
+
+def run_script(df: DataFrame, command: str, inputs, output_schema: str, raw_inputs=()) -> DataFrame:
+    """Pipe rows through an external command as a stage (SQL script transformation).
+
+    Each row is one line on the command's stdin: the ``raw_inputs`` columns as
+    text, then the ``inputs`` columns base64-encoded (so tabs and line breaks
+    inside values survive), tab-separated, with ``\\N`` for null. The command
+    writes one JSON object per output row; objects are parsed with
+    ``output_schema``. Each task runs its own copy of the command.
+    """
+    spark = df.sparkSession
+    fields = [F.col(c).cast("string").alias(c) for c in raw_inputs]
+    # base64 output may be wrapped into lines; the protocol needs one line per row.
+    fields += [F.translate(F.base64(F.encode(F.col(c).cast("string"), "UTF-8")), "\r\n", "").alias(c)
+               for c in inputs]
+    staged = df.select(*fields)
+    cols = ", ".join(f"`{c}`" for c in list(raw_inputs) + list(inputs))
+    quoted = command.replace("'", "\\'")
+    row_format = ("ROW FORMAT DELIMITED FIELDS TERMINATED BY '\\t' LINES TERMINATED BY '\\n' "
+                  "NULL DEFINED AS '\\\\N'")
+    lines = spark.sql(f"SELECT TRANSFORM({cols}) {row_format} USING '{quoted}' AS (line string) {row_format} "
+                      "FROM {src}", src=staged)
+    parsed = lines.select(F.from_json("line", output_schema).alias("r"))
+    return parsed.select("r.*")

@@ -299,12 +299,22 @@ def words_with_positions(batch: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["sentence_id", "pos", "word"])
 
 
-def external_script_stage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run a user-written Python stage over every sentence (batch by batch)."""
+def python_stage_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every sentence from a user-written Python function run batch by batch."""
     return apply_transform(sentences(spark, base_dir).select("sentence_id", "sentence"),
                            words_with_positions, "sentence_id long, pos int, word string")
 
 
+def external_script_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run a user-written external script as a stage that turns each sentence into word rows."""
+    import os
+    from streamlens import scripts
+    from streamlens.operators.user import run_script, script_command
+    script = os.path.join(os.path.dirname(scripts.__file__), "split_sentences.py")
+    return run_script(sentences(spark, base_dir), script_command(script), ["sentence"],
+                      "sentence_id long, pos int, word string", raw_inputs=["sentence_id"])
+
+
 STREAM_WORD_TOTALS_SQL = SENTENCE_TOKENS_SQL_PREFIX + """
 SELECT word, count(*) AS count FROM t WHERE source IN ('spout_a', 'spout_b') GROUP BY word
 """

@@ -37,8 +37,12 @@ def test_frequent_words_meet_the_stated_bounds(spark, data_root, scale):
         assert abs(est - exact[w]) <= 0.0001 * n + 1
 
 
-def test_script_stage_equals_the_tokenizer(spark, small_dir):
-    assert rows_of(words.external_script_stage(spark, small_dir)) == rows_of(words.sentence_tokens(spark, small_dir))
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_script_stages_equal_the_tokenizer(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    expected = rows_of(words.sentence_tokens(spark, folder))
+    assert rows_of(words.external_script_stage(spark, folder)) == expected
+    assert rows_of(words.python_stage_words(spark, folder)) == expected
 
 
 def test_published_log_holds_every_line_once(spark, small_dir):

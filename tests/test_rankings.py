@@ -69,3 +69,21 @@ def test_slot_counts_and_expiry(spark):
     assert counts[("foo", 0)] == 3 and counts[("bar", 0)] == 2 and ("unknown", 0) not in counts
     live = slot_counts(df.filter(F.col("slot") >= 1), "key", "slot")
     assert [r["key"] for r in live.collect()] == ["y"]
+
+
+@pytest.mark.parametrize("n,interval", [(0, 60), (5, 0), (5, -60)])
+def test_tick_rankings_reject_bad_arguments(spark, n, interval):
+    import datetime as dt
+
+    from streamlens.plans.objects import tick_rankings
+    df = spark.createDataFrame([(0, dt.datetime(2026, 1, 1), "a", 1, None)],
+                               "task_id int, emitted_at timestamp, obj string, count long, extra string")
+    with pytest.raises(ValueError):
+        tick_rankings(df, n, interval)
+
+
+def test_window_span_needs_one_mark(spark):
+    from streamlens.operators.windows import window_span
+    df = spark.createDataFrame([("t", 1)], "k string, ts long")
+    with pytest.raises(ValueError):
+        window_span(df, "k", "ts", 0, F.lit(0))

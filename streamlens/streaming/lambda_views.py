@@ -228,13 +228,17 @@ def refresh_cycles(spark: SparkSession, feed: DataFrame, root: str, every: int =
     Arrival batches are the 60-second intervals holding at least one record.
     The feed is parsed once; each cycle ingests the rows of its own arrival
     batches as one micro-batch, rebuilds the batch view up to the cycle's
-    last batch and records the served counts under ``cycle``.
+    last batch and takes the served view as of that cycle. A served view
+    reads only immutable state (its view version and the speed rows of
+    micro-batches up to the cycle), so all of them are written in one job
+    at the end, under ``cycle``.
     """
     from pyspark import StorageLevel
     minute = F.floor(F.unix_micros("arrived_at") / F.lit(BATCH_SECONDS * 1_000_000)).cast("long")
     batches = [r[0] for r in feed.select(minute.alias("m")).distinct().orderBy("m").collect()]
     parsed = master_rows(feed).persist(StorageLevel.MEMORY_AND_DISK)
     step = ingest_step(root)
+    served = []
     try:
         for cycle, lo in enumerate(range(0, len(batches), every)):
             first, last = batches[lo], batches[min(lo + every, len(batches)) - 1]
@@ -244,10 +248,13 @@ def refresh_cycles(spark: SparkSession, feed: DataFrame, root: str, every: int =
             step.ingest_rows(part, cycle, newest)
             done = range(cycle + 1)
             mark = rebuild_batch_view(spark, root, newest, cycle, done)
-            serving_view(spark, root, mark, done).withColumn("cycle", F.lit(cycle).cast("int")) \
-                .write.mode("overwrite").parquet(f"{root}/served/cycle={cycle}")
+            served.append(serving_view(spark, root, mark, done).withColumn("cycle", F.lit(cycle).cast("int")))
     finally:
         parsed.unpersist()
+    if served:
+        from functools import reduce
+        reduce(lambda a, b: a.unionByName(b), served).write.mode("overwrite").partitionBy("cycle") \
+            .parquet(f"{root}/served")
     return spark.read.schema("primarytype string, count long, cycle int").parquet(f"{root}/served") \
         .select("cycle", "primarytype", "count")
 

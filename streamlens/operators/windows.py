@@ -93,8 +93,11 @@ def as_of_counts(events: DataFrame, probes: DataFrame, key: str, ts: str,
     ``events`` has columns ``key`` and ``ts``; probes carry any other columns,
     which are kept. Only events whose key some probe asks for take part.
     """
+    from streamlens.operators.relational import sized_broadcast
     probe_cols = [c for c in probes.columns if c not in (key, ts)]
-    wanted = probes.select(key).distinct()
+    # Requested keys are broadcast when a bounded count proves them few, so a
+    # hot key's events are filtered where they are read, never shuffled to one task.
+    wanted = sized_broadcast(probes.select(key).distinct())
     ev = events.select(key, ts).join(wanted, key, "left_semi")
     rows = (ev.select(key, ts, F.lit(0).alias("_kind"),
                       *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in probe_cols])
@@ -117,7 +120,7 @@ def slot_counts(items: DataFrame, key: str, slot: str) -> DataFrame:
     return items.groupBy(key, slot).agg(F.count(F.lit(1)).alias("slot_count"))
 
 
-def rolling_counts(items: DataFrame, key: str, slot: str, n: int, last_slot: Column,
+def rolling_counts(items: DataFrame, key: str, slot: str, n: int, last_slot: int,
                    tick: str = "tick") -> DataFrame:
     """Total of the last ``n`` slots per key at each tick (slot), zero reported once.
 

@@ -35,7 +35,10 @@ def supervisors_listing(companies: DataFrame) -> DataFrame:
     from pyspark.sql import Window
     before = F.coalesce(F.sum("_n").over(Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     positions = ordered.select(F.col("supervisors").alias("_sup"), (before + 1).alias("sort_pos"))
-    return companies.join(positions,
+    # One row per distinct value; broadcast when proven small, so a common
+    # value's companies are not shuffled into one task.
+    from streamlens.operators.relational import sized_broadcast
+    return companies.join(sized_broadcast(positions),
                           companies["supervisors"].eqNullSafe(positions["_sup"])) \
         .select("name", "supervisors", "employees", F.col("sort_pos").cast("long"))
 

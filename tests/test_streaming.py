@@ -165,3 +165,23 @@ def test_refresh_cycles_never_decrease(spark):
     for k in range(1, len(cycles)):
         assert all(cycles[k].get(t, 0) >= c for t, c in cycles[k - 1].items())
     assert sum(cycles[len(cycles) - 1].values()) == feed.count()
+
+
+def test_file_lines_are_read_once_and_whole(spark):
+    from streamlens.sources.files import stream_file_lines, stream_lines
+    from streamlens.streaming.runner import run_available
+    folder, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    # Made-up lines: a carriage return, a marker the old reader cut at, a blank line.
+    first = ["alpha beta", "cut#@#here", "carriage\rreturn", ""]
+    with open(f"{folder}/a.txt", "w", newline="") as fh:
+        fh.write("\n".join(first) + "\n")
+    run_available(stream_file_lines(spark, folder).writeStream.format("parquet").option("path", f"{out}/lines"),
+                  f"{out}/ckpt")
+    with open(f"{folder}/b.txt", "w", newline="") as fh:
+        fh.write("gamma\n")
+    run_available(stream_file_lines(spark, folder).writeStream.format("parquet").option("path", f"{out}/lines"),
+                  f"{out}/ckpt")
+    got = sorted(r.value for r in spark.read.parquet(f"{out}/lines").collect())
+    assert got == sorted(first + ["gamma"])
+    text = stream_lines(spark, "text", folder)
+    assert text.isStreaming and text.columns == ["value"]

@@ -53,10 +53,10 @@ def ingest_step(root: str):
     def step(batch: DataFrame, epoch_id: int, newest=None) -> None:
         ingest_rows(master_rows(batch), epoch_id, newest)
 
-    def ingest_rows(rows: DataFrame, epoch_id: int, newest=None) -> None:
+    def ingest_rows(rows: DataFrame, epoch_id: int, newest=None, skip_empty: bool = True) -> None:
         rows = rows.persist()
         try:
-            if rows.isEmpty():
+            if skip_empty and rows.isEmpty():
                 return
             write_epoch(rows, epoch_id, f"{root}/master")
             speed = rows.groupBy("batch_start", "primarytype").agg(F.count(F.lit(1)).alias("count"))
@@ -245,7 +245,7 @@ def refresh_cycles(spark: SparkSession, feed: DataFrame, root: str, every: int =
             lo_ts = _dt.datetime.fromtimestamp(first * BATCH_SECONDS, _dt.timezone.utc)
             newest = _dt.datetime.fromtimestamp(last * BATCH_SECONDS, _dt.timezone.utc)
             part = parsed.filter(F.col("batch_start").between(F.lit(lo_ts), F.lit(newest)))
-            step.ingest_rows(part, cycle, newest)
+            step.ingest_rows(part, cycle, newest, skip_empty=False)
             done = range(cycle + 1)
             mark = rebuild_batch_view(spark, root, newest, cycle, done)
             served.append(serving_view(spark, root, mark, done).withColumn("cycle", F.lit(cycle).cast("int")))

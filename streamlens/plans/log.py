@@ -188,3 +188,35 @@ SELECT shard, CAST(sum(n) AS BIGINT) AS records, CAST(sum(b) AS BIGINT) AS paylo
        max(CASE WHEN rk = 1 THEN partition_key END) AS top_key, CAST(max(CASE WHEN rk = 1 THEN n END) AS BIGINT) AS top_key_records
 FROM t GROUP BY shard
 """
+
+
+def redelivery(log: DataFrame) -> DataFrame:
+    """Per shard: distinct records, records delivered more than once, extra copies, worst delay.
+
+    A copy is a later delivery of the same ``(shard, seq)``; the delay is the
+    time from a record's first delivery to its last, in whole seconds.
+    """
+    per_record = log.groupBy("shard", "seq").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.floor((F.unix_micros(F.max("arrived_at")) - F.unix_micros(F.min("arrived_at"))) / F.lit(1_000_000))
+        .cast("long").alias("_delay"))
+    return per_record.groupBy("shard").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("_copies") > 1, 1)).alias("redelivered_records"),
+        F.sum(F.col("_copies") - 1).cast("long").alias("extra_copies"),
+        F.max("_delay").alias("max_redelivery_delay_seconds"))
+
+
+def log_redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often and how late each shard of the keyed log redelivers records."""
+    return redelivery(read_table(spark, base_dir, "log_records"))
+
+
+LOG_REDELIVERY_REPORT_SQL = """
+WITH r AS (SELECT shard, seq, count(*) AS copies,
+                  CAST(floor((epoch_us(max(arrived_at)) - epoch_us(min(arrived_at))) / 1000000) AS BIGINT) AS delay
+           FROM log_records GROUP BY shard, seq)
+SELECT shard, count(*) AS records, count(*) FILTER (WHERE copies > 1) AS redelivered_records,
+       CAST(sum(copies - 1) AS BIGINT) AS extra_copies, max(delay) AS max_redelivery_delay_seconds
+FROM r GROUP BY shard
+"""

@@ -58,6 +58,7 @@ BATCH_JOBS = {
     "log_incident_report": (log.log_incident_report, log.LOG_INCIDENT_REPORT_SQL),
     "incident_arrival_lag": (feed.incident_arrival_lag, feed.INCIDENT_ARRIVAL_LAG_SQL),
     "shard_balance_report": (log.shard_balance_report, log.SHARD_BALANCE_REPORT_SQL),
+    "log_redelivery_report": (log.log_redelivery_report, log.LOG_REDELIVERY_REPORT_SQL),
 }
 
 STREAM_JOBS = {

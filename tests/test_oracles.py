@@ -101,3 +101,13 @@ def test_batch_job_matches_sql(spark, data_root, scale, name):
 def test_stream_job_matches_sql(spark, small_dir, name):
     job, sql = STREAM_JOBS[name]
     _check(spark, small_dir, job, sql)
+
+
+ODD_STREAM_JOBS = ["topic_running_word_count", "incident_log_alerts", "lambda_serving_view",
+                   "stream_top_n_rankings", "stream_rolling_word_counts"]
+
+
+@pytest.mark.parametrize("name", ODD_STREAM_JOBS)
+def test_stream_job_matches_sql_on_odd_rows(spark, data_root, name):
+    job, sql = STREAM_JOBS[name]
+    _check(spark, f"{data_root}/odd", job, sql)

@@ -19,9 +19,13 @@ EPOCH = "micro_batch"
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
-    """Process everything available now, then stop; progress is kept in ``checkpoint``."""
+    """Process everything available now, then stop; progress is kept in ``checkpoint``.
+
+    The query name gets a unique suffix, so concurrent runs of one job never collide.
+    """
     if name:
-        writer = writer.queryName(name)
+        import uuid
+        writer = writer.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:

@@ -74,3 +74,8 @@ def named_table_sql(spark: SparkSession, table: DataFrame, name: str, sql: str)
     """Register ``table`` under ``name`` and run caller-supplied SQL against it."""
     register(table, name)
     return spark.sql(sql)
+
+
+# Example caller SQL for named_table_sql: companies per city over the registered table.
+COMPANIES_BY_CITY_SQL = (
+    "SELECT City AS city, count(*) AS companies FROM companies WHERE City IS NOT NULL GROUP BY City")

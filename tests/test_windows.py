@@ -109,3 +109,20 @@ def test_hot_keys_get_narrow_chunks_and_stay_exact(spark):
     counted = {r["pid"]: r["count"] for r in as_of_counts(ev, probes, "key", "ts", 600, chunk_rows=20).collect()}
     assert counted[1] == sum(1 for _, k, t in rows if k == "hot" and t <= rows[100][2])
     assert counted[2] == sum(1 for _, k, t in rows if k == "a" and t <= rows[5][2])
+
+
+def test_hot_key_cap_keeps_results_exact(spark):
+    from streamlens.operators.windows import adaptive_chunks
+    base = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up events: five keys, each dense enough to count as hot.
+    rows = [(i, f"k{i % 5}", base + dt.timedelta(seconds=i % 50)) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, key string, ts timestamp")
+    chunked = adaptive_chunks(df, "key", "ts", chunk_seconds=60, chunk_rows=10, max_hot_keys=2)
+    split_keys = chunked.groupBy("key").agg(F.countDistinct("_chunk").alias("n")).filter("n > 1").count()
+    assert split_keys <= 2
+    got = {r["id"]: r["running_count"] for r in
+           running_count(df, "key", [F.col("ts"), F.col("id")], "ts", chunk_seconds=60, chunk_rows=10).collect()}
+    seen = {}
+    for i, key, ts in sorted(rows, key=lambda r: (r[2], r[0])):
+        seen[key] = seen.get(key, 0) + 1
+        assert got[i] == seen[key]

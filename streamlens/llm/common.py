@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,3 +40,17 @@ def word_count(text: Column) -> Column:
 def text_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of a string column; null becomes empty."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
+
+
+def hashed_ngrams(text: bytes, n: int, bits: int) -> np.ndarray:
+    """Bucket, below ``2 ** bits``, of every run of ``n`` bytes of ``text``."""
+    raw = np.frombuffer(text, np.uint8).astype(np.uint32)
+    mixed = np.zeros(max(0, len(raw) - n + 1), np.uint32)
+    for k in range(n):
+        mixed = mixed * np.uint32(0x01000193) + raw[k:len(raw) - n + 1 + k] + np.uint32(1)
+    return (mixed * np.uint32(0x9E3779B1)) >> np.uint32(32 - bits)
+
+
+def bounded_sample(labels: DataFrame, rows: int) -> DataFrame:
+    """Up to ``rows`` rows of ``labels`` (``doc_id``, ...), chosen by a hash of the id: reruns agree."""
+    return labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)

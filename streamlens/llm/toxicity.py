@@ -24,7 +24,7 @@ STEMS = range(3, 9)  # a word's first so many letters are terms of their own
 CANDIDATES = 2_000  # terms most typical of toxic documents, from which lexicons are chosen
 MIN_DOCS = 4  # toxic documents that a term must occur in
 COVER = 3  # terms wanted for each toxic document
-ALIKE = 0.7  # a term found in so large a share of another's documents adds nothing to it
+ALIKE = 0.7  # terms that share so much of their documents count as one
 VOTERS = 12  # lexicons that the chosen terms are dealt to
 LABEL_TRUST = 0.98
 THRESHOLD = 0.7
@@ -93,13 +93,13 @@ def choose_terms(has: np.ndarray, toxic: np.ndarray) -> list[int]:
     open_to = np.ones(has.shape[1], bool)
     chosen: list[int] = []
     while True:
-        gain = np.where(open_to, has[need > 0].sum(0) - against / 2, 0)
+        gain = np.where(open_to, has[need > 0].sum(0) - against, 0)
         if not gain.size or gain.max() < MIN_DOCS:
             return chosen
         best = int(gain.argmax())
         chosen.append(best)
         both = has[has[:, best]].sum(0)
-        open_to &= both < ALIKE * np.minimum(has.sum(0), has[:, best].sum())
+        open_to &= both < ALIKE * np.maximum(has.sum(0), has[:, best].sum())
         need = need - has[:, best]
 
 
@@ -108,8 +108,8 @@ def label_model(votes: np.ndarray, label: np.ndarray, steps: int = 30) -> np.nda
 
     Expectation maximisation over each voter's rate of firing in either class.
     The given label is one more voter, of the fixed accuracy ``LABEL_TRUST``, so
-    that the classes stay those that the labels mean. Voters that fire together
-    on clean documents share their evidence.
+    that the classes stay those that the labels mean. A silent voter abstains: no
+    lexicon knows every insult. Voters that fire together on clean documents share their evidence.
     """
     prior = label.mean()
     post = label.astype(float)
@@ -122,8 +122,7 @@ def label_model(votes: np.ndarray, label: np.ndarray, steps: int = 30) -> np.nda
         tied = np.clip((rest.T @ rest) / np.outer(spread, spread), 0, 1)
         np.fill_diagonal(tied, 0)
         share = 1 / (1 + np.where(tied > 0.3, tied, 0).sum(0))
-        fires, silent = np.log(rates[0] / rates[1]), np.log((1 - rates[0]) / (1 - rates[1]))
-        odds = np.log(prior / (1 - prior)) + told + (votes * fires + (1 - votes) * silent) @ share
+        odds = np.log(prior / (1 - prior)) + told + votes @ (share * np.log(rates[0] / rates[1]))
         post = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return post
 

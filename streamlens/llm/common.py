@@ -42,6 +42,12 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """A record batch of ``rows``, typed also where it is empty or all null."""
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
 def hashed_ngrams(text: bytes, n: int, bits: int) -> np.ndarray:
     """Bucket, below ``2 ** bits``, of every run of ``n`` bytes of ``text``."""
     raw = np.frombuffer(text, np.uint8).astype(np.uint32)

@@ -16,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
-from streamlens.llm.common import read_rows
+from streamlens.llm.common import batch_of, read_rows
 
 SEQUENCE = 1024
 MAX_OPEN = 2048  # open windows a task keeps before it closes them
@@ -154,14 +154,11 @@ def pack(docs: DataFrame, vocabulary: str, length: int = SEQUENCE) -> DataFrame:
             made += 1
 
         def out() -> pa.RecordBatch:
-            columns = list(zip(*rows)) or [()] * len(names)
+            batch = batch_of(rows, schema)
             rows.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
+            return batch
 
-        names = kinds = None
         for batch in batches:
-            names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-            kinds = [batch.schema.field("doc_id").type, *[pa.int64()] * 2, pa.binary(), *[pa.int64()] * 3]
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = np.array([*encode(text.as_py() or ""), END_ID], "<u4")
                 doc = doc, len(ids)
@@ -181,10 +178,10 @@ def pack(docs: DataFrame, vocabulary: str, length: int = SEQUENCE) -> DataFrame:
             yield out()
 
     docs = docs.select("doc_id", "text")
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
-                           T.StructField("ids", T.BinaryType()), T.StructField("doc_tokens", T.LongType()),
-                           T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return docs.mapInArrow(run, schema)
+    kind = to_arrow_type(docs.schema["doc_id"].dataType)
+    schema = pa.schema({"doc_id": kind, "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(),
+                        "doc_tokens": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64()})
+    return docs.mapInArrow(run, from_arrow_schema(schema))
 
 
 def read_vocabulary(folder: str | None = None) -> str:

@@ -1,6 +1,6 @@
 """Drop recurring lines with a fixed-depth template tree, on built-in functions.
 
-A line walks down the tree by its number of tokens, then by its leading tokens,
+A line walks down the tree by its number of tokens (between spaces), then by its leading tokens,
 with numbers as one variable field, and ends in a leaf for the rest of its
 tokens. Each leaf exists once with the whole rest and once for every third of it
 left open, so lines that differ in a field there share a leaf. Leaves that many
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm.common import WORD, read_rows, written
+from streamlens.llm.common import read_rows, written
 
 LEADING = 3
 MIN_TOKENS = 3  # shorter lines carry no template
@@ -21,20 +21,20 @@ MIN_DOCS = 5
 COPY_SHARE = 0.6  # a document with a larger share of its words in templates is a copy, not boilerplate
 
 
-def leaves(tokens: Column) -> Column:
-    """Hashes of the leaves that a line of ``tokens`` ends in; none for a short line."""
-    n = F.size(tokens)
-    path = F.xxhash64(n, F.array_join(F.slice(tokens, 1, LEADING), " "))
+def leaves(line: Column, n: Column) -> Column:
+    """Hashes of the leaves that ``line`` of ``n`` tokens ends in; none for a short line."""
     third = F.greatest(F.lit(1), F.ceil((n - LEADING) / 3)).cast("int")
 
-    def rest(k: int) -> Column:
-        """The tokens of part ``k`` of three after the leading ones."""
-        return F.array_join(F.slice(tokens, LEADING + 1 + third * k, third), " ")
+    def tokens(count: Column) -> Column:
+        """The first ``count`` tokens, or the last ones if it is negative."""
+        return F.call_function("substring_index", line, F.lit(" "), count.cast("int"))
 
-    parts = [F.xxhash64(rest(k)) for k in range(3)]
-    whole = F.xxhash64(path, *parts)
-    open_at = [F.xxhash64(path, F.lit(k), *[p for i, p in enumerate(parts) if i != k]) for k in range(3)]
-    return (F.when(n >= FIELD_TOKENS, F.array(whole, *open_at)).when(n >= MIN_TOKENS, F.array(whole))
+    lead = tokens(F.lit(LEADING))
+    whole = F.xxhash64(n, line)
+    fields = [F.xxhash64(n, F.lit(1), lead, tokens(LEADING + third - n)),
+              F.xxhash64(n, F.lit(2), tokens(LEADING + third), tokens(LEADING + 2 * third - n)),
+              F.xxhash64(n, F.lit(3), tokens(LEADING + 2 * third))]
+    return (F.when(n >= FIELD_TOKENS, F.array(whole, *fields)).when(n >= MIN_TOKENS, F.array(whole))
             .otherwise(F.array().cast("array<bigint>")))
 
 
@@ -47,10 +47,12 @@ def drop_templates(docs: DataFrame, min_docs: int = MIN_DOCS, copy_share: float
     from its group. Equal rows count as one document and get equal results.
     """
     key = F.xxhash64(F.col("text"), F.length("text"))
-    numbers_open = F.regexp_replace("text", r"[0-9]+", "0")
-    lines = (docs.where("text IS NOT NULL").select(key.alias("key"), F.posexplode(F.split(numbers_open, "\n")).alias("line", "raw"))
-             .withColumn("tokens", F.regexp_extract_all("raw", F.lit(WORD), F.lit(0)))
-             .select("key", "line", F.size("tokens").alias("n"), leaves(F.col("tokens")).alias("leaf")))
+    number = F.col("raw").rlike("[0-9]")
+    spaces = F.length("raw") - F.length(F.replace("raw", F.lit(" "), F.lit("")))
+    lines = (docs.where("text IS NOT NULL").select(key.alias("key"), F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+             .withColumn("raw", F.when(number, F.regexp_replace("raw", "[0-9]+", "0")).otherwise(F.col("raw")))
+             .withColumn("n", F.when(F.col("raw") == "", 0).otherwise(spaces + 1))
+             .select("key", "line", "n", leaves(F.col("raw"), F.col("n")).alias("leaf")))
     lines = written(lines, "lines")
     ends = lines.select("key", "line", "n", F.explode("leaf").alias("leaf"))
     templates = written(ends.groupBy("leaf").agg(F.count_distinct("key").alias("docs")).where(F.col("docs") >= min_docs)

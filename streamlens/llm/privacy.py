@@ -26,16 +26,16 @@ NAMES = {  # given names by script and gender
 SYLLABLES = {"latin": ["ba", "den", "fo", "gar", "hel", "kin", "lo", "mar", "nor", "pet", "ri", "sol", "ta", "ven", "wil", "zan"],
              "cyrillic": ["ба", "вен", "гор", "дел", "зан", "кин", "ло", "мар", "нор", "пет", "ри", "сол", "та", "фо", "хел", "шин"]}
 TITLE = "|".join(sorted(MALE + FEMALE, key=len, reverse=True))
-PATTERN = "|".join([
-    r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+",  # e-mail address
-    r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",  # IPv4 address
-    r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\b\d{2,4})[ .-]\d{3,4}[ .-]\d{4}(?!\w)",  # telephone number
-    r"(?<!\w)\d{3}-\d{2}-\d{4}(?!\w)",  # social security number
-    r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",  # card number
-    r"(?<!\w)(?i:password|passwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,}",  # named secret
-    r"(?<!\w)(?=[A-Za-z_]{0,40}\d)[A-Za-z0-9_]{16,}+",  # key or account number: a long run with a digit
-    rf"(?<!\w)(?:{TITLE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",  # name with a title
-])
+PATTERN = r"(?<!\w)(?:" + "|".join([
+    r"(?<![.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+",  # e-mail address
+    r"(?<!\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",  # IPv4 address
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{4}(?!\w)",  # telephone number
+    r"\d{3}-\d{2}-\d{4}(?!\w)",  # social security number
+    r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",  # card number
+    r"(?i:password|passwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,}",  # named secret
+    r"(?=[A-Za-z_]{0,40}\d)[A-Za-z0-9_]{16,}+",  # key or account number: a long run with a digit
+    rf"(?:{TITLE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",  # name with a title
+]) + ")"
 SECRET = r"^(?i:(?:password|passwd|token|secret|api[_-]?key)\s*[=:]\s*[\"']?)"
 
 
@@ -111,15 +111,22 @@ def other_number(entity: Column, noise: Column) -> Column:
 def surrogate(entity: Column, attempt: Column, key: str) -> Column:
     """The replacement of ``entity``; another ``attempt`` gives another one."""
     seed = F.concat_ws("|", F.lit(key), canonical(entity), attempt.cast("string"))
-    noise = F.concat(F.sha2(F.concat(seed, F.lit("|0")), 512), F.sha2(F.concat(seed, F.lit("|1")), 512))
-    address = F.array_join(F.transform(F.array(*map(F.lit, range(4))), lambda k: drawn(noise, k, 256).cast("string")), ".")
-    head, host = F.substring_index(entity, "@", 1), F.substring_index(entity, "@", -1)
-    same_host = F.sha2(F.concat_ws("|", F.lit(key), F.lower(host)), 512)
-    new_host = other_characters(F.substring_index(host, ".", 1), F.concat(same_host, same_host))
-    mail = F.concat(other_characters(head, noise), F.lit("@"), new_host, F.regexp_replace(host, r"^[^.]+", ""))
-    return (F.when(entity.rlike(r"^[\w.+-]+@"), mail).when(entity.rlike(r"^\d+(\.\d+){3}$"), address)
-            .when(entity.rlike(rf"^(?:{TITLE})\.? \p{{Lu}}"), other_name(entity, noise, attempt))
-            .when(entity.rlike(r"^[\d -]{13,}$"), other_number(entity, noise)).otherwise(other_characters(entity, noise)))
+    host = F.lower(F.substring_index(entity, "@", -1))
+    streams = F.struct(entity.alias("entity"), F.concat(*[F.sha2(F.concat(seed, F.lit(f"|{k}")), 512) for k in range(2)]).alias("own"),
+                       F.repeat(F.sha2(F.concat_ws("|", F.lit(key), host), 512), F.lit(2)).alias("host"))
+
+    def made(s: Column) -> Column:
+        e, noise = s["entity"], s["own"]
+        address = F.array_join(F.transform(F.array(*map(F.lit, range(4))), lambda k: drawn(noise, k, 256).cast("string")), ".")
+        host = F.substring_index(e, "@", -1)
+        mail = F.concat(other_characters(F.substring_index(e, "@", 1), noise), F.lit("@"),
+                        other_characters(F.substring_index(host, ".", 1), s["host"]), F.regexp_replace(host, r"^[^.]+", ""))
+        return (F.when(e.rlike(r"^[\w.+-]+@"), mail).when(e.rlike(r"^\d+(\.\d+){3}$"), address)
+                .when(e.rlike(rf"^(?:{TITLE})\.? \p{{Lu}}"), other_name(e, noise, attempt))
+                .when(e.rlike(r"^[\d -]{13,}$"), other_number(e, noise)).otherwise(other_characters(e, noise)))
+
+    # A lambda's variable holds the hashes, which are then computed once an entity.
+    return F.element_at(F.transform(F.array(streams), made), 1)
 
 
 def redraws(entities: DataFrame, key: str) -> DataFrame:
@@ -145,7 +152,9 @@ def replace_entities(docs: DataFrame, key: str = KEY) -> DataFrame:
     Null texts stay null and have no entities; texts without entities, other
     columns and row order stay as they are. Equal rows get equal results.
     """
-    found = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
+    # All entities but names hold one of a few characters; most texts need no closer look.
+    hint = F.col("text").rlike("[0-9@]") | F.greatest(*[F.contains("text", F.lit(t)) for t in MALE + FEMALE])
+    found = F.when(hint, F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))).otherwise(F.array().cast("array<string>"))
     doc = F.xxhash64("text", F.length("text"))
     seen = written(docs.select(doc.alias("doc"), F.explode(F.array_distinct(found)).alias("entity")), "privacy")
     again = redraws(seen.select("entity").distinct(), key)

@@ -83,14 +83,15 @@ def list_links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.
         near = shared >= 8 - max_bits
         near[near] = np.bitwise_count(differ[near]) <= max_bits
         found = apart[near]
-        for a, b in zip(found.tolist(), (found + gap).tolist()):
+        for link in zip(found.tolist(), (found + gap).tolist()):
+            a, b = link
             while root[a] != a:
                 a = root[a]
             while root[b] != b:
                 b = root[b]
             if a != b:
                 root[max(a, b)] = min(a, b)
-                links.append((a, b))
+                links.append(link)
         while len(found) and (root[root] != root).any():
             root = root[root]
     pairs = np.array(links, np.int64).reshape(-1, 2)

@@ -26,6 +26,7 @@ from streamlens.session import new_run_dir
 
 FRAME_BYTES = 1 << 20  # unpacked records a frame gathers before it closes
 BUNDLE_BYTES = 256 << 20  # packed bytes after which a task begins the next bundle
+READ_BYTES = 64 << 20  # unpacked records a task reads back, on average
 MIN_SHARED = 100  # smaller payloads are always stored
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1  # magic numbers of the seekable format
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -186,7 +187,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 found.append((page, size, digest, fields["WARC-Type"], refers))
             yield batch_of(found, CONTENTS)
 
-    places = index.repartitionByRange("bundle", "frame").sortWithinPartitions("bundle", "frame", "at")
+    total = index.agg(F.sum("size")).first()[0] or 0
+    places = index.repartitionByRange(1 + total // READ_BYTES, "bundle", "frame").sortWithinPartitions("bundle", "frame", "at")
     return places.mapInArrow(read, from_arrow_schema(CONTENTS))
 
 

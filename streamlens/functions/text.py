@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma splits a line only when an even number of double quotes follows it,
-# i.e. when it stands outside any quoted section. ``\z`` anchors at the true
-# end of the text (``$`` would also match before a trailing line break).
-_UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Marks a splitting comma while a line is cut up. The text's own marks get a
+# letter of their own first, so any text comes back unchanged.
+_MARK, _OWN, _SPLIT = "\u0001", "\u0001a", "\u0001b"
 
 
 def _col(c) -> Column:
@@ -42,10 +41,17 @@ def tokens(text) -> Column:
 def csv_split(line) -> Column:
     """Raw comma fields of ``line``; commas inside double quotes do not split.
 
-    Lines without a quote take the plain (fast) split.
+    A comma splits when an even number of quotes follows it. Cut at its quotes
+    and counted from the end, every other piece of a line is therefore outside
+    quotes; only there commas turn into marks. The work is linear in the line.
+    Lines without a quote take the plain split.
     """
     c = _col(line)
-    return F.when(F.instr(c, '"') > 0, F.split(c, _UNQUOTED_COMMA, -1)).otherwise(F.split(c, ",", -1))
+    pieces = F.reverse(F.split(F.replace(c, F.lit(_MARK), F.lit(_OWN)), '"', -1))
+    marked = F.transform(pieces, lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(","), F.lit(_SPLIT))).otherwise(p))
+    fields = F.split(F.array_join(F.reverse(marked), '"'), _SPLIT, -1)
+    quoted = F.transform(fields, lambda x: F.replace(x, F.lit(_OWN), F.lit(_MARK)))
+    return F.when(F.instr(c, '"') > 0, quoted).otherwise(F.split(c, ",", -1))
 
 
 def quote_count(line) -> Column:

@@ -5,20 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookup sides up to this many rows are shipped to every task instead of
-# shuffling the large side. Above it the join falls back to a shuffle join
-# (which adaptive execution may still convert from measured sizes).
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast only if it is proven to hold at most ``max_rows`` rows.
-
-    The proof is a bounded count: at most ``max_rows + 1`` rows are read.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def project(df: DataFrame, columns=None) -> DataFrame:
     """``select *`` or the named columns."""
@@ -119,10 +105,9 @@ def first_sorted(df: DataFrame, column: str, n: int = 5, tie_breakers=()) -> Dat
     return df.orderBy(F.col(column).asc_nulls_last(), *tie_breakers).limit(n)
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
-                max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Equi-join on ``key`` with the lookup broadcast when its size is proven small."""
-    return facts.join(sized_broadcast(lookup, max_broadcast_rows), key, how)
+def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Equi-join on ``key``; Spark broadcasts the lookup if its size in bytes is within the session's limit."""
+    return facts.join(lookup, key, how)
 
 
 def count_with_lookup(facts: DataFrame, lookup: DataFrame, key: str, name: str = "count") -> DataFrame:

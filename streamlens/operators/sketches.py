@@ -1,69 +1,23 @@
-"""Frequent items in bounded memory: mergeable Misra-Gries summaries.
-
-Each task folds its items into at most ``k`` counters; summaries are
-merged by adding counters and subtracting the ``(k+1)``-th largest total
-(Agarwal et al., "Mergeable Summaries", PODS 2012). Every estimate is at
-most the true count and at least the true count minus ``N / (k + 1)``.
-"""
+"""Frequent items in bounded memory, by Spark's mergeable frequent-items sketch."""
 
 from __future__ import annotations
 
 import math
-from typing import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def misra_gries(items: DataFrame, item: str, k: int) -> tuple[DataFrame, DataFrame]:
-    """Per-task summaries ``(item, weight)`` and the item total ``N`` (one row, ``n``)."""
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for b in batches:
-            seen += len(b)
-            batch_counts = b[item].value_counts(dropna=False)
-            summary = _prune(summary.add(batch_counts, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({item: summary.index.astype(object), "weight": summary.values.astype("int64"),
-                            "seen": 0})
-        out = pd.concat([out, pd.DataFrame({item: [None], "weight": [0], "seen": [seen]})])
-        yield out
-
-    schema = f"`{item}` string, weight long, seen long"
-    # At most k + 1 rows per task. Written once to the shared checkpoint folder,
-    # so the three uses below see the same summaries even if executors are lost.
-    from streamlens.session import shared_dir
-    shared_dir(items.sparkSession)
-    partial = items.select(item).mapInPandas(summarize, schema).checkpoint(eager=True)
-    total = partial.agg(F.sum("seen").alias("n"))
-    summaries = partial.filter(F.col("seen") == 0).select(item, "weight")
-    return summaries, total
-
-
 def frequent_items(items: DataFrame, item: str, support: float, error: float,
                    name: str = "est_count") -> DataFrame:
     """Items with frequency at least ``support * N``, estimates within ``error * N``.
 
     Every item at or above the support is reported; nothing below
-    ``support - error`` is. ``k = ceil(1 / error) - 1`` counters per summary.
+    ``support - 2 * error`` is. The sketch tracks ``5 / error`` items: its
+    estimates are off by at most 3.5 / (tracked items) of N.
     """
-    k = max(1, math.ceil(1.0 / error) - 1)
-    summaries, total = misra_gries(items, item, k)
-    merged = summaries.groupBy(item).agg(F.sum("weight").alias("_w"))
-    kth = merged.orderBy(F.col("_w").desc()).limit(k + 1)
-    cut_rows = kth.agg(F.count(F.lit(1)).alias("_c"), F.min("_w").alias("_m")).first()
-    cut = cut_rows["_m"] if cut_rows["_c"] > k else 0
-    n = total.first()["n"] or 0
-    threshold = (support - error) * n
-    est = merged.select(item, (F.col("_w") - F.lit(cut)).alias(name))
-    return est.filter((F.col(name) > 0) & (F.col(name) >= F.lit(threshold))).select(
-        item, F.col(name).cast("long"))
+    listed, tracked = math.ceil(2 / support), min(1_000_000, math.ceil(5 / error))
+    top = F.call_function("approx_top_k", F.col(item), F.lit(listed), F.lit(tracked))
+    found = items.agg(top.alias("_top"), F.count(F.lit(1)).alias("_n")).select("_n", F.inline("_top"))
+    return (found.where(F.col("count") >= (support - error) * F.col("_n"))
+            .select(F.col("item").alias(item), F.col("count").alias(name)))

@@ -66,9 +66,8 @@ def apply_combiner(df: DataFrame, keys, value: str, zero, combine: Callable, nam
 
     def fold(values: pd.Series):
         acc = zero
-        for v in values:
-            if v is not None and not (isinstance(v, float) and pd.isna(v)) and v is not pd.NA:
-                acc = combine(acc, int(v) if value_type in ("long", "bigint", "int") else v)
+        for v in values.tolist():
+            acc = combine(acc, v)
         return acc
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,7 +75,7 @@ def apply_combiner(df: DataFrame, keys, value: str, zero, combine: Callable, nam
         for b in batches:
             for k, g in b.groupby(keys, dropna=False, sort=False):
                 k = k if isinstance(k, tuple) else (k,)
-                part = fold(g[value].astype(object).where(g[value].notna(), None))
+                part = fold(g.loc[g["_known"], value])
                 acc[k] = combine(acc[k], part) if k in acc else part
         if acc:
             rows = [list(k) + [v] for k, v in acc.items()]
@@ -88,7 +87,10 @@ def apply_combiner(df: DataFrame, keys, value: str, zero, combine: Callable, nam
             total = combine(total, int(v) if value_type in ("long", "bigint", "int") else v)
         return pd.DataFrame([list(pdf.iloc[0][keys]) + [total]], columns=keys + [name])
 
-    partial = df.select(*keys, value).mapInPandas(partials, schema)
+    # A null would turn its whole batch of integers into floating-point numbers.
+    filler = F.lit("0").cast(df.schema[value].dataType)
+    values = df.select(*keys, F.coalesce(F.col(value), filler).alias(value), F.col(value).isNotNull().alias("_known"))
+    partial = values.mapInPandas(partials, schema)
     return partial.groupBy(*keys).applyInPandas(merge, schema)
 
 

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from streamlens.operators.relational import dense_positions
 from streamlens.session import report
-from streamlens.sources.files import scan_json
-
-CORRUPT = "_corrupt_record"
+from streamlens.sources.files import scan_lines
 
 
 def run_sql(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
@@ -35,39 +33,42 @@ def supervisors_listing(companies: DataFrame) -> DataFrame:
     from pyspark.sql import Window
     before = F.coalesce(F.sum("_n").over(Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     positions = ordered.select(F.col("supervisors").alias("_sup"), (before + 1).alias("sort_pos"))
-    # One row per distinct value; broadcast when proven small, so a common
-    # value's companies are not shuffled into one task.
-    from streamlens.operators.relational import sized_broadcast
-    return companies.join(sized_broadcast(positions),
+    return companies.join(positions,
                           companies["supervisors"].eqNullSafe(positions["_sup"])) \
         .select("name", "supervisors", "employees", F.col("sort_pos").cast("long"))
 
 
+def json_objects(lines: DataFrame) -> DataFrame:
+    """``lines`` (``value``) with ``item``: the JSON object of the line, null if it is not exactly one.
+
+    A parser may stop at the end of a first value. Text after it breaks the line
+    either as a list's only entry or as a field's value.
+    """
+    line = F.trim("value")
+    whole = (F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"x":'), line, F.lit("}"))).isNotNull() & line.startswith("{"))
+    return lines.withColumn("item", F.when(whole, F.try_parse_json(line)))
+
+
 def company_report(spark: SparkSession, json_path: str, view: str = "companies") -> DataFrame:
     """Infer the schema of JSON lines, report counts and skipped lines, list companies.
 
-    Each valid object line is a company; empty lines are skipped by the
-    reader and invalid ones are counted and dropped.
+    Each valid object line is a company; blank lines are skipped and invalid
+    ones are counted and dropped. A number of supervisors keeps its text; an
+    unreadable number of employees is null.
     """
-    raw = scan_json(spark, json_path, CORRUPT).persist()
-    try:
-        report("inferred schema", raw.schema.simpleString())
-        fields = set(raw.columns)
-        invalid = F.col(CORRUPT).isNotNull() if CORRUPT in fields else F.lit(False)
-        report("lines skipped as invalid", raw.filter(invalid).count())
-
-        def text(name: str):
-            return F.col(name).cast("string") if name in fields else F.lit(None).cast("string")
-
-        companies = raw.filter(~invalid).select(
-            text("Name").alias("name"), text("No_Of_Supervisors").alias("supervisors"),
-            (F.col("No_Of_Employees").cast("long") if "No_Of_Employees" in fields
-             else F.lit(None).cast("long")).alias("employees"))
-        register(companies, view)
-        report("companies", run_sql(spark, f"SELECT count(*) AS n FROM {view}").first()["n"])
-        return supervisors_listing(companies).persist()
-    finally:
-        raw.unpersist()
+    lines = json_objects(scan_lines(spark, json_path).where(F.trim("value") != ""))
+    seen = lines.agg(F.schema_of_variant_agg("item").alias("schema"), F.count("item").alias("companies"),
+                     F.count_if(F.col("item").isNull()).alias("invalid")).first()
+    report("inferred schema", seen["schema"])
+    report("lines skipped as invalid", seen["invalid"])
+    report("companies", seen["companies"])
+    companies = lines.where("item IS NOT NULL").select(
+        F.try_variant_get("item", "$.Name", "string").alias("name"),
+        F.try_variant_get("item", "$.No_Of_Supervisors", "string").alias("supervisors"),
+        F.try_variant_get("item", "$.No_Of_Employees", "long").alias("employees"))
+    register(companies, view)
+    return supervisors_listing(companies)
 
 
 def named_table_sql(spark: SparkSession, table: DataFrame, name: str, sql: str) -> DataFrame:

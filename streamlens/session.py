@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import datetime as _dt
-import logging
+import sys
 import uuid
 
 from pyspark.sql import SparkSession
 
-log = logging.getLogger("streamlens")
-
 # Settings every job in this library relies on: UTC time arithmetic and
 # adaptive execution (runtime coalescing, skew-join splitting, broadcast
 # conversion from measured sizes).
@@ -84,5 +82,5 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def report(name: str, value) -> None:
-    """Log a job-side report (counts, schemas, progress) under the library logger."""
-    log.info("%s: %s", name, value)
+    """Print a job-side report (counts, schemas, progress) to standard error."""
+    print(f"{name}: {value}", file=sys.stderr, flush=True)

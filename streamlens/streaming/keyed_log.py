@@ -18,13 +18,15 @@ from streamlens.functions.payload import decoded_text, is_valid_text
 from streamlens.plans.log import WATCHED_CODES, feed_position, publish_feed
 from streamlens.session import new_run_dir, report
 from streamlens.sources.files import read_table, stream_parquet, stream_table
-from streamlens.streaming.runner import EPOCH, read_epochs, run_available, write_epoch
+from streamlens.streaming.runner import EPOCH, is_missing, read_epochs, run_available, write_epoch
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
 
 

@@ -29,7 +29,7 @@ from streamlens.functions.text import field
 from streamlens.operators.records import valid_feed_lines
 from streamlens.session import new_run_dir, report
 from streamlens.sources.files import read_table, stream_table
-from streamlens.streaming.runner import EPOCH, run_available, write_epoch
+from streamlens.streaming.runner import EPOCH, is_missing, run_available, write_epoch
 
 BATCH_SECONDS = 60
 # Master table columns: the seven leading fields of an incident line.
@@ -86,7 +86,9 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """A store table read with its known schema (no footer scan); None if not written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
 
 

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from streamlens.session import report
-
 EPOCH = "micro_batch"
 
 
@@ -33,14 +32,9 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
     return query
 
 
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped because they were behind the watermark."""
-    dropped = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            dropped += value or 0
-    return dropped
+def is_missing(error: AnalysisException) -> bool:
+    """True if a read failed because nothing has been written to its path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def write_epoch(df: DataFrame, epoch_id: int, path: str, extra_partitions=()) -> None:
@@ -60,10 +54,11 @@ def epoch_sink(path: str, transform: Callable[[DataFrame, int], DataFrame] | Non
 
 def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A sink folder written by :func:`write_epoch`; empty (with ``schema``) if nothing was written."""
-    from pyspark.errors import AnalysisException
     try:
         return spark.read.schema(f"{schema}, {EPOCH} long").parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], f"{schema}, {EPOCH} long")
 
 
@@ -74,17 +69,11 @@ def latest_by_key(changelog: DataFrame, keys, values, version: str = EPOCH) -> D
     return changelog.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def dedupe_stream(stream: DataFrame, ids, ts: str, delay: str) -> DataFrame:
-    """Drop redelivered copies (same ids and event time) with state bounded by a watermark."""
+def dedupe_stream(stream: DataFrame, ids, ts: str) -> DataFrame:
+    """Drop redelivered copies (same ids and event time), whenever they arrive."""
     ids = [ids] if isinstance(ids, str) else list(ids)
-    return stream.withWatermark(ts, delay).dropDuplicates([*ids, ts])
-
-
-def log_progress(query: StreamingQuery, name: str) -> None:
-    report(f"{name} batches", len(query.recentProgress))
-    late = rows_dropped_as_late(query)
-    report(f"{name} rows dropped as too late", late)
+    return stream.dropDuplicates([*ids, ts])
 
 
-__all__ = ["EPOCH", "run_available", "rows_dropped_as_late", "write_epoch", "epoch_sink", "read_epochs",
-           "latest_by_key", "dedupe_stream", "log_progress"]
+__all__ = ["EPOCH", "run_available", "is_missing", "write_epoch", "epoch_sink", "read_epochs",
+           "latest_by_key", "dedupe_stream"]

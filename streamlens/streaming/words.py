@@ -1,8 +1,7 @@
 """Streaming word jobs: merged sentence streams, live totals, running counts, windows.
 
-Redelivered sentences (same id and emission time) are dropped with state
-bounded by a watermark on ``emitted_at``; rows later than the watermark are
-dropped and counted (see :func:`streamlens.streaming.runner.log_progress`).
+Redelivered sentences (same id and emission time) count once. Their ids are kept
+as state without a time limit, so no sentence is lost, however late it arrives.
 """
 
 from __future__ import annotations
@@ -16,11 +15,9 @@ from streamlens.operators.windows import rolling_from_counts, running_count
 from streamlens.plans.words import SLOT_SECONDS, SPOUTS, WINDOW_SLOTS, latest_counts_report, split_words
 from streamlens.session import new_run_dir
 from streamlens.sources.files import stream_table
-from streamlens.streaming.runner import (dedupe_stream, epoch_sink, latest_by_key, log_progress, read_epochs,
+from streamlens.streaming.runner import (dedupe_stream, epoch_sink, is_missing, latest_by_key, read_epochs,
                                          run_available, write_epoch)
 
-LATE_DELAY = "1 hour"
-
 
 def merge_streams(*streams: DataFrame) -> DataFrame:
     """Positional union of streams of the same shape."""
@@ -58,7 +55,9 @@ def merged_sentence_streams(spark: SparkSession, base_dir: str) -> DataFrame:
     schema = "sentence_id long, source string, emitted_at timestamp, sentence string"
     try:
         return spark.read.schema(schema).parquet(f"{run}/out")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -69,14 +68,12 @@ SELECT sentence_id, source, emitted_at, sentence FROM sentences WHERE source IN
 
 # ---- live word totals ----------------------------------------------------------------------
 
-def run_word_totals(streams, changelog_dir: str, checkpoint: str, delay: str = LATE_DELAY):
+def run_word_totals(streams, changelog_dir: str, checkpoint: str):
     """Merge, tokenize and keep a live total per word; each batch's updated totals go to a changelog."""
-    merged = dedupe_stream(merge_streams(*streams), "sentence_id", "emitted_at", delay)
+    merged = dedupe_stream(merge_streams(*streams), "sentence_id", "emitted_at")
     totals = split_words(merged).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    query = run_available(totals.writeStream.outputMode("update").foreachBatch(epoch_sink(changelog_dir)),
+    return run_available(totals.writeStream.outputMode("update").foreachBatch(epoch_sink(changelog_dir)),
                           checkpoint, "word_totals")
-    log_progress(query, "word_totals")
-    return query
 
 
 def totals_from_changelog(spark: SparkSession, changelog_dir: str) -> DataFrame:
@@ -96,7 +93,9 @@ def stream_word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def _committed_versions(spark: SparkSession, state_dir: str):
     try:
         return spark.read.parquet(f"{state_dir}/commits")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
 
 
@@ -160,13 +159,11 @@ def running_count_batch(state_dir: str, out_dir: str, text: str = "sentence"):
 
 
 def run_running_count(stream: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
-                      text: str = "sentence", delay: str = LATE_DELAY):
+                      text: str = "sentence"):
     """Emit every word occurrence with its running count; counts persist across restarts."""
-    deduped = dedupe_stream(stream.select("sentence_id", "emitted_at", text), "sentence_id", "emitted_at", delay)
-    query = run_available(deduped.writeStream.foreachBatch(running_count_batch(state_dir, out_dir, text)),
+    deduped = dedupe_stream(stream.select("sentence_id", "emitted_at", text), "sentence_id", "emitted_at")
+    return run_available(deduped.writeStream.foreachBatch(running_count_batch(state_dir, out_dir, text)),
                           checkpoint, "running_count")
-    log_progress(query, "running_count")
-    return query
 
 
 def read_running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -203,18 +200,15 @@ def latest_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- per-batch word counts -----------------------------------------------------------------
 
-def run_batch_word_counts(stream: DataFrame, changelog_dir: str, checkpoint: str, seconds: int = 2,
-                          delay: str = LATE_DELAY):
+def run_batch_word_counts(stream: DataFrame, changelog_dir: str, checkpoint: str, seconds: int = 2):
     """Word counts per ``seconds``-wide batch of emission time, published as a changelog."""
-    deduped = dedupe_stream(stream, "sentence_id", "emitted_at", delay)
+    deduped = dedupe_stream(stream, "sentence_id", "emitted_at")
     toks = split_words(deduped, keep=("emitted_at",))
     counts = toks.groupBy(F.window("emitted_at", f"{seconds} seconds"), "word").agg(
         F.count(F.lit(1)).alias("count"))
     flat = counts.select(F.col("window.start").alias("batch_start"), "word", "count")
-    query = run_available(flat.writeStream.outputMode("update").foreachBatch(epoch_sink(changelog_dir)),
+    return run_available(flat.writeStream.outputMode("update").foreachBatch(epoch_sink(changelog_dir)),
                           checkpoint, "batch_word_counts")
-    log_progress(query, "batch_word_counts")
-    return query
 
 
 def batch_word_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -227,9 +221,9 @@ def batch_word_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- rolling counts on ticks ---------------------------------------------------------------
 
-def run_slot_counts(stream: DataFrame, changelog_dir: str, checkpoint: str, delay: str = LATE_DELAY):
+def run_slot_counts(stream: DataFrame, changelog_dir: str, checkpoint: str):
     """Word counts per 10-second slot, plus one presence row per slot holding a sentence."""
-    deduped = dedupe_stream(stream, "sentence_id", "emitted_at", delay)
+    deduped = dedupe_stream(stream, "sentence_id", "emitted_at")
     items = F.concat(
         F.transform(tokens("sentence"), lambda w: F.struct(F.lit("w").alias("kind"), w.alias("word"))),
         F.array(F.struct(F.lit("s").alias("kind"), F.lit("").alias("word"))))
@@ -239,10 +233,8 @@ def run_slot_counts(stream: DataFrame, changelog_dir: str, checkpoint: str, dela
     flat = counts.select(
         (F.unix_micros(F.col("window.start")) / F.lit(SLOT_SECONDS * 1_000_000)).cast("long").alias("slot"),
         "kind", "word", "slot_count")
-    query = run_available(flat.writeStream.outputMode("update").foreachBatch(epoch_sink(changelog_dir)),
+    return run_available(flat.writeStream.outputMode("update").foreachBatch(epoch_sink(changelog_dir)),
                           checkpoint, "slot_counts")
-    log_progress(query, "slot_counts")
-    return query
 
 
 def ticks_from_slot_changelog(spark: SparkSession, changelog_dir: str, n: int = WINDOW_SLOTS) -> DataFrame:

@@ -67,3 +67,11 @@ def test_legacy_split_pads_and_drops_trailing_empties(spark):
     df = spark.createDataFrame([("a,,,b,,",), ("x,y",)], "l string")
     got = [r[0] for r in df.select(legacy_split(pad_empty_fields("l"))).collect()]
     assert got == [["a", " ", " ", " b"], ["x", "y"]]
+
+
+def test_long_quoted_lines_split_in_linear_time(spark):
+    many = ",".join(['"a,b"'] * 200_000)
+    late = '"x"' + ",y" * 100_000
+    df = spark.createDataFrame([(many,), (late,), ('\u0001a,"\u0001b,\n",c',)], "l string")
+    got = df.select(F.size(csv_split("l")).alias("n"), F.get(csv_split("l"), F.lit(1)).alias("second")).collect()
+    assert [tuple(r) for r in got] == [(200_000, '"a,b"'), (100_001, "y"), (3, '"\u0001b,\n"')]

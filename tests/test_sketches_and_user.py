@@ -34,6 +34,12 @@ def test_combiner_equals_builtin_sum(spark):
     assert sorted(got.collect()) == sorted(builtin.collect())
 
 
+def test_combiner_keeps_large_numbers_exact(spark):
+    df = spark.createDataFrame([(1, 9007199254740993), (1, None), (2, None)], "g long, v long").coalesce(1)
+    got = apply_combiner(df, ["g"], "v", 0, lambda a, b: a + b, "total")
+    assert sorted(got.collect()) == [(1, 9007199254740993), (2, 0)]
+
+
 def test_user_function_and_filter_equal_builtins(spark):
     df = spark.createDataFrame([(2147483000, 1000), (-4, None), (3, 5), (None, 1)], "a int, b int")
     summed = apply_function(df, lambda a, b: a.astype("Int64") + b.astype("Int64"), ["a", "b"], "d", "long")

@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from streamlens.plans.catalog import INCIDENT_COLUMNS, load_incident_table
+from streamlens.sinks.files import save_table
 from streamlens.plans.company import company_report
 from streamlens.plans.log import LINE_BITS, publish_feed, read_log
 from streamlens.sinks.files import write_delimited
@@ -71,6 +72,25 @@ def test_company_report_from_json_lines(spark):
         "name string, supervisors string, employees long, sort_pos long"))
 
 
+def test_company_lines_that_are_not_json(spark, capsys):
+    # Made-up company lines: three that only look like JSON, and numbers of mixed kinds.
+    folder = tempfile.mkdtemp()
+    lines = ["{'Name': 'X'}", '{"Name": "Y"} garbage', '{"Name": NaN}', '{"Name": "Y"}, {"Name": "Z"}',
+             '{"Name": "A", "No_Of_Supervisors": 7, "No_Of_Employees": "n/a"}', '{"Name": "B", "No_Of_Supervisors": 7.5}']
+    with open(f"{folder}/companies.json", "w") as fh:
+        fh.write("\n".join(lines))
+    got = company_report(spark, f"{folder}/companies.json").collect()
+    assert sorted((r.name, r.supervisors, r.employees) for r in got) == [("A", "7", None), ("B", "7.5", None)]
+    assert "lines skipped as invalid: 4" in capsys.readouterr().err
+
+
+def test_saved_table_takes_the_new_columns(spark):
+    save_table(spark.createDataFrame([(1, 2)], "b int, a int"), "saved_twice")
+    save_table(spark.createDataFrame([(3, 4)], "a int, b int"), "saved_twice")
+    assert spark.table("saved_twice").first().asDict() == {"a": 3, "b": 4}
+    spark.sql("DROP TABLE saved_twice")
+
+
 def test_delimited_table_round_trip(spark):
     # Made-up incident rows with a header row, commas, quotes, line breaks, blanks, empty text and nulls.
     values = [["ID"] + ["x"] * 20,

@@ -70,6 +70,25 @@ def test_word_totals_changelog_never_decreases(spark):
     assert log.select("micro_batch").distinct().count() > 1
 
 
+def test_sentences_that_arrive_hours_late_are_counted(spark):
+    sent = _sentences(spark)
+    old = sent.limit(10).withColumn("sentence_id", F.col("sentence_id") + 1000).withColumn(
+        "emitted_at", F.col("emitted_at") - F.expr("INTERVAL 5 HOURS"))
+    folder, run = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _stage(spark, sent.orderBy("emitted_at"), f"{folder}/in", 2)
+    _stage(spark, old, f"{folder}/in", 1)
+    everything = words.dedupe_sentences(sent.unionByName(old))
+    stream = lambda: stream_parquet(spark, f"{folder}/in", 1)
+    word_streams.run_word_totals([stream()], f"{run}/log", f"{run}/ckpt")
+    assert rows_of(word_streams.totals_from_changelog(spark, f"{run}/log")) == rows_of(words.word_totals(everything))
+    word_streams.run_running_count(stream(), f"{run}/out", f"{run}/state", f"{run}/ckpt2")
+    counted = word_streams.read_running_counts(spark, f"{run}/out").groupBy("word").agg(F.max("running_count").alias("count"))
+    assert rows_of(counted) == rows_of(words.word_totals(everything))
+    word_streams.run_batch_word_counts(stream(), f"{run}/batches", f"{run}/ckpt3")
+    batches = spark.read.parquet(f"{run}/batches")
+    assert batches.where(F.col("batch_start") < F.lit(BASE - dt.timedelta(hours=4))).count() > 0
+
+
 def _log_records(spark):
     # Made-up log records: watched keys in several cases, a bad payload, redelivered copies.
     rows = []

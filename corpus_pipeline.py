@@ -31,10 +31,15 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates; rows without an id stay.
+
+    The merge join brings the rows of an id together, so that repeated ones go
+    without another shuffle, and the plan is the same at every size.
+    """
     groups = simhash.near_duplicates(docs)
-    first = written(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct(), "first")
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").dropDuplicates(["doc_id"])
+    first = written(groups.where("doc_id = component_id").select("doc_id").distinct(), "first")
+    return (docs.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .unionAll(docs.where("doc_id IS NULL")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -42,7 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     taken = (mixing.mix_sources(sizes).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
              .withColumnRenamed("doc_id", "taken_id"))
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
+    return (docs.join(taken.hint("merge"), F.col("doc_id").eqNullSafe(F.col("taken_id")))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns))
 
 

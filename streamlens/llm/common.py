@@ -13,7 +13,6 @@ from streamlens.sources.files import table_path
 # A word is a run of anything but the six ASCII white-space characters.
 # bytes.split() without arguments splits UTF-8 text at exactly these.
 WORD = r"[^\x20\x09-\x0D]+"
-WHITE = " \t\n\x0b\f\r"
 
 
 def read_rows(spark: SparkSession, base_dir: str, name: str, *columns: str | Column) -> DataFrame:

@@ -7,7 +7,6 @@ import random
 import numpy as np
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from streamlens.llm import language, lines, mixing, packing, privacy, quality, search, simhash, toxicity, warc
 from streamlens.session import new_run_dir

@@ -1,13 +1,10 @@
 """Window operators: running counts, as-of counts, sliding and slot counts, mark spans.
 
 A key may hold a large share of all rows (a very common word, a hot code),
-so no operator here sends all rows of one key to one task. Running and
-as-of counts split each key into time chunks: per-(key, chunk) totals are
-formed with map-side partial counts, prefix-summed over chunks (a table of
-one row per key and chunk), and only then is each chunk numbered on its own.
-Chunks are narrower for keys dense enough to overload one (see
-:func:`adaptive_chunks`), so the split holds however many rows share a
-short time span.
+so running and as-of counts never send all rows of one key to one task. They
+cut the rows, sorted by key and then by the caller's order, into ranges of about
+equal size. A range is counted on its own and shifted by what earlier ranges hold
+of the same key, a table of one row per key and range.
 """
 
 from __future__ import annotations
@@ -15,12 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default chunk width for splitting a key's rows by time.
-DEFAULT_CHUNK_SECONDS = 60
-# A key whose busiest default-width chunk holds more rows than this gets
-# proportionally narrower chunks (for at most MAX_HOT_KEYS keys).
-CHUNK_ROWS = 2_000_000
-MAX_HOT_KEYS = 10_000
+from streamlens.session import new_run_dir
 
 
 def time_chunk(ts: str, seconds: int) -> Column:
@@ -28,86 +20,72 @@ def time_chunk(ts: str, seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("long")
 
 
-def adaptive_chunks(rows: DataFrame, key: str, ts: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-                    chunk_rows: int = CHUNK_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Add ``_chunk``: a time chunk of the row's key, narrower for hot keys.
+def _in_ranges(rows: DataFrame, key: str, order) -> DataFrame:
+    """``rows`` sorted by ``key`` and ``order``, with their range ``_part`` and a rising ``_id``.
 
-    Chunks are ``chunk_seconds`` wide, except for keys whose busiest chunk
-    holds more than ``chunk_rows`` rows: those get a width that brings that
-    chunk down to about ``chunk_rows``. Within one key all chunks have the
-    same width, so chunk ids follow time. The hot-key table is limited to
-    ``max_hot_keys`` rows, which bounds what is broadcast; keys beyond it
-    keep the default width (still exact, only less balanced).
+    Written once, because a second run of the sort could choose other ranges.
     """
-    coarse = chunk_seconds * 1_000_000
-    micros = F.unix_micros(F.col(ts))
-    per = rows.groupBy(key, F.floor(micros / F.lit(coarse)).alias("_c")).agg(F.count(F.lit(1)).alias("_n"))
-    peak = per.groupBy(key).agg(F.max("_n").alias("_peak"))
-    width = F.greatest(F.lit(1), F.floor(F.lit(coarse * chunk_rows).cast("long") / F.col("_peak"))).cast("long")
-    hot = (peak.filter(F.col("_peak") > chunk_rows).orderBy(F.col("_peak").desc()).limit(max_hot_keys)
-           .select(F.col(key).alias("_hk"), width.alias("_width")))
-    joined = rows.join(F.broadcast(hot), rows[key].eqNullSafe(F.col("_hk")), "left")
-    chunk = F.floor(micros / F.coalesce(F.col("_width"), F.lit(coarse))).cast("long")
-    return joined.withColumn("_chunk", chunk).drop("_hk", "_width")
-
-
-def _join_offsets(chunked: DataFrame, offsets: DataFrame, key: str) -> DataFrame:
-    """Attach ``_offset`` on (key, chunk) with a null-safe join.
-
-    Null-safe keys keep the optimizer from inferring not-null filters on one
-    side only, so both uses of ``chunked`` stay the same plan and its
-    shuffle is computed once and reused.
-    """
-    right = offsets.select(F.col(key).alias("_ok"), F.col("_chunk").alias("_oc"), "_offset")
-    cond = chunked[key].eqNullSafe(right["_ok"]) & chunked["_chunk"].eqNullSafe(right["_oc"])
-    return chunked.join(right, cond).drop("_ok", "_oc")
+    spark = rows.sparkSession
+    ranged = (rows.repartitionByRange(F.col(key), *order).sortWithinPartitions(F.col(key), *order)
+              .withColumn("_id", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright("_id", 33)))
+    path = f"{new_run_dir(spark, 'ranges')}/rows"
+    ranged.write.parquet(path)
+    return spark.read.schema(ranged.schema).parquet(path)
 
 
-def _chunk_offsets(chunked: DataFrame, key: str, weight: Column | None = None) -> DataFrame:
-    """Per (key, chunk): the total weight of the key's earlier chunks."""
-    w = F.lit(1) if weight is None else weight
-    per = chunked.groupBy(key, "_chunk").agg(F.sum(w).cast("long").alias("_n"))
-    prior = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    return per.select(key, "_chunk", F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_offset"))
+def _earlier_ranges(key: str, amount: str) -> Column:
+    """Sum of ``amount`` over the key's earlier ranges."""
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
-def running_count(events: DataFrame, key: str, order, ts: str,
-                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS, name: str = "running_count",
-                  chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Each row numbered 1, 2, 3, ... among the rows of its ``key`` in ``order``.
+def _join_ranges(ranged: DataFrame, per_range: DataFrame, key: str, value: str) -> DataFrame:
+    """Attach ``value`` of each row's key and range; a null key is a key."""
+    right = per_range.select(F.col(key).alias("_rk"), F.col("_part").alias("_rp"), value)
+    return ranged.join(right, ranged[key].eqNullSafe(F.col("_rk")) & (ranged["_part"] == F.col("_rp"))).drop("_rk", "_rp")
 
-    ``order`` must sort by ``ts`` first, so that time chunks follow the order.
-    """
-    chunked = adaptive_chunks(events, key, ts, chunk_seconds, chunk_rows)
-    offsets = _chunk_offsets(chunked, key)
-    w = Window.partitionBy(key, "_chunk").orderBy(*order)
-    joined = _join_offsets(chunked, offsets, key)
-    return joined.withColumn(name, F.col("_offset") + F.row_number().over(w)).drop("_chunk", "_offset")
 
+def running_count(events: DataFrame, key: str, order, name: str = "running_count",
+                  before: DataFrame | None = None) -> DataFrame:
+    """Each row numbered 1, 2, 3, ... among the rows of its ``key`` in ``order``.
 
-def as_of_counts(events: DataFrame, probes: DataFrame, key: str, ts: str,
-                 chunk_seconds: int = DEFAULT_CHUNK_SECONDS, name: str = "count",
-                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    ``before`` holds ``(key, total)``: rows of the key counted earlier, from which
+    its numbers go on. ``order`` should tell rows apart, so that a key's rows can be split anywhere.
+    """
+    ranged = _in_ranges(events, key, order)
+    per_range = (ranged.groupBy(key, "_part").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+                 .withColumn("_shift", _earlier_ranges(key, "_n") - F.col("_first") + 1))
+    if before is not None:
+        totals = before.select(F.col(key).alias("_bk"), F.col("total").alias("_total"))
+        per_range = (per_range.join(totals, F.col(key).eqNullSafe(F.col("_bk")), "left")
+                     .withColumn("_shift", F.col("_shift") + F.coalesce("_total", F.lit(0))))
+    # A key's rows are neighbours in a range, so their ids rise by one.
+    return (_join_ranges(ranged, per_range, key, "_shift")
+            .withColumn(name, F.col("_id") + F.col("_shift")).drop("_id", "_part", "_shift"))
+
+
+def as_of_counts(events: DataFrame, probes: DataFrame, key: str, ts: str, name: str = "count") -> DataFrame:
     """For each probe row, the number of events with its ``key`` at or before its ``ts``.
 
-    ``events`` has columns ``key`` and ``ts``; probes carry any other columns,
-    which are kept. Only events whose key some probe asks for take part.
+    ``events`` has columns ``key`` and ``ts``; probes carry any other columns that
+    can be sorted, which are kept. Only events whose key some probe asks for take part,
+    and events of one key and time are counted before they move.
     """
     probe_cols = [c for c in probes.columns if c not in (key, ts)]
-    # Requested keys are broadcast when a bounded count proves them few, so a
-    # hot key's events are filtered where they are read, never shuffled to one task.
     wanted = probes.select(key).distinct()
-    ev = events.select(key, ts).join(wanted, key, "left_semi")
-    rows = (ev.select(key, ts, F.lit(0).alias("_kind"),
-                      *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in probe_cols])
-            .unionByName(probes.select(key, ts, F.lit(1).alias("_kind"), *probe_cols)))
-    chunked = adaptive_chunks(rows, key, ts, chunk_seconds, chunk_rows)
-    offsets = _chunk_offsets(chunked, key, weight=F.when(F.col("_kind") == 0, 1).otherwise(0))
-    w = (Window.partitionBy(key, "_chunk").orderBy(F.col(ts), F.col("_kind"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = F.sum(F.when(F.col("_kind") == 0, 1).otherwise(0)).over(w)
-    out = _join_offsets(chunked, offsets, key).withColumn(name, F.col("_offset") + running)
-    return out.filter(F.col("_kind") == 1).select(*probe_cols, key, ts, F.col(name).cast("long"))
+    counted = (events.select(key, ts).join(wanted, key, "left_semi")
+               .groupBy(key, ts).agg(F.count(F.lit(1)).alias("_n")))
+    rows = (counted.withColumn("_probe", F.lit(False))
+            .unionByName(probes.withColumns({"_n": F.lit(0).cast("long"), "_probe": F.lit(True)}),
+                         allowMissingColumns=True))
+    ranged = _in_ranges(rows, key, [F.col(c) for c in (ts, "_probe", *probe_cols)])
+    per_range = (ranged.groupBy(key, "_part").agg(F.sum("_n").alias("_sum"))
+                 .withColumn("_offset", _earlier_ranges(key, "_sum")))
+    so_far = Window.partitionBy(key, "_part").orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)
+    out = _join_ranges(ranged.withColumn("_so_far", F.sum("_n").over(so_far)).where("_probe"),
+                       per_range, key, "_offset")
+    return out.select(*probe_cols, key, ts, (F.col("_offset") + F.col("_so_far")).cast("long").alias(name))
 
 
 def slot_index(ts: str, slot_seconds: int) -> Column:

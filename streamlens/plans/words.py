@@ -71,8 +71,7 @@ SENTENCE_TOKENS_SQL = SENTENCE_TOKENS_SQL_PREFIX + "SELECT sentence_id, pos, wor
 def running_word_counts(sentence_rows: DataFrame) -> DataFrame:
     """Each token with ``1 +`` the earlier occurrences of its word (by time, id, position)."""
     toks = split_words(sentence_rows, keep=("sentence_id", "emitted_at"))
-    counted = running_count(toks, "word", [F.col("emitted_at"), F.col("sentence_id"), F.col("pos")],
-                            "emitted_at")
+    counted = running_count(toks, "word", [F.col("emitted_at"), F.col("sentence_id"), F.col("pos")])
     return counted.select("sentence_id", "pos", "word", F.col("running_count").cast("long"))
 
 

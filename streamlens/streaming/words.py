@@ -123,8 +123,7 @@ def running_count_batch(state_dir: str, out_dir: str, text: str = "sentence"):
     """``foreachBatch`` step: number each token by its word's count so far, across batches.
 
     Totals before the batch come from the newest committed state version
-    below this batch id; the batch is numbered with the skew-split running
-    count and shifted by those totals. Output is keyed by the batch id and
+    below this batch id, and the skew-split running count goes on from them. Output is keyed by the batch id and
     the new totals go to the slot the previous batch did not use, so a
     replayed batch rewrites the same files and committed state is never
     overwritten.
@@ -137,12 +136,9 @@ def running_count_batch(state_dir: str, out_dir: str, text: str = "sentence"):
                 return
             toks = split_words(batch, text, keep=("sentence_id", "emitted_at"))
             order = [F.col("emitted_at"), F.col("sentence_id"), F.col("pos")]
-            counted = running_count(toks, "word", order, "emitted_at")
             prior, prior_slot = _prior_totals(spark, state_dir, epoch_id)
             slot = 0 if prior_slot is None else (prior_slot + 1) % STATE_SLOTS
-            if prior is not None:
-                counted = counted.join(prior, "word", "left").withColumn(
-                    "running_count", F.col("running_count") + F.coalesce(F.col("total"), F.lit(0)))
+            counted = running_count(toks, "word", order, before=prior)
             messages = counted.select("sentence_id", "pos", F.col("word").alias("key"),
                                       F.col("running_count").cast("string").alias("value"))
             write_epoch(messages, epoch_id, out_dir)

@@ -68,7 +68,7 @@ def test_running_count_equals_brute_force_with_a_hot_key(spark):
     rows = _events()
     df = spark.createDataFrame(rows, "id long, key string, ts timestamp")
     got = {r["id"]: r["running_count"] for r in
-           running_count(df, "key", [F.col("ts"), F.col("id")], "ts", chunk_seconds=30).collect()}
+           running_count(df, "key", [F.col("ts"), F.col("id")]).collect()}
     seen = {}
     for i, key, ts in sorted(rows, key=lambda r: (r[2], r[0])):
         seen[key] = seen.get(key, 0) + 1
@@ -85,44 +85,38 @@ def test_as_of_counts_equal_brute_force(spark):
     probes.append((999, rows[0][1], rows[0][2]))
     ev = spark.createDataFrame([(k, t) for _, k, t in rows], "key string, ts timestamp")
     pr = spark.createDataFrame(probes, "pid long, key string, ts timestamp")
-    got = {r["pid"]: r["count"] for r in as_of_counts(ev, pr, "key", "ts", chunk_seconds=45).collect()}
+    got = {r["pid"]: r["count"] for r in as_of_counts(ev, pr, "key", "ts").collect()}
     for pid, key, ts in probes:
         assert got[pid] == sum(1 for _, k, t in rows if k == key and t <= ts)
 
 
-def test_hot_keys_get_narrow_chunks_and_stay_exact(spark):
-    from streamlens.operators.windows import adaptive_chunks
-    rows = _events(900, seed=9)
-    df = spark.createDataFrame(rows, "id long, key string, ts timestamp")
-    chunked = adaptive_chunks(df, "key", "ts", chunk_seconds=600, chunk_rows=20)
-    sizes = chunked.groupBy("key", "_chunk").count().groupBy("key").agg(F.max("count").alias("m"))
-    hot = {r.key: r.m for r in sizes.collect()}["hot"]
-    assert hot <= 60
-    got = {r["id"]: r["running_count"] for r in
-           running_count(df, "key", [F.col("ts"), F.col("id")], "ts", chunk_seconds=600, chunk_rows=20).collect()}
-    seen = {}
-    for i, key, ts in sorted(rows, key=lambda r: (r[2], r[0])):
-        seen[key] = seen.get(key, 0) + 1
-        assert got[i] == seen[key]
-    probes = spark.createDataFrame([(1, "hot", rows[100][2]), (2, "a", rows[5][2])], "pid long, key string, ts timestamp")
-    ev = df.select("key", "ts")
-    counted = {r["pid"]: r["count"] for r in as_of_counts(ev, probes, "key", "ts", 600, chunk_rows=20).collect()}
-    assert counted[1] == sum(1 for _, k, t in rows if k == "hot" and t <= rows[100][2])
-    assert counted[2] == sum(1 for _, k, t in rows if k == "a" and t <= rows[5][2])
-
-
-def test_hot_key_cap_keeps_results_exact(spark):
-    from streamlens.operators.windows import adaptive_chunks
+def test_counts_with_most_rows_of_one_key_at_one_instant(spark):
     base = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    # Made-up events: five keys, each dense enough to count as hot.
-    rows = [(i, f"k{i % 5}", base + dt.timedelta(seconds=i % 50)) for i in range(500)]
+    # Made-up events: 4,000 of one key at one instant, some others, and rows without a key.
+    rows = [(i, "hot", base) for i in range(4000)] + [
+        (4000 + i, [None, "a", "hot"][i % 3], base + dt.timedelta(seconds=i)) for i in range(90)]
     df = spark.createDataFrame(rows, "id long, key string, ts timestamp")
-    chunked = adaptive_chunks(df, "key", "ts", chunk_seconds=60, chunk_rows=10, max_hot_keys=2)
-    split_keys = chunked.groupBy("key").agg(F.countDistinct("_chunk").alias("n")).filter("n > 1").count()
-    assert split_keys <= 2
+    totals = spark.createDataFrame([("hot", 10), ("unseen", 5)], "key string, total long")
     got = {r["id"]: r["running_count"] for r in
-           running_count(df, "key", [F.col("ts"), F.col("id")], "ts", chunk_seconds=60, chunk_rows=10).collect()}
-    seen = {}
+           running_count(df, "key", [F.col("ts"), F.col("id")], before=totals).collect()}
+    seen = {"hot": 10}
     for i, key, ts in sorted(rows, key=lambda r: (r[2], r[0])):
         seen[key] = seen.get(key, 0) + 1
-        assert got[i] == seen[key]
+        assert got.pop(i) == seen[key]
+    assert not got
+    probes = spark.createDataFrame([(1, "hot", base), (2, "hot", base - dt.timedelta(seconds=1)), (3, "a", base)],
+                                   "pid long, key string, ts timestamp")
+    assert {r["pid"]: r["count"] for r in as_of_counts(df, probes, "key", "ts").collect()} == {1: 4000, 2: 0, 3: 0}
+
+
+def test_a_hot_key_spans_ranges(spark):
+    from streamlens.operators.windows import _in_ranges
+    df = spark.range(20000).select("id", F.lit("hot").alias("key"))
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in _in_ranges(df, "key", [F.col("id")]).groupBy("_part").count().collect()]
+        got = running_count(df, "key", [F.col("id")]).where("running_count <> id + 1").count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert len(sizes) > 1 and max(sizes) < 20000 and got == 0

@@ -86,3 +86,18 @@ def field(fields, index: int, empty_as_null: bool = True) -> Column:
 def first_field_is(fields, word: str) -> Column:
     """True when the first field equals ``word`` ignoring case (no trimming)."""
     return F.coalesce(F.upper(unquote(F.get(_col(fields), 0))) == F.lit(word.upper()), F.lit(False))
+
+
+RECORD_TIME = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)\z"
+
+
+def record_time(column: str) -> Column:
+    """A time written exactly as ``MM/dd/yyyy hh:mm:ss AM`` (or ``PM``), read as UTC; null for other text."""
+    text = F.col(column)
+
+    def part(start: int, length: int) -> Column:
+        return text.substr(start, length).try_cast("int")
+
+    hour = part(12, 2) % 12 + F.when(text.endswith("PM"), 12).otherwise(0)
+    return F.when(text.rlike(RECORD_TIME), F.try_make_timestamp(
+        part(7, 4), part(1, 2), part(4, 2), hour, part(15, 2), part(18, 2), F.lit("UTC")))

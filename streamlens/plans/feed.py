@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from streamlens.operators.records import (INCIDENT_FIELDS, explode_lines, feed_incidents,
                                           legacy_field_pairs, drop_short_lines,
                                           parse_lines, unpivot_fields, valid_feed_lines)
-from streamlens.functions.text import field
+from streamlens.functions.text import field, record_time
 from streamlens.operators.relational import count_by, small_positions, top_k
 from streamlens.plans.incidents import code_rows
 from streamlens.session import new_run_dir, report
@@ -395,3 +395,21 @@ SELECT primary_type, count(*) AS lines, count(lag) AS dated_lines, CAST(min(lag)
        CAST(max(lag) AS BIGINT) AS max_lag_seconds, count(*) FILTER (WHERE lag > 3600) AS late_lines
 FROM d GROUP BY primary_type
 """
+
+
+def lag_percentiles(lines: DataFrame) -> DataFrame:
+    """Median, 95th and 99th percentile of the arrival lag in seconds, per primary type.
+
+    Each is one of the type's lags, at most 0.1 % of its lines away from the exact rank. Lines
+    whose date cannot be read are left out.
+    """
+    lag = F.floor((F.unix_micros("arrived_at") - F.unix_micros(record_time("incident_date"))) / 1_000_000)
+    found = (lines.select("primary_type", lag.cast("long").alias("_lag")).where("_lag IS NOT NULL")
+             .groupBy("primary_type")
+             .agg(F.count(F.lit(1)).alias("lag_count"), F.percentile_approx("_lag", [0.5, 0.95, 0.99], 10_000).alias("_p")))
+    return found.select("primary_type", "lag_count", *[F.col("_p")[i].alias(p) for i, p in enumerate(("p50", "p95", "p99"))])
+
+
+def incident_lag_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Percentiles of the time from incident to arrival of its line, to choose a watermark."""
+    return lag_percentiles(feed_incidents(_feed(spark, base_dir)))

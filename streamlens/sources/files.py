@@ -6,10 +6,15 @@ column pruning into the scan. Streams read the same layouts incrementally.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+from typing import get_type_hints
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from streamlens.functions.text import record_time
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -74,11 +79,32 @@ def scan_delimited(spark: SparkSession, path: str, columns, header: bool = False
             .csv(path))
 
 
-def scan_records(spark: SparkSession, path: str, record_type, header: bool = False) -> DataFrame:
-    """Delimited text typed by a dataclass: its field names, in order, become the columns."""
-    import dataclasses
-    names = [f.name for f in dataclasses.fields(record_type)]
-    return scan_delimited(spark, path, names, header=header)
+def scan_records(spark: SparkSession, path: str, record_type: type, header: bool = False) -> DataFrame:
+    """Delimited text typed by a dataclass: its fields, in order, give the columns and their types.
+
+    ``str`` keeps the text as it is; ``int`` (32 bits), ``float``, ``bool`` and ``datetime``
+    are read strictly, null and empty text as null. Any other text becomes null and its
+    column's name goes into ``unreadable``, so no row is lost to a bad value.
+    """
+    types = get_type_hints(record_type)
+    raw = scan_delimited(spark, path, list(types), header=header)
+    typed = {name: _typed(name, kind) for name, kind in types.items()}
+    bad = [F.when((F.col(name) != "") & value.isNull(), F.lit(name))
+           for name, value in typed.items() if types[name] is not str]
+    return raw.select(*[value.alias(name) for name, value in typed.items()],
+                      F.array_compact(F.array(*bad)).cast("array<string>").alias("unreadable"))
+
+
+def _typed(name: str, kind: type) -> Column:
+    """Text column ``name`` read as ``kind``; null where the text does not fit."""
+    text = F.col(name)
+    if kind is int:
+        return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("int"))
+    if kind is float:
+        return F.when(text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))
+    if kind is bool:
+        return F.when(F.lower(text) == "true", True).when(F.lower(text) == "false", False)
+    return record_time(name) if kind is datetime else text
 
 
 def scan_json(spark: SparkSession, path: str, corrupt_column: str = "_corrupt_record") -> DataFrame:

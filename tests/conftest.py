@@ -1,3 +1,4 @@
+import datetime
 import os
 import tempfile
 
@@ -57,6 +58,8 @@ def rows_of(df) -> list:
             return bytes(v)
         if isinstance(v, pd.Timestamp):
             return v.tz_localize(None) if v.tzinfo else v
+        if isinstance(v, datetime.date):
+            return pd.Timestamp(v)
         if hasattr(v, "item"):
             v = v.item()
         if isinstance(v, float) and v.is_integer():

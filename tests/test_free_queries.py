@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from streamlens.plans import incidents, log, words
+from streamlens.operators.records import feed_incidents
+from streamlens.plans import feed, incidents, log, words
 from streamlens.sources.files import read_table
 
 from .conftest import rows_of
@@ -53,3 +55,20 @@ def test_published_log_holds_every_line_once(spark, small_dir):
     decoded = published.select(F.col("payload").cast("string").alias("line")).groupBy("line").count()
     expected = lines.select(F.col("value").alias("line")).groupBy("line").count()
     assert rows_of(decoded) == rows_of(expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_lag_percentiles_are_lags_near_their_rank(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    lines = feed_incidents(read_table(spark, folder, "incident_feed")).toPandas()
+    when = pd.to_datetime(lines.incident_date, format="%m/%d/%Y %I:%M:%S %p", errors="coerce")
+    lines["lag"] = (lines.arrived_at - when).dt.total_seconds() // 1
+    lags = {None if pd.isna(k) else k: g.lag for k, g in lines.dropna(subset="lag").groupby("primary_type", dropna=False)}
+    got = feed.incident_lag_percentiles(spark, folder).collect()
+    assert {r.primary_type: r.lag_count for r in got} == {k: len(v) for k, v in lags.items()}
+    for row in got:
+        of_type = lags[row.primary_type]
+        for share, value in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
+            assert (of_type == value).any()
+            assert (of_type < value).sum() <= (share + 0.001) * len(of_type)
+            assert (of_type <= value).sum() >= (share - 0.001) * len(of_type)

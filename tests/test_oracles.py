@@ -2,7 +2,7 @@
 
 import pytest
 
-from streamlens.plans import feed, incidents, log, objects, pairs, words
+from streamlens.plans import feed, incidents, log, objects, pairs, patterns, words
 from streamlens.streaming import feed_batches, keyed_log, lambda_views, rankings
 from streamlens.streaming import pairs as pair_streams
 from streamlens.streaming import words as word_streams
@@ -58,6 +58,9 @@ BATCH_JOBS = {
     "log_incident_report": (log.log_incident_report, log.LOG_INCIDENT_REPORT_SQL),
     "incident_arrival_lag": (feed.incident_arrival_lag, feed.INCIDENT_ARRIVAL_LAG_SQL),
     "shard_balance_report": (log.shard_balance_report, log.SHARD_BALANCE_REPORT_SQL),
+    "district_week_report": (patterns.district_week_report, patterns.DISTRICT_WEEK_REPORT_SQL),
+    "repeat_incident_series": (patterns.repeat_incident_series, patterns.REPEAT_INCIDENT_SERIES_SQL),
+    "unmatched_code_report": (patterns.unmatched_code_report, patterns.UNMATCHED_CODE_REPORT_SQL),
     "log_redelivery_report": (log.log_redelivery_report, log.LOG_REDELIVERY_REPORT_SQL),
 }
 

@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import tempfile
+from dataclasses import dataclass
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -105,3 +106,24 @@ def test_delimited_table_round_trip(spark):
     load_incident_table(spark, path, name)
     assert spark.table(name).count() == 3
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_records_typed_by_a_class_keep_rows_with_bad_values(spark, tmp_path):
+    from streamlens.sources.files import scan_records
+
+    @dataclass
+    class Reading:
+        name: str
+        at: dt.datetime
+        on: bool
+        size: int
+        degrees: float
+
+    # Made-up readings: a good one, one with only bad values, one with empty values.
+    (tmp_path / "r.csv").write_text('a,02/29/2024 12:00:01 AM,TRUE,-7,1.50\n'
+                                    '"",02/30/2024 01:00:00 PM,yes,3000000000,1.\n'
+                                    'c,"","","",""\n')
+    rows = [tuple(r) for r in scan_records(spark, str(tmp_path / "r.csv"), Reading)
+            .withColumn("at", F.unix_seconds("at")).collect()]
+    assert rows == [("a", 1709164801, True, -7, 1.5, []), ("", None, None, None, None, ["at", "on", "size", "degrees"]),
+                    ("c", None, None, None, None, [])]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.payload import decoded_text, encode_text, is_valid_text
 from streamlens.functions.text import unquote
 from streamlens.operators.records import classify_lines, drop_short_lines, explode_lines
+from streamlens.operators.relational import dense_positions
 from streamlens.plans.incidents import code_rows
 from streamlens.session import new_run_dir
 from streamlens.sources.files import read_table
@@ -91,11 +92,15 @@ def to_log_records(lines: DataFrame, shards: int = DEFAULT_SHARDS, key_field: in
 
 
 def publish_keyed_log(records: DataFrame, log_dir: str, batch_size: int | None = None) -> None:
-    """Append records to the log, partitioned by shard; ``batch_size`` records per file at most."""
-    writer = records.write.mode("append").partitionBy("shard")
+    """Append records to the log, partitioned by shard.
+
+    With ``batch_size``, column ``batch_no`` numbers groups of that many records in
+    order of ``seq``; only the last group may be smaller. File sizes follow the data, not the groups.
+    """
     if batch_size:
-        writer = writer.option("maxRecordsPerFile", batch_size)
-    writer.parquet(log_dir)
+        records = dense_positions(records, [F.col("seq")], "_pos").withColumn(
+            "batch_no", F.floor((F.col("_pos") - 1) / batch_size).cast("long")).drop("_pos")
+    records.write.mode("append").partitionBy("shard").parquet(log_dir)
 
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:

@@ -46,10 +46,10 @@ def test_publish_keeps_every_line_and_orders_each_shard(spark):
     assert pos.withColumn("pf", F.lag("f").over(w)).filter(F.col("pf") > F.col("f")).count() == 0
     keys = {r.partition_key for r in log.select("partition_key").distinct().collect()}
     assert "1320 " in keys
-    files = [f for d, _, fs in os.walk(f"{root}/log") for f in fs if f.endswith(".parquet")]
-    sizes = [spark.read.parquet(os.path.join(d, f)).count() for d, _, fs in os.walk(f"{root}/log")
-             for f in fs if f.endswith(".parquet")]
-    assert files and max(sizes) <= 10 and sum(sizes) == 28
+    groups = spark.read.parquet(f"{root}/log").groupBy("batch_no").agg(
+        F.count(F.lit(1)).alias("n"), F.min("seq").alias("first"), F.max("seq").alias("last")).orderBy("batch_no").collect()
+    assert [g.n for g in groups] == [10, 10, 8]
+    assert all(a.last < b.first for a, b in zip(groups, groups[1:]))
     assert spark.read.parquet(f"{root}/quarantine").count() == 2
 
 

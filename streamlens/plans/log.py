@@ -167,17 +167,14 @@ def shard_balance(log: DataFrame) -> DataFrame:
     count or whether to salt that key. Ties for the top key go to the
     smaller key.
     """
-    from pyspark.sql import Window
-    records = distinct_records(log)
-    per_key = records.groupBy("shard", "partition_key").agg(F.count(F.lit(1)).alias("_n"),
-                                                            F.sum(F.length("payload")).alias("_b"))
-    w = Window.partitionBy("shard").orderBy(F.col("_n").desc(), F.col("partition_key").asc())
-    ranked = per_key.withColumn("_r", F.row_number().over(w))
-    return ranked.groupBy("shard").agg(
+    per_key = distinct_records(log).groupBy("shard", "partition_key").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.length("payload")).alias("_b"))
+    top = F.min(F.struct((-F.col("_n")).alias("_less"), "partition_key")).alias("_top")
+    return per_key.groupBy("shard").agg(
         F.sum("_n").cast("long").alias("records"), F.sum("_b").cast("long").alias("payload_bytes"),
-        F.count(F.lit(1)).alias("distinct_keys"),
-        F.max(F.when(F.col("_r") == 1, F.col("partition_key"))).alias("top_key"),
-        F.max(F.when(F.col("_r") == 1, F.col("_n"))).cast("long").alias("top_key_records"))
+        F.count(F.lit(1)).alias("distinct_keys"), top).select(
+        "shard", "records", "payload_bytes", "distinct_keys", F.col("_top.partition_key").alias("top_key"),
+        (-F.col("_top._less")).alias("top_key_records"))
 
 
 def shard_balance_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.text import tokens
 from streamlens.operators.windows import rolling_from_counts, running_count
-from streamlens.plans.words import SLOT_SECONDS, SPOUTS, WINDOW_SLOTS, latest_counts_report, split_words
+from streamlens.plans.words import (SENTENCE_TOKENS_SQL_PREFIX, SLOT_SECONDS, SPOUTS, WINDOW_SLOTS,
+                                    latest_counts_report, split_words)
 from streamlens.session import new_run_dir
 from streamlens.sources.files import stream_table
 from streamlens.streaming.runner import (dedupe_stream, epoch_sink, is_missing, latest_by_key, read_epochs,
@@ -88,6 +89,25 @@ def stream_word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return totals_from_changelog(spark, f"{run}/changelog")
 
 
+def run_source_totals(stream: DataFrame, changelog_dir: str, checkpoint: str):
+    """Live totals per source and word; each batch's updated totals of all sources go to one changelog."""
+    deduped = dedupe_stream(stream, "sentence_id", "emitted_at")
+    totals = split_words(deduped, keep=("source",)).groupBy("source", "word").agg(F.count(F.lit(1)).alias("count"))
+    return run_available(totals.writeStream.outputMode("update").foreachBatch(epoch_sink(changelog_dir)),
+                         checkpoint, "source_totals")
+
+
+def word_totals_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live word totals per sentence source, to compare what the sources deliver."""
+    run = new_run_dir(spark, "word_totals_by_source")
+    run_source_totals(stream_table(spark, base_dir, "sentences"), f"{run}/changelog", f"{run}/checkpoint")
+    changelog = read_epochs(spark, f"{run}/changelog", "source string, word string, count long")
+    return latest_by_key(changelog, ["source", "word"], ["count"])
+
+
+WORD_TOTALS_BY_SOURCE_SQL = SENTENCE_TOKENS_SQL_PREFIX + "SELECT source, word, count(*) AS count FROM t GROUP BY source, word"
+
+
 # ---- running count, one output per input ---------------------------------------------------
 
 def _committed_versions(spark: SparkSession, state_dir: str):

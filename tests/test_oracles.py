@@ -67,6 +67,7 @@ BATCH_JOBS = {
 STREAM_JOBS = {
     "merged_sentence_streams": (word_streams.merged_sentence_streams, word_streams.MERGED_SENTENCE_STREAMS_SQL),
     "stream_word_totals": (word_streams.stream_word_totals, words.STREAM_WORD_TOTALS_SQL),
+    "word_totals_by_source": (word_streams.word_totals_by_source, word_streams.WORD_TOTALS_BY_SOURCE_SQL),
     "topic_running_word_count": (word_streams.topic_running_word_count, words.WORD_RUNNING_COUNT_SQL),
     "file_running_word_count": (word_streams.file_running_word_count, words.FILE_RUNNING_WORD_COUNT_SQL),
     "latest_word_counts": (word_streams.latest_word_counts, words.LATEST_WORD_COUNTS_SQL),
@@ -106,7 +107,7 @@ def test_stream_job_matches_sql(spark, small_dir, name):
     _check(spark, small_dir, job, sql)
 
 
-ODD_STREAM_JOBS = ["topic_running_word_count", "incident_log_alerts", "lambda_serving_view",
+ODD_STREAM_JOBS = ["word_totals_by_source", "topic_running_word_count", "incident_log_alerts", "lambda_serving_view",
                    "stream_top_n_rankings", "stream_rolling_word_counts"]
 
 

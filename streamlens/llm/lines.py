@@ -4,7 +4,8 @@ A line walks down the tree by its number of tokens (between spaces), then by its
 with numbers as one variable field, and ends in a leaf for the rest of its
 tokens. Each leaf exists once with the whole rest and once for every third of it
 left open, so lines that differ in a field there share a leaf. Leaves that many
-documents reach are templates; their lines are dropped.
+documents reach are templates; their lines are dropped. The lines of a copied text
+recur as well, so each text is compared with the one it has most of them in common with.
 """
 
 from __future__ import annotations
@@ -12,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm.common import read_rows, written
+from streamlens.llm.common import WORD, read_rows, written
 
 LEADING = 3
 MIN_TOKENS = 3  # shorter lines carry no template
 FIELD_TOKENS = 8  # only lines this long may leave a third of the rest open
 MIN_DOCS = 5
-COPY_SHARE = 0.6  # a document with a larger share of its words in templates is a copy, not boilerplate
+SHARED = 0.5  # a copy has so much of its word pairs, and of those outside templates, in common with one other text
 
 
 def leaves(line: Column, n: Column) -> Column:
@@ -38,13 +39,40 @@ def leaves(line: Column, n: Column) -> Column:
             .otherwise(F.array().cast("array<bigint>")))
 
 
-def drop_templates(docs: DataFrame, min_docs: int = MIN_DOCS, copy_share: float = COPY_SHARE) -> DataFrame:
+def word_pairs(text: Column) -> Column:
+    """Hashes of the distinct pairs of neighbouring words in ``text``; the last word stands alone."""
+    found = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    return F.array_distinct(F.zip_with(found, F.slice(found, 2, F.greatest(F.size(found), F.lit(1))), lambda a, b: F.xxhash64(a, b)))
+
+
+def without(text: Column, drop: Column) -> Column:
+    """``text`` without the lines whose numbers are in ``drop``."""
+    return F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains(drop, i)), "\n")
+
+
+def copies(texts: DataFrame, drops: DataFrame) -> DataFrame:
+    """``key`` of the texts (``key, text``) that are near copies of their ``partner`` in ``drops``.
+
+    Pages that only share boilerplate differ in the rest of their text; copies agree there too.
+    """
+    sizes = drops.select(F.col("key").alias("partner"), F.col("words").alias("partner_words"))
+    alike = F.least("words", "partner_words") >= SHARED * F.greatest("words", "partner_words")
+    pairs = written(drops.join(sizes, "partner").where(alike).select("key", "partner", "drop"), "pairs")
+    own = written(texts.join(pairs, "key").dropDuplicates(["key"]), "texts")
+    others = written(texts.join(pairs.select(F.col("partner").alias("key")).distinct(), "key", "left_semi")
+                     .dropDuplicates(["key"]).select(F.col("key").alias("partner"), F.col("text").alias("other")), "texts")
+    both = own.join(others, "partner").select("key", word_pairs(F.col("text")).alias("whole"), word_pairs(F.col("other")).alias("other"),
+                                              word_pairs(without(F.col("text"), F.col("drop"))).alias("rest"))
+    same = [F.size(F.array_intersect(c, "other")) >= SHARED * F.size(c) for c in ("whole", "rest")]
+    return written(both.where(same[0] & same[1]).select("key"), "copies")
+
+
+def drop_templates(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """``docs`` (with ``text``) without the lines whose template occurs in ``min_docs`` documents or more.
 
     Adds ``dropped_lines``. All other columns, the order of lines and null texts
-    stay. A document made up of more than ``copy_share`` template words is one of
-    a group of copies; it is left whole, for near-duplicate removal to choose
-    from its group. Equal rows count as one document and get equal results.
+    stay. Near copies of another text are left whole, for near-duplicate removal
+    to choose from their group. Equal rows count as one document and get equal results.
     """
     key = F.xxhash64(F.col("text"), F.length("text"))
     number = F.col("raw").rlike("[0-9]")
@@ -55,16 +83,20 @@ def drop_templates(docs: DataFrame, min_docs: int = MIN_DOCS, copy_share: float
              .select("key", "line", "n", leaves(F.col("raw"), F.col("n")).alias("leaf")))
     lines = written(lines, "lines")
     ends = lines.select("key", "line", "n", F.explode("leaf").alias("leaf"))
-    templates = written(ends.groupBy("leaf").agg(F.count_distinct("key").alias("docs")).where(F.col("docs") >= min_docs)
-                        .select("leaf"), "templates")
-    hits = ends.join(templates, "leaf", "left_semi").groupBy("key", "line").agg(F.first("n").alias("n"))
-    copies = F.count(F.when(F.col("line") == 0, 1))
-    words = lines.groupBy("key").agg((F.sum("n") / copies).alias("words"))
-    drops = (hits.groupBy("key").agg(F.sum("n").alias("hit"), F.collect_set("line").alias("drop"))
-             .join(words, "key").where(F.col("hit") <= copy_share * F.col("words")).select("key", "drop"))
+    templates = written(ends.groupBy("leaf").agg(F.count_distinct("key").alias("docs"), F.min("key").alias("low"), F.max("key").alias("high"))
+                        .where(F.col("docs") >= min_docs), "templates")
+    # Of the texts that share a line's rarest template, one stands for all: the first, or for that one the last.
+    partner = F.when(F.col("key") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    hits = (ends.join(templates, "leaf").groupBy("key", "line")
+            .agg(F.first("n").alias("n"), F.min(F.struct("docs", partner.alias("partner"))).alias("rarest")))
+    times = F.count(F.when(F.col("line") == 0, 1))
+    words = lines.groupBy("key").agg((F.sum("n") / times).alias("words"))
+    drops = written(hits.groupBy("key", "rarest.partner").agg(F.sum("n").alias("hit"), F.collect_set("line").alias("drop"))
+                    .groupBy("key").agg(F.max(F.struct("hit", "partner"))["partner"].alias("partner"), F.flatten(F.collect_list("drop")).alias("drop"))
+                    .join(words, "key"), "drops")
+    drops = drops.join(copies(docs.select(key.alias("key"), "text"), drops), "key", "left_anti").select("key", "drop")
     found = docs.withColumn("_key", key).join(drops, F.col("_key") == F.col("key"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("drop", i))
-    return found.select(*[F.when(F.col("drop").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
+    return found.select(*[F.when(F.col("drop").isNull(), F.col("text")).otherwise(without(F.col("text"), F.col("drop"))).alias("text")
                           if c == "text" else F.col(f"`{c}`") for c in docs.columns],
                         F.coalesce(F.size("drop"), F.lit(0)).alias("dropped_lines"))
 

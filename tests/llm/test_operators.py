@@ -192,6 +192,22 @@ def test_templates_with_open_fields_are_dropped(spark):
     assert all(got[i].text == t for i, t in rows[20:]) and got[90].text is None and got[91].text == ""
 
 
+def test_pages_of_mostly_boilerplate_lose_it_and_copies_stay(spark):
+    rng = random.Random(10)
+    stock = [a + b for a in ("ka", "lo", "mi", "ru", "te") for b in ("bel", "dor", "fin", "gam", "hul")]
+    menu = "home news sport weather travel money food music films books games and more from all our pages"
+    pages = [(i, f"{menu}\n{words(rng, 6, stock)}") for i in range(12)]
+    story = [words(rng, 12, stock) for _ in range(9)]
+    copied = []
+    for i in range(7):  # near copies, each with another word of another line changed
+        edited = [x.split() for x in story]
+        edited[i][5] = f"new{'x' * i}"
+        copied.append((50 + i, "\n".join([menu, *map(" ".join, edited)])))
+    got = {r.doc_id: r for r in lines.drop_templates(spark.createDataFrame(pages + copied, DOCS)).collect()}
+    assert all(got[i].text == t.split("\n")[1] for i, t in pages)
+    assert all(got[i].text == t for i, t in copied)
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(8)
     v = rng.integers(-9, 9, (400, 6))

@@ -19,6 +19,7 @@ LEADING = 3
 MIN_TOKENS = 3  # shorter lines carry no template
 FIELD_TOKENS = 8  # only lines this long may leave a third of the rest open
 MIN_DOCS = 5
+LONG_TOKENS, LONG_DOCS = 50, 2  # nobody writes so long a line twice: two documents make it recurring
 SHARED = 0.5  # a copy has so much of its word pairs, and of those outside templates, in common with one other text
 
 
@@ -40,9 +41,10 @@ def leaves(line: Column, n: Column) -> Column:
 
 
 def word_pairs(text: Column) -> Column:
-    """Hashes of the distinct pairs of neighbouring words in ``text``; the last word stands alone."""
-    found = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-    return F.array_distinct(F.zip_with(found, F.slice(found, 2, F.greatest(F.size(found), F.lit(1))), lambda a, b: F.xxhash64(a, b)))
+    """Hashes of the distinct pairs of neighbouring words in ``text``; a line's last word pairs with its end."""
+    found = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(rf"{WORD}|\n"), F.lit(0))
+    pairs = F.zip_with(found, F.slice(found, 2, F.size(found)), lambda a, b: F.when(a != "\n", F.xxhash64(a, b)))
+    return F.array_distinct(F.array_compact(pairs))
 
 
 def without(text: Column, drop: Column) -> Column:
@@ -70,7 +72,7 @@ def copies(texts: DataFrame, drops: DataFrame) -> DataFrame:
 def drop_templates(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """``docs`` (with ``text``) without the lines whose template occurs in ``min_docs`` documents or more.
 
-    Adds ``dropped_lines``. All other columns, the order of lines and null texts
+    For lines of ``LONG_TOKENS`` or more, ``LONG_DOCS`` documents are enough. Adds ``dropped_lines``. All other columns, the order of lines and null texts
     stay. Near copies of another text are left whole, for near-duplicate removal
     to choose from their group. Equal rows count as one document and get equal results.
     """
@@ -83,8 +85,9 @@ def drop_templates(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
              .select("key", "line", "n", leaves(F.col("raw"), F.col("n")).alias("leaf")))
     lines = written(lines, "lines")
     ends = lines.select("key", "line", "n", F.explode("leaf").alias("leaf"))
-    templates = written(ends.groupBy("leaf").agg(F.count_distinct("key").alias("docs"), F.min("key").alias("low"), F.max("key").alias("high"))
-                        .where(F.col("docs") >= min_docs), "templates")
+    templates = written(ends.groupBy("leaf").agg(F.count_distinct("key").alias("docs"), F.first("n").alias("n"),
+                                                      F.min("key").alias("low"), F.max("key").alias("high"))
+                        .where(F.col("docs") >= F.when(F.col("n") >= LONG_TOKENS, min(LONG_DOCS, min_docs)).otherwise(min_docs)).drop("n"), "templates")
     # Of the texts that share a line's rarest template, one stands for all: the first, or for that one the last.
     partner = F.when(F.col("key") == F.col("low"), F.col("high")).otherwise(F.col("low"))
     hits = (ends.join(templates, "leaf").groupBy("key", "line")

@@ -208,6 +208,18 @@ def test_pages_of_mostly_boilerplate_lose_it_and_copies_stay(spark):
     assert all(got[i].text == t for i, t in copied)
 
 
+def test_long_passages_recur_from_two_texts_on(spark):
+    rng = random.Random(11)
+    stock = [a + b for a in ("ka", "lo", "mi", "ru", "te") for b in ("bel", "dor", "fin", "gam", "hul")]
+    long, short = words(rng, 55, stock), words(rng, 30, stock)
+    own = [words(rng, 40, stock) for _ in range(4)]
+    twins = [(10, f"{words(rng, 60, stock)}\n{own[0]} one"), (11, "")]
+    twins[1] = (11, twins[0][1].replace(" one", " two"))  # near copies
+    df = spark.createDataFrame([(i, f"{x}\n{long if i < 2 else short}") for i, x in enumerate(own)] + twins, DOCS)
+    got = {r.doc_id: r.text for r in lines.drop_templates(df).collect()}
+    assert got == {0: own[0], 1: own[1], 2: f"{own[2]}\n{short}", 3: f"{own[3]}\n{short}", **dict(twins)}
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(8)
     v = rng.integers(-9, 9, (400, 6))

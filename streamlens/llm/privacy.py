@@ -26,17 +26,18 @@ NAMES = {  # given names by script and gender
 SYLLABLES = {"latin": ["ba", "den", "fo", "gar", "hel", "kin", "lo", "mar", "nor", "pet", "ri", "sol", "ta", "ven", "wil", "zan"],
              "cyrillic": ["ба", "вен", "гор", "дел", "зан", "кин", "ло", "мар", "нор", "пет", "ри", "сол", "та", "фо", "хел", "шин"]}
 TITLE = "|".join(sorted(MALE + FEMALE, key=len, reverse=True))
+SECRET_NAME = "(?i:password|passwd|token|secret|api[_-]?key)"
 PATTERN = r"(?<!\w)(?:" + "|".join([
     r"(?<![.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+",  # e-mail address
     r"(?<!\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",  # IPv4 address
     r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",  # card number
     r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{4}(?!\w)",  # telephone number
     r"\d{3}-\d{2}-\d{4}(?!\w)",  # social security number
-    r"(?i:password|passwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,}",  # named secret
+    SECRET_NAME + r"\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,}",  # named secret
     r"(?=[A-Za-z_]{0,40}\d)[A-Za-z0-9_]{16,}+",  # key or account number: a long run with a digit
     rf"(?:{TITLE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",  # name with a title
 ]) + ")"
-SECRET = r"^(?i:(?:password|passwd|token|secret|api[_-]?key)\s*[=:]\s*[\"']?)"
+SECRET = rf"^(?:{SECRET_NAME}\s*[=:]\s*[\"']?)"
 
 
 COUNTRY = r"^\+\d{1,3}[ .-]?"
@@ -152,8 +153,8 @@ def replace_entities(docs: DataFrame, key: str = KEY) -> DataFrame:
     Null texts stay null and have no entities; texts without entities, other
     columns and row order stay as they are. Equal rows get equal results.
     """
-    # All entities but names hold one of a few characters; most texts need no closer look.
-    hint = F.col("text").rlike("[0-9@]") | F.greatest(*[F.contains("text", F.lit(t)) for t in MALE + FEMALE])
+    # All entities but names and named secrets hold one of a few characters; most texts need no closer look.
+    hint = F.col("text").rlike(f"[0-9@]|{SECRET_NAME}") | F.greatest(*[F.contains("text", F.lit(t)) for t in MALE + FEMALE])
     found = F.when(hint, F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))).otherwise(F.array().cast("array<string>"))
     doc = F.xxhash64("text", F.length("text"))
     seen = written(docs.select(doc.alias("doc"), F.explode(F.array_distinct(found)).alias("entity")), "privacy")

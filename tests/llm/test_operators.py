@@ -175,6 +175,13 @@ def test_surrogates_keep_type_and_identity(spark):
     assert (got[3].text, got[4].text, got[5].text) == (None, "", "all clean 3.1") and got[5].entities == 0
 
 
+def test_secrets_of_letters_only_are_replaced(spark):
+    texts = ["the password=correcthorse was here", "API_KEY: batterystaple"]  # made up for this test
+    got = [r.text for r in privacy.replace_entities(spark.createDataFrame([*enumerate(texts)], DOCS)).collect()]
+    assert not any(s in t for s in ("correcthorse", "batterystaple") for t in got)
+    assert {t[:9] for t in got} == {"the passw", "API_KEY: "}
+
+
 def test_surrogates_of_different_entities_differ(spark):
     df = spark.createDataFrame([(i, f"Mr {a}{b}{c}en") for i, (a, b, c) in enumerate(itertools.product("BDFGKLMN", "aeiou", "bdfgklmnprst"))], DOCS)
     got = [r.text for r in privacy.replace_entities(df).collect()]

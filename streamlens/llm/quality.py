@@ -14,12 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm.common import bounded_sample, hashed_ngrams, read_rows, text_bytes
+from streamlens.llm.common import hashed_ngrams, read_rows, text_bytes
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
-TRUSTED_DOCS = 20_000  # at most so many trusted documents describe the target
 GRAM, BITS = 3, 16
 MIN_SCORE = -0.4
 SYMBOLS = b"#*$%&|<>"
@@ -111,9 +110,9 @@ def judge(docs: DataFrame, ratios: np.ndarray, min_score: float = MIN_SCORE) ->
 
 
 def trusted_documents(spark: SparkSession, base_dir: str, docs: DataFrame) -> DataFrame:
-    """Texts of ``docs`` that are labelled as good; a bounded number of them."""
+    """Texts of all ``docs`` that are labelled as good."""
     good = read_rows(spark, base_dir, "labels", "doc_id", "quality").where("quality = 1").select("doc_id")
-    return docs.select("doc_id", "text").join(F.broadcast(bounded_sample(good, TRUSTED_DOCS)), "doc_id", "left_semi")
+    return docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left_semi")
 
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -136,6 +136,13 @@ def test_junk_is_rejected_and_clean_text_kept(spark, odd):
     assert [r.n_words for r in rows[:7]] == [0, 0, 0, 1, 1, 2, 30_000] and not any(r.kept for r in rows[:7])
 
 
+def test_every_trusted_document_counts(spark):
+    folder = new_run_dir(spark, "labels-test")
+    spark.range(30_000).selectExpr("id AS doc_id", "1L AS quality").write.parquet(f"{folder}/labels.parquet")
+    docs = spark.range(25_000).selectExpr("id AS doc_id", "'some text' AS text")
+    assert quality.trusted_documents(spark, folder, docs).count() == 25_000
+
+
 def test_packing_keeps_every_id_once(spark, odd):
     from tokenizers import Tokenizer
     vocabulary = packing.read_vocabulary()

@@ -31,15 +31,17 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows without an id stay.
+    """One row of each group of near duplicates: the one with the smallest id, null ids last.
 
-    The merge join brings the rows of an id together, so that repeated ones go
+    Ids may repeat or be null, so a row is known by its id and a hash of all its
+    columns. The merge join brings equal rows together, so that repeated ones go
     without another shuffle, and the plan is the same at every size.
     """
-    groups = simhash.near_duplicates(docs)
-    first = written(groups.where("doc_id = component_id").select("doc_id").distinct(), "first")
-    return (docs.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionAll(docs.where("doc_id IS NULL")))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*docs.columns).alias("mark"))
+    groups = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text"))
+    first = written(groups.select(F.col("component_id").alias("row")).distinct(), "first")
+    return (docs.withColumn("row", row).join(first.hint("merge"), "row", "left_semi").dropDuplicates(["row"])
+            .select(*docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ MIN_TOKENS = 3  # shorter lines carry no template
 FIELD_TOKENS = 8  # only lines this long may leave a third of the rest open
 MIN_DOCS = 5
 LONG_TOKENS, LONG_DOCS = 50, 2  # nobody writes so long a line twice: two documents make it recurring
-SHARED = 0.5  # a copy has so much of its word pairs, and of those outside templates, in common with one other text
+SHARED = 0.5  # a copy has so much of its word pairs outside templates in common with one other text
 
 
 def leaves(line: Column, n: Column) -> Column:
@@ -60,13 +60,14 @@ def copies(texts: DataFrame, drops: DataFrame) -> DataFrame:
     sizes = drops.select(F.col("key").alias("partner"), F.col("words").alias("partner_words"))
     alike = F.least("words", "partner_words") >= SHARED * F.greatest("words", "partner_words")
     pairs = written(drops.join(sizes, "partner").where(alike).select("key", "partner", "drop"), "pairs")
-    own = written(texts.join(pairs, "key").dropDuplicates(["key"]), "texts")
-    others = written(texts.join(pairs.select(F.col("partner").alias("key")).distinct(), "key", "left_semi")
-                     .dropDuplicates(["key"]).select(F.col("key").alias("partner"), F.col("text").alias("other")), "texts")
-    both = own.join(others, "partner").select("key", word_pairs(F.col("text")).alias("whole"), word_pairs(F.col("other")).alias("other"),
-                                              word_pairs(without(F.col("text"), F.col("drop"))).alias("rest"))
-    same = [F.size(F.array_intersect(c, "other")) >= SHARED * F.size(c) for c in ("whole", "rest")]
-    return written(both.where(same[0] & same[1]).select("key"), "copies")
+    wanted = pairs.select("key").unionAll(pairs.select("partner")).distinct()
+    texts = written(texts.join(wanted, "key", "left_semi").dropDuplicates(["key"]), "texts")
+    rest = without(F.col("text"), F.col("drop"))
+    own = written(texts.join(pairs, "key").select("key", "partner", F.when(rest.rlike(WORD), rest).otherwise(F.col("text")).alias("own")), "texts")
+    others = texts.select(F.col("key").alias("partner"), F.col("text").alias("other"))
+    # A lambda's variable holds the pairs, which are then computed once a text.
+    same = F.exists(F.array(word_pairs(F.col("own"))), lambda p: F.size(F.array_intersect(p, word_pairs(F.col("other")))) >= SHARED * F.size(p))
+    return written(own.join(others, "partner").where(same).select("key"), "copies")
 
 
 def drop_templates(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:

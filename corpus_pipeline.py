@@ -45,12 +45,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them."""
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    taken = (mixing.mix_sources(sizes).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-             .withColumnRenamed("doc_id", "taken_id"))
-    return (docs.join(taken.hint("merge"), F.col("doc_id").eqNullSafe(F.col("taken_id")))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns))
+    """Documents as often as the mix takes them; it decides on each id, source and size."""
+    unit = ["doc_id", "source", "size"]
+    docs, columns = docs.withColumn("size", word_count(F.col("text"))), docs.columns
+    taken = (mixing.mix_sources(docs.select(*unit)).where("copies > 0").groupBy(*unit).agg(F.max("copies").alias("copies"))
+             .select(*[F.col(c).alias(f"taken_{c}") for c in unit], "copies"))
+    return (docs.join(taken.hint("merge"), [F.col(c).eqNullSafe(F.col(f"taken_{c}")) for c in unit])
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

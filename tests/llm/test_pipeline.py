@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from streamlens.llm import mixing
 
 DOCS = "doc_id long, text string, source string"
 
@@ -14,3 +15,15 @@ def test_each_group_keeps_one_row_whatever_its_ids(spark):
     df = spark.createDataFrame([(*r, "s") for r in rows], DOCS)
     got = [(r.doc_id, r.text) for r in corpus_pipeline.one_of_each_group(spark, df, "").collect()]
     assert sorted(got, key=str) == sorted([(1, a), (1, b), (None, c), (None, d)], key=str)
+
+
+def test_rows_without_id_are_mixed_one_by_one(spark):
+    rng = random.Random(2)
+    rows = [(None, "w " * rng.randrange(1, 300), rng.choice("aaabc")) for _ in range(400)]
+    df = spark.createDataFrame(rows, DOCS)
+    sizes = spark.createDataFrame([(s, t.count("w")) for _, t, s in rows], "source string, size long")
+    target = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
+    taken = dict.fromkeys(target, 0)
+    for r in corpus_pipeline.mix(spark, df, "").collect():
+        taken[r.source] += r.text.count("w")
+    assert all(abs(taken[s] - target[s]) < 0.05 * target[s] for s in target)

@@ -31,6 +31,9 @@ PATTERN = r"(?<!\w)(?:" + "|".join([
     r"(?<![.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+",  # e-mail address
     r"(?<!\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",  # IPv4 address
     r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",  # card number
+    r"\d{4}[ -]\d{6}[ -]\d{5}(?!\w)",  # card number in groups of 4, 6 and 5
+    r"\+1(?:[ ./()-]{0,3}\d){10}(?!\w)",  # telephone number of North America, always as long
+    r"\+\d(?:[ ./()-]{0,3}\d){7,14}(?!\w)",  # telephone number with country code, in any grouping
     r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{4}(?!\w)",  # telephone number
     r"\d{3}-\d{2}-\d{4}(?!\w)",  # social security number
     SECRET_NAME + r"\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,}",  # named secret
@@ -40,13 +43,14 @@ PATTERN = r"(?<!\w)(?:" + "|".join([
 SECRET = rf"^(?:{SECRET_NAME}\s*[=:]\s*[\"']?)"
 
 
-COUNTRY = r"^\+\d{1,3}[ .-]?"
+# Country codes start alike only where they are equally long, so they are known without a sign after them.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})[ .-]?"
 
 
 def canonical(entity: Column) -> Column:
     """One spelling for an entity: lower case, without country code and signs that only group digits."""
     plain = F.lower(F.regexp_replace(entity, rf"{SECRET}|{COUNTRY}", ""))
-    return F.when(plain.rlike(r"^[\d ()+-]+$"), F.regexp_replace(plain, r"[^\d]", "")).otherwise(plain)
+    return F.when(plain.rlike(r"^[\d ()+-]+$") | entity.rlike(r"^\+[\d ./()-]+$"), F.regexp_replace(plain, r"[^\d]", "")).otherwise(plain)
 
 
 def drawn(noise: Column, at: Column | int, below: int) -> Column:

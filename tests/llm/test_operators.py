@@ -189,6 +189,15 @@ def test_secrets_of_letters_only_are_replaced(spark):
     assert {t[:9] for t in got} == {"the passw", "API_KEY: "}
 
 
+def test_telephone_and_card_numbers_in_any_grouping(spark):
+    numbers = ["+14155550123", "+1 (415) 555-0123", "+33 1 42 68 53 00", "+33.1.42.68.53.00", "3782 822463 10005"]  # made up for this test
+    df = spark.createDataFrame([(i, f"call {n}, now") for i, n in enumerate(numbers)], DOCS)
+    got = [r.text[5:-5] for r in privacy.replace_entities(df).orderBy("doc_id").collect()]
+    digits = ["".join(filter(str.isdigit, n)) for n in got]
+    assert all(a != b and [len(x) for x in a.split()] == [len(x) for x in b.split()] for a, b in zip(got, numbers))
+    assert digits[0] == digits[1] and digits[2] == digits[3] and got[0][:2] == "+1" and got[2][:3] == "+33"
+
+
 def test_surrogates_of_different_entities_differ(spark):
     df = spark.createDataFrame([(i, f"Mr {a}{b}{c}en") for i, (a, b, c) in enumerate(itertools.product("BDFGKLMN", "aeiou", "bdfgklmnprst"))], DOCS)
     got = [r.text for r in privacy.replace_entities(df).collect()]

@@ -5,9 +5,10 @@ Jaccard distances keep the triangle inequality, so pivots can divide the work:
 
 1. Every shingle is a small pivot of its own, and sets that hold it lie around it. Two near sets
    share one of their rarest shingles, so each set visits the regions of its rarest ones only.
-2. A region takes the least of its sets as name; regions of one name are one. In a small region,
-   distances to a first pivot tell which sets can be near each other at all.
-3. A large region chooses more pivots. Each set goes to the nearest one, and also
+2. A region takes the least of its sets as name; regions of one name are one. There, small bitmaps give lower
+   bounds of the distances, and sets that are near no other leave before any text moves.
+3. In a small region, distances to a first pivot tell which sets have to be compared.
+4. A large region chooses more pivots. Each set goes to the nearest one, and also
    to those whose region may hold a near set of it. The new regions are joined in the same way.
 
 Only links that connect something new are kept, and regions whose sets are all connected are done.
@@ -64,15 +65,24 @@ def rarest(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]
     return shingles[:n + 1 - -(-PERCENT * n // 100)] if n else shingles, n + 1 - -(-2 * PERCENT * n // (100 + PERCENT))
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """A bitmap of about a bit a shingle, telling whether an odd number of them fall on each place.
+
+    Two bitmaps differ in no more places than their sets differ in shingles.
+    """
+    width = max(64, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else 64
+    return np.packbits(np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1).tobytes()
+
+
 def signed(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64)
 
 
 def index(docs: DataFrame, frequent: np.ndarray, n_words: int) -> DataFrame:
-    """``row, doc_id, n_shingles, id, keys, few``: what is known of each document, with a hash of its set as ``id``."""
+    """``row, doc_id, n_shingles, id, keys, few, bits``: what is known of each document, with a hash of its set as ``id``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, keys, few = [], [], [], []
+            sizes, ids, keys, few, bits = [], [], [], [], []
             for text in text_bytes(batch["text"]):
                 own = shingle_set(text, n_words)
                 chosen, enough = rarest(own, frequent)
@@ -80,13 +90,14 @@ def index(docs: DataFrame, frequent: np.ndarray, n_words: int) -> DataFrame:
                 ids.append(xxhash.xxh64_intdigest(own.tobytes()))
                 keys.append(signed(chosen))
                 few.append(enough if len(own) else 0)
+                bits.append(parities(own))
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(signed(np.array(ids, np.uint64))),
                  pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)], dtype=np.int32), pa.array(np.concatenate([np.empty(0, np.int64), *keys]))),
-                 pa.array(few, pa.int32())], ["row", "doc_id", "n_shingles", "id", "keys", "few"])
+                 pa.array(few, pa.int32()), pa.array(bits, pa.binary())], ["row", "doc_id", "n_shingles", "id", "keys", "few", "bits"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"row long, doc_id {kind}, n_shingles long, id long, keys array<long>, few int")
+    return docs.mapInArrow(run, f"row long, doc_id {kind}, n_shingles long, id long, keys array<long>, few int, bits binary")
 
 
 def frequent_shingles(docs: DataFrame, n_words: int) -> np.ndarray:
@@ -137,6 +148,45 @@ def near(shared: np.ndarray, union: np.ndarray) -> np.ndarray:
     return 100 * shared >= PERCENT * union
 
 
+def may_be_near(sizes: np.ndarray, bitmaps: list[bytes]) -> np.ndarray:
+    """Which sets of a region have another one there that :func:`parities` do not prove to be too far away."""
+    kept = np.zeros(len(sizes), bool)
+    widths = np.array([len(b) for b in bitmaps])
+    for width in np.unique(widths):
+        # Near sets differ by a fifth in size at most, so their bitmaps have one width or twice the other's; halves fold into one.
+        same, wide = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
+        both = np.concatenate((same, wide))
+        folded = np.frombuffer(b"".join(bitmaps[i] for i in wide), np.uint8).reshape(-1, 2, width)
+        bits = np.concatenate((np.frombuffer(b"".join(bitmaps[i] for i in same), np.uint8).reshape(-1, width), folded[:, 0] ^ folded[:, 1])).view(np.uint64)
+        for at, own in enumerate(same):
+            others, n, m = both[at + 1:], sizes[own], sizes[both[at + 1:]]
+            apart = np.bitwise_count(bits[at + 1:] ^ bits[at]).sum(1, dtype=np.int64)
+            found = others[((100 + PERCENT) * apart <= (100 - PERCENT) * (n + m)) & (PERCENT * np.maximum(n, m) <= 100 * np.minimum(n, m))]
+            kept[found] = True
+            kept[own] |= len(found) > 0
+    return kept
+
+
+def candidates(members: DataFrame, bitmaps: DataFrame, small_sets: int = SMALL_SETS) -> DataFrame:
+    """``members`` (``region, id, size``) without sets that are near no other of their region; ``bitmaps`` holds ``id, bits``.
+
+    Regions of more than ``small_sets`` sets stay as they are.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for _, own in groupby(rows, itemgetter(0)):
+            region, ids, sizes, bits = zip(*own)
+            kept = may_be_near(np.array(sizes), list(bits))
+            if kept.any():
+                yield pa.RecordBatch.from_arrays([pa.array(np.array(c)[kept]) for c in (region, ids, sizes)], ["region", "id", "size"])
+
+    regions = members.groupBy("region").count()
+    sized = written(members.join(regions.hint("merge"), "region"), "regions")
+    small = sized.where(F.col("count") <= small_sets).drop("count").join(bitmaps.hint("merge"), "id").select("region", "id", "size", "bits")
+    return (small.repartition("region").sortWithinPartitions("region").mapInArrow(run, "region long, id long, size long")
+            .unionAll(sized.where(F.col("count") > small_sets).select("region", "id", "size")))
+
+
 def join_region(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Pairs of positions in ``sets`` that connect all near ones.
 
@@ -270,6 +320,7 @@ def jaccard_groups(docs: DataFrame, n_words: int = WORDS, small_sets: int = SMAL
                       .where("region < last AND few").select("key", "region"), "regions")
     members = written(likely_in(keys.select("id", "size", "key"), "key", regions).join(regions.hint("merge"), "key")
                       .select("region", "id", "size").distinct(), "regions")
+    members = written(candidates(members, marked.select("id", "bits").dropDuplicates(["id"]), small_sets), "regions")
     chosen = marked.join(members.select("id").distinct().hint("merge"), "id", "left_semi").groupBy("id").agg(F.min("row").alias("row"))
     chosen = written(chosen, "texts")
     texts = likely_in(docs.select("row", "text"), "row", chosen).join(chosen.hint("merge"), "row").dropDuplicates(["row"]).select("id", "text")

@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm.common import WORD, read_rows, written
+from streamlens.llm.common import read_rows, written
 
 LEADING = 3
 MIN_TOKENS = 3  # shorter lines carry no template
 FIELD_TOKENS = 8  # only lines this long may leave a third of the rest open
 MIN_DOCS = 5
 LONG_TOKENS, LONG_DOCS = 50, 2  # nobody writes so long a line twice: two documents make it recurring
-SHARED = 0.5  # a copy has so much of its word pairs outside templates in common with one other text
+SHARED = 0.5  # a copy has so much of its text outside templates in common with one other text
 
 
 def leaves(line: Column, n: Column) -> Column:
@@ -40,11 +40,11 @@ def leaves(line: Column, n: Column) -> Column:
             .otherwise(F.array().cast("array<bigint>")))
 
 
-def word_pairs(text: Column) -> Column:
-    """Hashes of the distinct pairs of neighbouring words in ``text``; a line's last word pairs with its end."""
-    found = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(rf"{WORD}|\n"), F.lit(0))
-    pairs = F.zip_with(found, F.slice(found, 2, F.size(found)), lambda a, b: F.when(a != "\n", F.xxhash64(a, b)))
-    return F.array_distinct(F.array_compact(pairs))
+def halves(line: Column, n: Column) -> Column:
+    """Hashes of the two halves of ``line`` of ``n`` tokens, one of which an edit leaves alone; of a short line, one of it all."""
+    first = F.floor(n / 2).cast("int")
+    both = [F.xxhash64(F.lit(side), F.call_function("substring_index", line, F.lit(" "), count)) for side, count in enumerate((first, first - n))]
+    return F.when(n >= 4, F.array(*both)).otherwise(F.array(F.xxhash64(line)))
 
 
 def without(text: Column, drop: Column) -> Column:
@@ -52,22 +52,24 @@ def without(text: Column, drop: Column) -> Column:
     return F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains(drop, i)), "\n")
 
 
-def copies(texts: DataFrame, drops: DataFrame) -> DataFrame:
-    """``key`` of the texts (``key, text``) that are near copies of their ``partner`` in ``drops``.
+def copies(lines: DataFrame, drops: DataFrame) -> DataFrame:
+    """``key`` of the texts in ``drops`` (``key, partner, words, hit, drop``) that are near copies of their ``partner``.
 
-    Pages that only share boilerplate differ in the rest of their text; copies agree there too.
+    Pages that only share boilerplate differ in the rest of their lines; copies agree there too, or have
+    no other lines. ``lines`` holds hashes of all half lines, so no text is read or moved.
     """
     sizes = drops.select(F.col("key").alias("partner"), F.col("words").alias("partner_words"))
     alike = F.least("words", "partner_words") >= SHARED * F.greatest("words", "partner_words")
-    pairs = written(drops.join(sizes, "partner").where(alike).select("key", "partner", "drop"), "pairs")
-    wanted = pairs.select("key").unionAll(pairs.select("partner")).distinct()
-    texts = written(texts.join(wanted, "key", "left_semi").dropDuplicates(["key"]), "texts")
-    rest = without(F.col("text"), F.col("drop"))
-    own = written(texts.join(pairs, "key").select("key", "partner", F.when(rest.rlike(WORD), rest).otherwise(F.col("text")).alias("own")), "texts")
-    others = texts.select(F.col("key").alias("partner"), F.col("text").alias("other"))
-    # A lambda's variable holds the pairs, which are then computed once a text.
-    same = F.exists(F.array(word_pairs(F.col("own"))), lambda p: F.size(F.array_intersect(p, word_pairs(F.col("other")))) >= SHARED * F.size(p))
-    return written(own.join(others, "partner").where(same).select("key"), "copies")
+    pairs = written(drops.join(sizes.hint("merge"), "partner").where(alike).select("key", "partner", "words", "hit", "drop"), "pairs")
+    filled = lines.where("n > 0")
+    own = (filled.join(pairs.hint("merge"), "key").where((F.col("hit") >= F.col("words")) | ~F.array_contains("drop", F.col("line")))
+           .select("key", "partner", "line", "n", F.explode("halves").alias("half")))
+    others = (filled.join(pairs.select("partner").distinct().hint("merge"), F.col("key") == F.col("partner"), "left_semi")
+              .select(F.col("key").alias("partner"), F.explode("halves").alias("half")).distinct().withColumn("found", F.lit(True)))
+    matched = own.join(others.hint("merge"), ["partner", "half"], "left").groupBy("key", "line").agg(
+        F.first("n").alias("n"), F.max(F.coalesce("found", F.lit(False))).alias("found"))
+    same = F.sum(F.when(F.col("found"), F.col("n")).otherwise(0)) >= SHARED * F.sum("n")
+    return written(matched.groupBy("key").agg(same.alias("same")).where("same").select("key"), "copies")
 
 
 def drop_templates(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -83,7 +85,7 @@ def drop_templates(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     lines = (docs.where("text IS NOT NULL").select(key.alias("key"), F.posexplode(F.split("text", "\n")).alias("line", "raw"))
              .withColumn("raw", F.when(number, F.regexp_replace("raw", "[0-9]+", "0")).otherwise(F.col("raw")))
              .withColumn("n", F.when(F.col("raw") == "", 0).otherwise(spaces + 1))
-             .select("key", "line", "n", leaves(F.col("raw"), F.col("n")).alias("leaf")))
+             .select("key", "line", "n", leaves(F.col("raw"), F.col("n")).alias("leaf"), halves(F.col("raw"), F.col("n")).alias("halves")))
     lines = written(lines, "lines")
     ends = lines.select("key", "line", "n", F.explode("leaf").alias("leaf"))
     templates = written(ends.groupBy("leaf").agg(F.count_distinct("key").alias("docs"), F.first("n").alias("n"),
@@ -96,12 +98,12 @@ def drop_templates(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     times = F.count(F.when(F.col("line") == 0, 1))
     words = lines.groupBy("key").agg((F.sum("n") / times).alias("words"))
     drops = written(hits.groupBy("key", "rarest.partner").agg(F.sum("n").alias("hit"), F.collect_set("line").alias("drop"))
-                    .groupBy("key").agg(F.max(F.struct("hit", "partner"))["partner"].alias("partner"), F.flatten(F.collect_list("drop")).alias("drop"))
-                    .join(words, "key"), "drops")
-    drops = drops.join(copies(docs.select(key.alias("key"), "text"), drops), "key", "left_anti").select("key", "drop")
-    found = docs.withColumn("_key", key).join(drops, F.col("_key") == F.col("key"), "left")
-    return found.select(*[F.when(F.col("drop").isNull(), F.col("text")).otherwise(without(F.col("text"), F.col("drop"))).alias("text")
-                          if c == "text" else F.col(f"`{c}`") for c in docs.columns],
+                    .groupBy("key").agg(F.max(F.struct("hit", "partner"))["partner"].alias("partner"), F.sum("hit").alias("hit"), F.flatten(F.collect_list("drop")).alias("drop"))
+                    .join(words.hint("merge"), "key"), "drops")
+    drops = drops.join(copies(lines, drops).hint("merge"), "key", "left_anti").select("key", "drop")
+    found = docs.select(F.struct("*").alias("doc"), key.alias("key")).join(drops.hint("merge"), "key", "left")
+    text = F.when(F.col("drop").isNull(), F.col("doc.text")).otherwise(without(F.col("doc.text"), F.col("drop")))
+    return found.select(*[text.alias("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns],
                         F.coalesce(F.size("drop"), F.lit(0)).alias("dropped_lines"))
 
 

@@ -20,6 +20,7 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
 GRAM, BITS = 3, 16
+ADDING_TASKS = 32, 1  # add up the counts of all tasks in two steps
 MIN_SCORE = -0.4
 SYMBOLS = b"#*$%&|<>"
 WHITE = b" \t\n\x0b\f\r"
@@ -50,19 +51,33 @@ def repeated_lines(text: bytes) -> int:
 
 
 def gram_counts(docs: DataFrame) -> np.ndarray:
-    """How often each hashed n-gram occurs in ``docs`` (``text``); a task sends one row a bucket."""
+    """How often each hashed n-gram occurs in ``docs`` (``text``).
+
+    A task sends all its counts as one row, and a few tasks add these rows up, so their number never depends on the text.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 ** BITS, np.int64)
         for batch in batches:
             for text in text_bytes(batch["text"]):
                 total += np.bincount(hashed_ngrams(text, GRAM, BITS), minlength=2 ** BITS)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["gram", "n"])
+        yield from one_row(total)
 
-    rows = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(2 ** BITS)
-    counts[rows["gram"]] = rows["n"]
-    return counts
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(2 ** BITS, np.int64)
+        for batch in batches:
+            for counts in batch["counts"]:
+                total += np.frombuffer(counts.as_buffer(), np.int64)
+        yield from one_row(total)
+
+    def one_row(total: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if total.any():
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
+
+    counts = docs.select("text").mapInArrow(count, "counts binary")
+    for tasks in ADDING_TASKS:
+        counts = counts.repartition(tasks).mapInArrow(add, "counts binary")
+    found = counts.first()
+    return np.frombuffer(found["counts"], np.int64).astype(float) if found else np.zeros(2 ** BITS)
 
 
 def fit(corpus: DataFrame, trusted: DataFrame) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from streamlens.llm import mixing
 
@@ -27,3 +29,14 @@ def test_rows_without_id_are_mixed_one_by_one(spark):
     for r in corpus_pipeline.mix(spark, df, "").collect():
         taken[r.source] += r.text.count("w")
     assert all(abs(taken[s] - target[s]) < 0.05 * target[s] for s in target)
+
+
+def test_extra_columns_with_any_name_pass_every_stage(spark, data_root):
+    """Columns named like those the stages work with keep their values."""
+    names = ["score", "_text", "drop", "dropped_lines", "copies", "kept", "_key", "key", "row", "size", "copy", "doc", "n_words"]
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").withColumns({n: F.concat(F.lit(n), F.col("doc_id")) for n in names})
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, f"{data_root}/sf0.001")
+        assert docs.columns[-len(names):] == names
+        assert docs.where(F.expr(" OR ".join(f"`{n}` <> concat('{n}', doc_id)" for n in names))).isEmpty()
+    assert docs.count() > 50

@@ -21,6 +21,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,8 +35,8 @@ PERCENT = 80  # least share of the union that near sets have in common
 REACH = 1 - PERCENT / 100
 SLACK = 1e-9  # above the rounding error of a distance
 FREQUENT_DOCS, FREQUENT = 100, 100_000  # so many shingles, found in more documents than that, sort behind all others
-SMALL_SETS, SMALL_WORDS = 512, 4_000_000  # a region up to this size is joined in one task
-PIVOTS, MOST_PIVOTS = 16, 512  # of a large region; twice as many with every cut
+SMALL_SETS, SMALL_WORDS = 4096, 8_000_000  # a region up to this size is joined in one task
+PIVOTS, MOST_PIVOTS = 64, 512  # of a large region; twice as many with every cut
 PART_SETS = 4096  # of a large region that one task compares with the pivots
 FILTER_BITS = 26
 
@@ -227,7 +228,7 @@ def small_links(placed: DataFrame, n_words: int) -> DataFrame:
 
 
 def distances(placed: DataFrame, n_words: int) -> DataFrame:
-    """``region, id, size, pivot, away, home, linked, done``: sets of large regions with the pivots that are near enough to matter.
+    """``region, id, size, pivot, away, nearest, linked, done``: sets of large regions with the pivots that are near enough to matter.
 
     ``done`` marks the pivots themselves, which have met every set of their region.
 
@@ -257,14 +258,29 @@ def distances(placed: DataFrame, n_words: int) -> DataFrame:
                 union = sizes + len(own) - shared
                 away = 1 - shared / union
                 home, linked = int(away.argmin()), near(shared, union)
-                out += [(region, id_, len(own), int(names[p]), float(away[p]), p == home, bool(linked[p]), id_ in pivots)
+                out += [(region, id_, len(own), int(names[p]), float(away[p]), int(names[home]), bool(linked[p]), id_ in pivots)
                         for p in np.flatnonzero(away <= away[home] + 2 * REACH + SLACK).tolist()]
-            kinds = pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), *[pa.bool_()] * 3
+            kinds = pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.bool_(), pa.bool_()
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 8, kinds)],
-                                             ["region", "id", "size", "pivot", "away", "home", "linked", "done"])
+                                             ["region", "id", "size", "pivot", "away", "nearest", "linked", "done"])
 
     return (placed.repartition("region", "part").sortWithinPartitions("region", "part", "member", "id")
-            .mapInArrow(run, "region long, id long, size long, pivot long, away double, home boolean, linked boolean, done boolean"))
+            .mapInArrow(run, "region long, id long, size long, pivot long, away double, nearest long, linked boolean, done boolean"))
+
+
+def connected(pairs: pd.DataFrame) -> pd.DataFrame:
+    """``region, pivot, root`` for the pivots in ``pairs`` (``region, nearest, pivot``) of one region: connected ones share a root."""
+    root: dict[int, int] = {}
+
+    def find(a: int) -> int:
+        while root.setdefault(a, a) != a:
+            a = root[a]
+        return a
+
+    for a, b in zip(pairs["nearest"].tolist(), pairs["pivot"].tolist()):
+        a, b = find(a), find(b)
+        root[max(a, b)] = min(a, b)
+    return pd.DataFrame({"region": pairs["region"].iloc[0], "pivot": list(root), "root": [find(a) for a in root]})
 
 
 def near_links(members: DataFrame, texts: DataFrame, n_words: int = WORDS, small_sets: int = SMALL_SETS) -> DataFrame:
@@ -273,8 +289,10 @@ def near_links(members: DataFrame, texts: DataFrame, n_words: int = WORDS, small
     ``texts`` holds a text (``id, text``) for every set. Regions of up to ``small_sets`` sets are joined at once, larger ones cut first.
     """
     links, pivots = None, PIVOTS
+    members = members.withColumn("root", F.col("id"))
     while True:
-        regions = members.groupBy("region").agg(F.count("*").alias("sets"), F.sum("size").alias("words")).where("sets > 1")
+        kinds = members.groupBy("region", "root").agg(F.count("*").alias("sets"), F.sum("size").alias("words"))
+        regions = kinds.groupBy("region").agg(F.sum("sets").alias("sets"), F.sum("words").alias("words"), F.max_by("root", "sets").alias("most")).where("sets > 1")
         is_small = (F.col("sets") <= small_sets) & ((F.col("words") <= SMALL_WORDS) | (F.col("sets") == 2))
         members = written(members.join(regions.hint("merge"), "region").withColumn("small", is_small), "regions")
         found = written(small_links(members.where("small").select("region", "id").join(texts.hint("merge"), "id"), n_words), "links")
@@ -282,26 +300,32 @@ def near_links(members: DataFrame, texts: DataFrame, n_words: int = WORDS, small
         large = members.where("NOT small")
         if large.isEmpty():
             return links
-        # The sets of a region that a hash puts first become its pivots, and every part of the region gets all of them.
+        # Pivots meet all sets of their region. Those outside its largest connected group come first, as only they may need a link.
         parts = F.ceil(F.col("sets") / PART_SETS).cast("int")
-        first = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("region", "id"), "id"))
+        first = F.row_number().over(Window.partitionBy("region").orderBy(F.col("root") == F.col("most"), F.xxhash64("region", "id"), "id"))
         chosen = large.withColumn("first", first).where(F.col("first") <= pivots)
         rows = (chosen.select("region", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.lit(False).alias("member"), "id")
                 .unionAll(large.select("region", F.pmod(F.xxhash64("id"), parts).cast("int"), F.lit(True), "id")))
         measured = written(distances(rows.join(texts.hint("merge"), "id"), n_words), "distances")
-        links = links.unionAll(measured.where("linked AND id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
+        # A set links to its nearest pivot, and through it that pivot to the others near the set.
+        home = F.col("pivot") == F.col("nearest")
+        own = measured.where("linked AND id <> pivot").where(home).select(F.col("id").alias("a"), F.col("pivot").alias("b"))
+        pairs = written(measured.where("linked").select("region", "nearest", "pivot").distinct(), "links")
+        links = links.unionAll(own).unionAll(pairs.where(~home).select("nearest", "pivot"))
+        roots = pairs.groupBy("region").applyInPandas(connected, "region long, pivot long, root long").withColumnRenamed("pivot", "nearest")
         # A set may be near one of a pivot's region only if it lies within that region's radius and the reach.
-        rest = measured.where("NOT done")
+        rest = measured.where("NOT done").withColumn("home", home)
         radius = rest.where("home").groupBy("region", "pivot").agg(F.max("away").alias("radius"))
         cells = written(rest.join(radius.hint("merge"), ["region", "pivot"]).where(F.col("away") <= F.col("radius") + REACH + SLACK), "cells")
         # Where most sets would visit many pivots, cutting gains nothing: the region goes on whole, without its pivots.
         gain = cells.groupBy("region").agg((F.count("*") <= 2 * F.count_if("home")).alias("cut"))
-        cells = (cells.join(gain.hint("merge"), "region").where("cut OR home")
-                 .select(F.when(F.col("cut"), F.xxhash64("region", "pivot")).otherwise(F.col("region")).alias("region"), "id", "size"))
-        groups = components(links, "links").withColumnRenamed("node", "id")
-        named = written(cells.join(groups.hint("merge"), "id", "left").withColumn("root", F.coalesce("root", "id")), "cells")
+        near_home = F.min("away").over(Window.partitionBy("region", "id")) <= REACH + SLACK
+        named = (cells.withColumn("near_home", near_home).join(gain.hint("merge"), "region").where("cut OR home").join(roots.hint("merge"), ["region", "nearest"], "left")
+                 .select(F.when(F.col("cut"), F.xxhash64("region", "pivot")).otherwise(F.col("region")).alias("region"), "id", "size",
+                         F.when(F.col("near_home"), F.coalesce("root", "nearest")).otherwise(F.col("id")).alias("root")))
+        named = written(named, "cells")
         undone = named.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("region")
-        members = named.drop("root").join(undone.hint("merge"), "region", "left_semi")
+        members = named.join(undone.hint("merge"), "region", "left_semi")
         pivots = min(2 * pivots, MOST_PIVOTS)
 
 

@@ -65,17 +65,21 @@ def running_count(events: DataFrame, key: str, order, name: str = "running_count
             .withColumn(name, F.col("_id") + F.col("_shift")).drop("_id", "_part", "_shift"))
 
 
-def as_of_counts(events: DataFrame, probes: DataFrame, key: str, ts: str, name: str = "count") -> DataFrame:
+def as_of_counts(events: DataFrame, probes: DataFrame, key: str, ts: str, name: str = "count",
+                 amount: str | None = None) -> DataFrame:
     """For each probe row, the number of events with its ``key`` at or before its ``ts``.
 
+    An event counts once, or as often as its column ``amount`` says.
+
     ``events`` has columns ``key`` and ``ts``; probes carry any other columns that
     can be sorted, which are kept. Only events whose key some probe asks for take part,
     and events of one key and time are counted before they move.
     """
     probe_cols = [c for c in probes.columns if c not in (key, ts)]
     wanted = probes.select(key).distinct()
-    counted = (events.select(key, ts).join(wanted, key, "left_semi")
-               .groupBy(key, ts).agg(F.count(F.lit(1)).alias("_n")))
+    times = F.lit(1) if amount is None else F.col(amount)
+    counted = (events.select(key, ts, times.cast("long").alias("_n")).join(wanted, key, "left_semi")
+               .groupBy(key, ts).agg(F.sum("_n").alias("_n")))
     rows = (counted.withColumn("_probe", F.lit(False))
             .unionByName(probes.withColumns({"_n": F.lit(0).cast("long"), "_probe": F.lit(True)}),
                          allowMissingColumns=True))

@@ -213,11 +213,6 @@ def lookup_counts(sentence_rows: DataFrame, requests: DataFrame) -> DataFrame:
                           F.when(F.col("count") > 0, F.col("count")).alias("count"))
 
 
-def word_count_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Answer word-list requests with each word's live total, null when unseen."""
-    return lookup_counts(sentences(spark, base_dir), read_table(spark, base_dir, "word_requests"))
-
-
 WORD_COUNT_LOOKUP_SQL = SENTENCE_TOKENS_SQL_PREFIX + """,
 rq AS (SELECT request_id, requested_at,
               CASE WHEN args IS NULL THEN [] WHEN args <> '' AND rtrim(args, ' ') = '' THEN []
@@ -230,19 +225,13 @@ FROM rt
 """
 
 
-def lookup_totals(sentence_rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per request, the summed live totals of its words (0 when none is known)."""
-    per_token = lookup_counts(sentence_rows, requests)
+def lookup_totals(per_token: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per request, the sum of its tokens' totals in ``per_token`` (0 when none is known)."""
     sums = per_token.groupBy("request_id").agg(F.sum("count").alias("_t"))
     return requests.select("request_id").join(sums, "request_id", "left").select(
         "request_id", F.coalesce(F.col("_t"), F.lit(0)).cast("long").alias("total"))
 
 
-def merged_word_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per request, the summed live totals of its words over the two merged spouts."""
-    return lookup_totals(sentences(spark, base_dir), read_table(spark, base_dir, "word_requests"))
-
-
 MERGED_WORD_LOOKUP_SQL = SENTENCE_TOKENS_SQL_PREFIX + """,
 rq AS (SELECT request_id, requested_at,
               CASE WHEN args IS NULL THEN [] WHEN args <> '' AND rtrim(args, ' ') = '' THEN []

@@ -62,6 +62,26 @@ def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], f"{schema}, {EPOCH} long")
 
 
+def commit(spark: SparkSession, epoch_id: int, path: str) -> None:
+    """Note that all output of micro-batch ``epoch_id`` is written."""
+    spark.createDataFrame([(epoch_id,)], "epoch long").coalesce(1).write.mode("append").parquet(path)
+
+
+def newest_commit(spark: SparkSession, path: str, before: int | None = None) -> int:
+    """The newest micro-batch noted by :func:`commit` (and under ``before``); -1 if there is none.
+
+    Micro-batches run one after another, so all up to that one are committed.
+    """
+    try:
+        commits = spark.read.schema("epoch long").parquet(path)
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return -1
+    found = (commits if before is None else commits.where(F.col("epoch") < before)).agg(F.max("epoch")).first()[0]
+    return -1 if found is None else found
+
+
 def latest_by_key(changelog: DataFrame, keys, values, version: str = EPOCH) -> DataFrame:
     """The newest value of each key in a changelog (``max_by`` over the batch id)."""
     keys = [keys] if isinstance(keys, str) else list(keys)
@@ -76,4 +96,4 @@ def dedupe_stream(stream: DataFrame, ids, ts: str) -> DataFrame:
 
 
 __all__ = ["EPOCH", "run_available", "is_missing", "write_epoch", "epoch_sink", "read_epochs",
-           "latest_by_key", "dedupe_stream"]
+           "commit", "newest_commit", "latest_by_key", "dedupe_stream"]

@@ -269,18 +269,3 @@ def stream_rolling_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_rolling_word_counts")
     run_slot_counts(stream_table(spark, base_dir, "sentences"), f"{run}/changelog", f"{run}/checkpoint")
     return ticks_from_slot_changelog(spark, f"{run}/changelog")
-
-
-
-def lookup_state(requests: DataFrame, totals: DataFrame) -> DataFrame:
-    """Each request token with its word's current total from a totals snapshot (null if unseen)."""
-    from streamlens.plans.words import request_tokens
-    toks = request_tokens(requests).select("request_id", "pos", "word")
-    return toks.join(totals.select("word", "count"), "word", "left").select("request_id", "pos", "word", "count")
-
-
-def lookup_total(requests: DataFrame, totals: DataFrame) -> DataFrame:
-    """Per request, the summed totals of its known words; 0 when none is known."""
-    sums = lookup_state(requests, totals).groupBy("request_id").agg(F.sum("count").alias("_t"))
-    return requests.select("request_id").join(sums, "request_id", "left").select(
-        "request_id", F.coalesce(F.col("_t"), F.lit(0)).cast("long").alias("total"))

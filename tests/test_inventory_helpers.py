@@ -1,16 +1,13 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from streamlens.operators.relational import (count_with_lookup, counts_as_text, counts_from_text, drop_header,
                                              first_sorted, sort_rows, sum_by, union_all)
 from streamlens.plans import words
-from streamlens.streaming import words as word_streams
 
 from .conftest import rows_of
 
 
-def test_snapshot_lookup_equals_as_of_lookup_after_all_input(spark):
+def test_a_request_sums_the_totals_of_its_known_words(spark):
     base = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     # Made-up sentences and requests for the test.
     sent = spark.createDataFrame([(1, "spout_a", base, "a b a"), (2, "spout_b", base, "b c"),
@@ -19,9 +16,9 @@ def test_snapshot_lookup_equals_as_of_lookup_after_all_input(spark):
     later = base + dt.timedelta(hours=1)
     req = spark.createDataFrame([(1, later, "a a zz"), (2, later, None), (3, later, "")],
                                 "request_id long, requested_at timestamp, args string")
-    totals = words.word_totals(sent.filter(F.col("source").isin("spout_a", "spout_b")))
-    assert rows_of(word_streams.lookup_state(req, totals)) == rows_of(words.lookup_counts(sent, req))
-    assert rows_of(word_streams.lookup_total(req, totals)) == [(1, 4), (2, 0), (3, 0)]
+    totals = words.lookup_counts(sent, req)
+    assert [tuple(r)[1:] for r in totals.where("request_id = 1").orderBy("pos").collect()] == [(0, "a", 2), (1, "a", 2), (2, "zz", None)]
+    assert rows_of(words.lookup_totals(totals, req)) == [(1, 4), (2, 0), (3, 0)]
 
 
 def test_small_helpers(spark):

@@ -2,8 +2,8 @@
 
 import pytest
 
-from streamlens.plans import feed, incidents, log, objects, pairs, patterns, words
-from streamlens.streaming import feed_batches, keyed_log, lambda_views, rankings
+from streamlens.plans import feed, hotspots, incidents, log, objects, pairs, patterns, words
+from streamlens.streaming import feed_batches, incident_table, keyed_log, lambda_views, rankings, surges, word_state
 from streamlens.streaming import pairs as pair_streams
 from streamlens.streaming import words as word_streams
 
@@ -48,8 +48,8 @@ BATCH_JOBS = {
     "rolling_word_counts": (words.rolling_word_counts, words.ROLLING_WORD_COUNTS_SQL),
     "rolling_top_words": (words.rolling_top_words, words.ROLLING_TOP_WORDS_SQL),
     "slot_word_counts": (words.slot_word_counts, words.SLOT_WORD_COUNTS_SQL),
-    "word_count_lookup": (words.word_count_lookup, words.WORD_COUNT_LOOKUP_SQL),
-    "merged_word_lookup": (words.merged_word_lookup, words.MERGED_WORD_LOOKUP_SQL),
+    "word_count_lookup": (word_state.word_count_lookup, words.WORD_COUNT_LOOKUP_SQL),
+    "merged_word_lookup": (word_state.merged_word_lookup, words.MERGED_WORD_LOOKUP_SQL),
     "user_split_function": (words.user_split_function, words.USER_SPLIT_FUNCTION_SQL),
     "top_n_rankings": (objects.top_n_rankings, objects.TOP_N_RANKINGS_SQL),
     "merged_rankings": (objects.merged_rankings, objects.MERGED_RANKINGS_SQL),
@@ -57,6 +57,9 @@ BATCH_JOBS = {
     "decode_log_payloads": (log.decode_log_payloads, log.DECODE_LOG_PAYLOADS_SQL),
     "log_incident_report": (log.log_incident_report, log.LOG_INCIDENT_REPORT_SQL),
     "incident_arrival_lag": (feed.incident_arrival_lag, feed.INCIDENT_ARRIVAL_LAG_SQL),
+    "incident_current_table": (incident_table.incident_current_table, incident_table.INCIDENT_CURRENT_TABLE_SQL),
+    "offense_surge_alerts": (surges.offense_surge_alerts, surges.OFFENSE_SURGE_ALERTS_SQL),
+    "incident_hotspots": (hotspots.incident_hotspots, hotspots.INCIDENT_HOTSPOTS_SQL),
     "shard_balance_report": (log.shard_balance_report, log.SHARD_BALANCE_REPORT_SQL),
     "district_week_report": (patterns.district_week_report, patterns.DISTRICT_WEEK_REPORT_SQL),
     "repeat_incident_series": (patterns.repeat_incident_series, patterns.REPEAT_INCIDENT_SERIES_SQL),

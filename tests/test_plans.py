@@ -6,6 +6,7 @@ import io
 import pytest
 
 from streamlens.plans import feed, incidents, pairs, words
+from streamlens.streaming import word_state
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDTF",
                 "BatchEvalPythonUDTF", "ArrowEvalPythonUDTF")
@@ -40,7 +41,7 @@ def test_small_lookup_is_broadcast(spark, small_dir):
 
 
 @pytest.mark.parametrize("job", [incidents.top_offense_categories, feed.parse_line_summary, feed.incident_field_pairs,
-                                 words.word_running_count, words.rolling_top_words, words.word_count_lookup,
+                                 words.word_running_count, words.rolling_top_words, word_state.word_count_lookup,
                                  pairs.batch_pair_sums])
 def test_built_in_paths_run_no_python(spark, small_dir, job):
     plan = plan_of(job(spark, small_dir))

@@ -13,14 +13,13 @@ Layout under one store folder:
 A view's mark is the pair (newest committed micro-batch, newest arrival
 batch) it covers. Serving adds to the newest view exactly the committed
 speed rows the view does not cover, so a row is never counted twice or
-missed, even while a rebuild runs. Covered speed rows are expired by the
-manifest entry itself; nothing is deleted.
+missed, even while a rebuild runs. The manifest entry switches both at once: with
+it, the new view counts and the speed view no longer shows what that view covers. Nothing is deleted.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ from streamlens.functions.text import field
 from streamlens.operators.records import valid_feed_lines
 from streamlens.session import new_run_dir, report
 from streamlens.sources.files import read_table, stream_table
-from streamlens.streaming.runner import EPOCH, is_missing, run_available, write_epoch
+from streamlens.streaming.runner import EPOCH, is_missing, run_available, write_epochs
 
 BATCH_SECONDS = 60
 # Master table columns: the seven leading fields of an incident line.
@@ -44,29 +43,21 @@ def master_rows(records: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
                         *[field("fields", i).alias(c) for i, c in enumerate(MASTER_COLUMNS)])
 
 
-def ingest_step(root: str):
-    """``foreachBatch`` step: master rows, then speed counts, then the commit mark.
+def ingest_rows(rows: DataFrame, root: str) -> None:
+    """Write master rows and speed counts of the micro-batches that ``rows`` name, then commit these."""
+    rows = rows.persist()
+    try:
+        write_epochs(rows, f"{root}/master")
+        write_epochs(rows.groupBy(EPOCH, "batch_start", "primarytype").agg(F.count(F.lit(1)).alias("count")), f"{root}/speed")
+        rows.groupBy(EPOCH).agg(F.max("batch_start").alias("batch_start")).coalesce(1).write.mode("append").parquet(f"{root}/commits")
+    finally:
+        rows.unpersist()
 
-    The step also accepts ``newest``, the newest arrival batch of the input
-    when the caller already knows it.
-    """
-    def step(batch: DataFrame, epoch_id: int, newest=None) -> None:
-        ingest_rows(master_rows(batch), epoch_id, newest)
-
-    def ingest_rows(rows: DataFrame, epoch_id: int, newest=None, skip_empty: bool = True) -> None:
-        rows = rows.persist()
-        try:
-            if skip_empty and rows.isEmpty():
-                return
-            write_epoch(rows, epoch_id, f"{root}/master")
-            speed = rows.groupBy("batch_start", "primarytype").agg(F.count(F.lit(1)).alias("count"))
-            write_epoch(speed, epoch_id, f"{root}/speed")
-            top = newest if newest is not None else rows.agg(F.max("batch_start")).first()[0]
-            rows.sparkSession.createDataFrame([(epoch_id, top)], f"{EPOCH} long, batch_start timestamp") \
-                .write.mode("append").parquet(f"{root}/commits")
-        finally:
-            rows.unpersist()
-    step.ingest_rows = ingest_rows
+
+def ingest_step(root: str):
+    """``foreachBatch`` step: master rows, then speed counts, then the commit mark."""
+    def step(batch: DataFrame, epoch_id: int) -> None:
+        ingest_rows(master_rows(batch).withColumn(EPOCH, F.lit(epoch_id).cast("long")), root)
     return step
 
 
@@ -92,105 +83,89 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
         return None
 
 
-def committed(spark: SparkSession, root: str) -> DataFrame:
+def committed_marks(spark: SparkSession, root: str) -> tuple:
+    """The newest committed micro-batch and the newest arrival batch; nulls before the first commit."""
     commits = _read(spark, f"{root}/commits", COMMITS_SCHEMA)
-    if commits is None:
-        return spark.createDataFrame([], f"{EPOCH} long, batch_start timestamp")
-    return commits.select(EPOCH, "batch_start").distinct()
+    return (None, None) if commits is None else tuple(commits.agg(F.max(EPOCH), F.max("batch_start")).first())
 
 
-def _committed_only(df: DataFrame, spark: SparkSession, root: str, epochs=None) -> DataFrame:
-    """Rows of committed micro-batches: from the commit log, or a known list of batch ids."""
-    if epochs is not None:
-        return df.filter(F.col(EPOCH).isin(list(epochs)))
-    # One row per micro-batch: bounded by the number of batches, not by data.
-    return df.join(F.broadcast(committed(spark, root).select(EPOCH)), EPOCH, "left_semi")
+def _committed_only(df: DataFrame, root: str) -> DataFrame:
+    """Rows of committed micro-batches. They run one after another, so these are all up to the newest one."""
+    newest = committed_marks(df.sparkSession, root)[0]
+    return df.where(F.col(EPOCH) <= F.lit(-1 if newest is None else newest))
 
 
 def master_table(spark: SparkSession, root: str) -> DataFrame:
     master = _read(spark, f"{root}/master", MASTER_SCHEMA)
     if master is None:
         return spark.createDataFrame([], "batch_start timestamp, " + ", ".join(f"{c} string" for c in MASTER_COLUMNS))
-    return _committed_only(master, spark, root).select("batch_start", *MASTER_COLUMNS)
+    return _committed_only(master, root).select("batch_start", *MASTER_COLUMNS)
 
 
-def speed_rows(spark: SparkSession, root: str, epochs=None) -> DataFrame:
+def speed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """All committed speed counts, also those that a batch view covers by now."""
     speed = _read(spark, f"{root}/speed", SPEED_SCHEMA)
-    if speed is None:
-        return spark.createDataFrame([], f"batch_start timestamp, primarytype string, count long, {EPOCH} long")
-    return _committed_only(speed, spark, root, epochs)
+    return spark.createDataFrame([], SPEED_SCHEMA) if speed is None else _committed_only(speed, root)
 
 
 def speed_view(spark: SparkSession, root: str) -> DataFrame:
-    """Per arrival batch and type, the speed-layer count (partials of micro-batches summed)."""
-    return speed_rows(spark, root).groupBy("batch_start", "primarytype").agg(
+    """Per arrival batch and type, the speed-layer count of what the newest batch view does not cover."""
+    return live_speed_rows(spark, root).groupBy("batch_start", "primarytype").agg(
         F.sum("count").cast("long").alias("count"))
 
 
-def rebuild_batch_view(spark: SparkSession, root: str, mark_batch_start=None, mark_epoch=None,
-                       epochs=None) -> dict:
-    """Recount committed master rows up to the mark into a new view version; returns the mark.
+def rebuild_batch_view(spark: SparkSession, root: str) -> dict:
+    """Recount all committed master rows into a new view version and expire what it covers; returns its mark.
 
-    Without a given mark, the newest committed micro-batch and arrival batch
-    are used; ``epochs`` lists the committed micro-batches when the caller
-    knows them.
+    The mark is the newest committed micro-batch and arrival batch.
     """
-    if mark_epoch is None or mark_batch_start is None:
-        marks = committed(spark, root).agg(F.max(EPOCH).alias("e"), F.max("batch_start").alias("b")).first()
-        if marks["e"] is None:
-            raise RuntimeError("nothing is committed yet")
-        mark_epoch = marks["e"] if mark_epoch is None else mark_epoch
-        mark_batch_start = marks["b"] if mark_batch_start is None else mark_batch_start
-    mark_bs = mark_batch_start
-    master = _committed_only(_read(spark, f"{root}/master", MASTER_SCHEMA), spark, root, epochs)
+    mark_epoch, mark_bs = committed_marks(spark, root)
+    if mark_epoch is None:
+        raise RuntimeError("nothing is committed yet")
+    master = _read(spark, f"{root}/master", MASTER_SCHEMA)
     covered = master.filter((F.col(EPOCH) <= mark_epoch) & (F.col("batch_start") <= F.lit(mark_bs)))
     view = covered.groupBy("primarytype").agg(F.count(F.lit(1)).alias("count"))
     version = f"{mark_epoch}_{int(mark_bs.timestamp())}"
     view.write.mode("overwrite").parquet(f"{root}/views/version={version}")
-    spark.createDataFrame([(version, mark_epoch, mark_bs)],
-                          f"version string, mark_epoch long, mark_batch_start timestamp") \
-        .write.mode("append").parquet(f"{root}/manifest")
+    spark.createDataFrame([(version, mark_epoch, mark_bs)], MANIFEST_SCHEMA).write.mode("append").parquet(f"{root}/manifest")
     report("batch view mark", (mark_epoch, mark_bs))
     return {"version": version, "mark_epoch": mark_epoch, "mark_batch_start": mark_bs}
 
 
-def newest_view(spark: SparkSession, root: str, mark: dict | None = None):
-    """The newest complete view and its mark (or the view of a known ``mark``)."""
-    if mark is None:
-        manifest = _read(spark, f"{root}/manifest", MANIFEST_SCHEMA)
-        if manifest is None:
-            return None
-        row = manifest.orderBy(F.col("mark_epoch").desc(), F.col("mark_batch_start").desc()).first()
-        mark = {"version": row["version"], "mark_epoch": row["mark_epoch"],
-                "mark_batch_start": row["mark_batch_start"]}
-    view = spark.read.schema(VIEW_SCHEMA).parquet(f"{root}/views/version={mark['version']}")
-    return view, mark["mark_epoch"], mark["mark_batch_start"]
+def newest_mark(spark: SparkSession, root: str) -> dict | None:
+    """Version and mark of the newest complete batch view; None if there is none yet."""
+    manifest = _read(spark, f"{root}/manifest", MANIFEST_SCHEMA)
+    row = manifest and manifest.orderBy(F.col("mark_epoch").desc(), F.col("mark_batch_start").desc()).first()
+    return row.asDict() if row else None
 
 
 def batch_view(spark: SparkSession, root: str, mark: dict | None = None) -> DataFrame:
-    newest = newest_view(spark, root, mark)
-    if newest is None:
-        return spark.createDataFrame([], "primarytype string, count long")
-    return newest[0].select("primarytype", "count")
+    """The newest batch view, or the one of a known ``mark``."""
+    mark = mark or newest_mark(spark, root)
+    if mark is None:
+        return spark.createDataFrame([], VIEW_SCHEMA)
+    return spark.read.schema(VIEW_SCHEMA).parquet(f"{root}/views/version={mark['version']}").select("primarytype", "count")
 
 
-def live_speed_rows(spark: SparkSession, root: str, mark: dict | None = None, epochs=None) -> DataFrame:
-    """Committed speed rows not covered (hence not expired) by the newest batch view."""
-    rows = speed_rows(spark, root, epochs)
-    newest = newest_view(spark, root, mark)
-    if newest is None:
+def live_speed_rows(spark: SparkSession, root: str, mark: dict | None = None) -> DataFrame:
+    """Committed speed rows that the newest batch view, or the one of a known ``mark``, does not cover."""
+    mark = mark or newest_mark(spark, root)
+    rows = speed_rows(spark, root)
+    if mark is None:
         return rows
-    _, mark_epoch, mark_bs = newest
-    return rows.filter((F.col(EPOCH) > mark_epoch) | (F.col("batch_start") > F.lit(mark_bs)))
+    return rows.filter((F.col(EPOCH) > mark["mark_epoch"]) | (F.col("batch_start") > F.lit(mark["mark_batch_start"])))
 
 
-def serving_view(spark: SparkSession, root: str, mark: dict | None = None, epochs=None) -> DataFrame:
+def serving_view(spark: SparkSession, root: str, mark: dict | None = None) -> DataFrame:
     """Batch view plus the newer speed counts, per primary type.
 
-    ``mark`` names the newest view when the caller has just written it.
+    The mark is read once for both, so a rebuild that ends meanwhile cannot make a batch count twice or not at all.
     """
-    parts = live_speed_rows(spark, root, mark, epochs).select("primarytype", "count").unionByName(
-        batch_view(spark, root, mark))
+    mark = mark or newest_mark(spark, root)
+    speed = speed_rows(spark, root) if mark is None else live_speed_rows(spark, root, mark)
+    parts = speed.select("primarytype", "count")
+    if mark is not None:
+        parts = parts.unionByName(batch_view(spark, root, mark))
     return parts.groupBy("primarytype").agg(F.sum("count").cast("long").alias("count"))
 
 
@@ -227,38 +202,32 @@ def lambda_serving_view(spark: SparkSession, base_dir: str) -> DataFrame:
 def refresh_cycles(spark: SparkSession, feed: DataFrame, root: str, every: int = 10) -> DataFrame:
     """Replay the feed in arrival order: ingest ``every`` arrival batches, rebuild, serve; repeat.
 
-    Arrival batches are the 60-second intervals holding at least one record.
-    The feed is parsed once; each cycle ingests the rows of its own arrival
-    batches as one micro-batch, rebuilds the batch view up to the cycle's
-    last batch and takes the served view as of that cycle. A served view
-    reads only immutable state (its view version and the speed rows of
-    micro-batches up to the cycle), so all of them are written in one job
-    at the end, under ``cycle``.
+    Arrival batches are the 60-second intervals holding at least one record. Each is
+    a micro-batch of its own, with its own master rows, speed counts and commit; the writes of a cycle share their jobs.
+    The view served after a cycle is written right away, so neither a plan nor the driver's memory grows with the number of cycles.
     """
-    from pyspark import StorageLevel
-    minute = F.floor(F.unix_micros("arrived_at") / F.lit(BATCH_SECONDS * 1_000_000)).cast("long")
-    batches = [r[0] for r in feed.select(minute.alias("m")).distinct().orderBy("m").collect()]
+    start = F.timestamp_seconds(F.floor(F.unix_micros("arrived_at") / F.lit(BATCH_SECONDS * 1_000_000)) * BATCH_SECONDS)
+    feed.select(start.alias("batch_start")).distinct().write.parquet(f"{root}/arrivals")
+    arrivals = spark.read.schema("batch_start timestamp").parquet(f"{root}/arrivals")
     parsed = master_rows(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    step = ingest_step(root)
-    served = []
+    cycle, last = 0, None
     try:
-        for cycle, lo in enumerate(range(0, len(batches), every)):
-            first, last = batches[lo], batches[min(lo + every, len(batches)) - 1]
-            lo_ts = _dt.datetime.fromtimestamp(first * BATCH_SECONDS, _dt.timezone.utc)
-            newest = _dt.datetime.fromtimestamp(last * BATCH_SECONDS, _dt.timezone.utc)
-            part = parsed.filter(F.col("batch_start").between(F.lit(lo_ts), F.lit(newest)))
-            step.ingest_rows(part, cycle, newest, skip_empty=False)
-            done = range(cycle + 1)
-            mark = rebuild_batch_view(spark, root, newest, cycle, done)
-            served.append(serving_view(spark, root, mark, done).withColumn("cycle", F.lit(cycle).cast("int")))
+        while True:
+            later = arrivals if last is None else arrivals.where(F.col("batch_start") > F.lit(last))
+            batches = [r[0] for r in later.orderBy("batch_start").limit(every).collect()]
+            if not batches:
+                break
+            number = F.array_position(F.array(*map(F.lit, batches)), F.col("batch_start")) + (cycle * every - 1)
+            last = batches[-1]
+            ingest_rows(parsed.where(F.col("batch_start").between(F.lit(batches[0]), F.lit(last))).withColumn(EPOCH, number), root)
+            if committed_marks(spark, root)[0] is not None:
+                mark = rebuild_batch_view(spark, root)
+                serving_view(spark, root, mark).coalesce(1).write.mode("overwrite").parquet(f"{root}/served/cycle={cycle}")
+            cycle += 1
     finally:
         parsed.unpersist()
-    if served:
-        from functools import reduce
-        reduce(lambda a, b: a.unionByName(b), served).write.mode("overwrite").partitionBy("cycle") \
-            .parquet(f"{root}/served")
-    return spark.read.schema("primarytype string, count long, cycle int").parquet(f"{root}/served") \
-        .select("cycle", "primarytype", "count")
+    served = _read(spark, f"{root}/served", f"{VIEW_SCHEMA}, cycle int")
+    return (spark.createDataFrame([], f"{VIEW_SCHEMA}, cycle int") if served is None else served).select("cycle", "primarytype", "count")
 
 
 def lambda_refresh_cycle(spark: SparkSession, base_dir: str) -> DataFrame:

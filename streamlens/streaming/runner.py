@@ -39,8 +39,12 @@ def is_missing(error: AnalysisException) -> bool:
 
 def write_epoch(df: DataFrame, epoch_id: int, path: str, extra_partitions=()) -> None:
     """Write one micro-batch under ``micro_batch=<epoch_id>``, replacing that partition on replay."""
-    (df.withColumn(EPOCH, F.lit(epoch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    write_epochs(df.withColumn(EPOCH, F.lit(epoch_id).cast("long")), path, extra_partitions)
+
+
+def write_epochs(df: DataFrame, path: str, extra_partitions=()) -> None:
+    """Write rows that name their own ``micro_batch``; the partitions they fill are replaced."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(EPOCH, *extra_partitions).parquet(path))
 
 
@@ -95,5 +99,5 @@ def dedupe_stream(stream: DataFrame, ids, ts: str) -> DataFrame:
     return stream.dropDuplicates([*ids, ts])
 
 
-__all__ = ["EPOCH", "run_available", "is_missing", "write_epoch", "epoch_sink", "read_epochs",
+__all__ = ["EPOCH", "run_available", "is_missing", "write_epoch", "write_epochs", "epoch_sink", "read_epochs",
            "commit", "newest_commit", "latest_by_key", "dedupe_stream"]

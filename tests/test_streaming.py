@@ -174,9 +174,30 @@ def test_serving_equals_recount_through_rebuilds(spark):
     assert lambda_views.master_table(spark, root).count() == feed.count()
 
 
+def test_a_batch_view_expires_the_speed_rows_it_covers(spark):
+    root, feed = tempfile.mkdtemp(), _feed(spark)
+    step = lambda_views.ingest_step(root)
+    step(feed.where("feed_seq % 3 = 0"), 0)
+    first = lambda_views.speed_view(spark, root).agg(F.sum("count")).first()[0]
+    old = lambda_views.newest_mark(spark, root)
+    lambda_views.rebuild_batch_view(spark, root)
+    assert old is None and first == feed.where("feed_seq % 3 = 0").count()
+    assert lambda_views.speed_view(spark, root).isEmpty()
+    mark = lambda_views.newest_mark(spark, root)
+    step(feed.where("feed_seq % 3 = 1"), 1)
+    lambda_views.rebuild_batch_view(spark, root)
+    step(feed.where("feed_seq % 3 = 2"), 2)
+    # Readers that know the older or the newer view both see every row once.
+    for known in mark, lambda_views.newest_mark(spark, root):
+        assert lambda_views.serving_view(spark, root, known).agg(F.sum("count")).first()[0] == feed.count()
+
+
 def test_refresh_cycles_never_decrease(spark):
     feed = _feed(spark)
-    out = lambda_views.refresh_cycles(spark, feed, tempfile.mkdtemp(), every=10)
+    root = tempfile.mkdtemp()
+    out = lambda_views.refresh_cycles(spark, feed, root, every=10)
+    minutes = feed.select(F.date_trunc("minute", "arrived_at")).distinct().count()
+    assert spark.read.parquet(f"{root}/commits").select("micro_batch").distinct().count() == minutes
     cycles = {}
     for r in out.collect():
         cycles.setdefault(r.cycle, {})[r.primarytype] = r["count"]

@@ -114,7 +114,6 @@ def extend(survivors: dict[str, tuple[int, Edit]], turn: Turn | None) -> dict[st
 def repair(turns: Iterable[Turn]) -> Iterator[Edit]:
     """The cheapest edits of one conversation, in order; among equally cheap ones, those whose letters come first."""
     root = Edit(None)
-    root.hold()
     survivors = extend({"": (0, root)}, None)
     for _, way in survivors.values():
         way.hold()

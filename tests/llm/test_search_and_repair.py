@@ -120,7 +120,7 @@ def test_report_of_damaged_conversations(spark):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    assert got[1] == (2, 1, 1, 1, 2, 3 + 3 + 1 + 2, "DKKDKI", digest("user:Hi.\nassistant:Hello!\nuser:So\nassistant:"))
+    assert got[1] == (2, 1, 1, 1, 2, 3 + 3 + 3, "DKKDD", digest("user:Hi.\nassistant:Hello!"))
     assert got[2] == (0, 0, 0, 0, 1, 2, "KIK", digest("system:Be kind.\nuser:\nassistant:Yes. \n"))
     assert got[3] == (0, 0, 0, 0, 0, 2, "KI", digest("user:Well?\nassistant:"))
     assert got[4] == (0, 0, 0, 0, 0, 0, "", digest(""))

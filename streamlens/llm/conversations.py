@@ -151,6 +151,25 @@ def in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
         yield batch_of(some, schema)
 
 
+def with_faults(turns: DataFrame) -> DataFrame:
+    """``conv_id, turn, role, text, fault`` of ``turns``, each conversation in order within one partition."""
+    mark = r"[.!?][\x20\x09-\x0D]*\z"
+    again = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn")) > 1
+    fault = (F.when(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), "blank").when(F.col("again"), "duplicate")
+             .when(~F.col("text").rlike(mark), "truncated"))
+    return (turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.coalesce("role", F.lit("")).alias("role"),
+                         F.coalesce("text", F.lit("")).alias("text"))
+            .repartition("conv_id").withColumn("again", again).withColumn("fault", fault).drop("again")
+            .sortWithinPartitions("conv_id", "turn", "role", "text"))
+
+
+def repaired(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, Iterator[tuple]]]:
+    """Each conversation of :func:`with_faults` with the rows of its edits."""
+    received = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for conv_id, own in groupby(received, itemgetter(0)):
+        yield conv_id, (edit_row(conv_id, edit) for edit in repair(Turn(*row[1:]) for row in own))
+
+
 def repair_conversations(turns: DataFrame) -> DataFrame:
     """The edits that repair every conversation of ``turns`` (``conv_id, turn, role, text``), in order.
 
@@ -161,21 +180,10 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     one, null where there is none. Null roles and texts count as empty, and null ids are one conversation. The
     rows of a conversation stay together and in order within a partition.
     """
-    mark = r"[.!?][\x20\x09-\x0D]*\z"
-    again = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn")) > 1
-    fault = (F.when(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), "blank").when(F.col("again"), "duplicate")
-             .when(~F.col("text").rlike(mark), "truncated"))
-    rows = (turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.coalesce("role", F.lit("")).alias("role"),
-                         F.coalesce("text", F.lit("")).alias("text"))
-            .repartition("conv_id").withColumn("again", again).withColumn("fault", fault).drop("again")
-            .sortWithinPartitions("conv_id", "turn", "role", "text"))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        edits = ((conv_id, e) for conv_id, own in groupby(received, itemgetter(0)) for e in repair(Turn(*row[1:]) for row in own))
-        yield from in_batches((edit_row(*found) for found in edits), EDITS)
+        yield from in_batches((row for _, edits in repaired(batches) for row in edits), EDITS)
 
-    return rows.mapInArrow(run, "conv_id long, edit string, turn long, old_role string, fault string, role string, text string, cost long")
+    return with_faults(turns).mapInArrow(run, "conv_id long, edit string, turn long, old_role string, fault string, role string, text string, cost long")
 
 
 REPORT = pa.schema([("conv_id", pa.int64()), *((name, pa.int64()) for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")),
@@ -212,10 +220,9 @@ def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     edits' letters, and ``repaired_sha256`` hashes the repaired ``role:text`` lines.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edits = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        yield from in_batches((summarize(conv_id, own) for conv_id, own in groupby(edits, itemgetter(0))), REPORT)
+        yield from in_batches((summarize(conv_id, edits) for conv_id, edits in repaired(batches)), REPORT)
 
-    found = repair_conversations(turns).mapInArrow(run, "conv_id long, gaps long, blank long, duplicate long, truncated long, "
+    found = with_faults(turns).mapInArrow(run, "conv_id long, gaps long, blank long, duplicate long, truncated long, "
                                                    "illegal long, cost long, audit string, repaired_sha256 string")
     ids = conversations.select(F.col("conv_id").cast("long").alias("id")).distinct()
     counts = [F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in REPORT.names[1:7]]

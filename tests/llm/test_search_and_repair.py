@@ -124,6 +124,9 @@ def test_report_of_damaged_conversations(spark):
     assert got[2] == (0, 0, 0, 0, 1, 2, "KIK", digest("system:Be kind.\nuser:\nassistant:Yes. \n"))
     assert got[3] == (0, 0, 0, 0, 0, 2, "KI", digest("user:Well?\nassistant:"))
     assert got[4] == (0, 0, 0, 0, 0, 0, "", digest(""))
+    edits = [tuple(r)[1:] for r in cv.repair_conversations(df.where("conv_id = 2")).collect()]
+    assert edits == [("K", 0, "system", None, "system", "Be kind.", 0), ("I", None, None, None, "user", "", 2),
+                     ("K", 1, "assistant", None, "assistant", "Yes. \n", 0)]
 
 
 # ---- Jaccard join --------------------------------------------------------------------------

@@ -114,12 +114,12 @@ def speed_view(spark: SparkSession, root: str) -> DataFrame:
         F.sum("count").cast("long").alias("count"))
 
 
-def rebuild_batch_view(spark: SparkSession, root: str) -> dict:
+def rebuild_batch_view(spark: SparkSession, root: str, marks: tuple | None = None) -> dict:
     """Recount all committed master rows into a new view version and expire what it covers; returns its mark.
 
-    The mark is the newest committed micro-batch and arrival batch.
+    The mark is the newest committed micro-batch and arrival batch, as in ``marks`` where the caller has just read them.
     """
-    mark_epoch, mark_bs = committed_marks(spark, root)
+    mark_epoch, mark_bs = marks or committed_marks(spark, root)
     if mark_epoch is None:
         raise RuntimeError("nothing is committed yet")
     master = _read(spark, f"{root}/master", MASTER_SCHEMA)
@@ -219,9 +219,11 @@ def refresh_cycles(spark: SparkSession, feed: DataFrame, root: str, every: int =
                 break
             number = F.array_position(F.array(*map(F.lit, batches)), F.col("batch_start")) + (cycle * every - 1)
             last = batches[-1]
-            ingest_rows(parsed.where(F.col("batch_start").between(F.lit(batches[0]), F.lit(last))).withColumn(EPOCH, number), root)
-            if committed_marks(spark, root)[0] is not None:
-                mark = rebuild_batch_view(spark, root)
+            arrived = parsed.where(F.col("batch_start").between(F.lit(batches[0]), F.lit(last))).withColumn(EPOCH, number)
+            ingest_rows(arrived, root)
+            marks = committed_marks(spark, root)
+            if marks[0] is not None:
+                mark = rebuild_batch_view(spark, root, marks)
                 serving_view(spark, root, mark).coalesce(1).write.mode("overwrite").parquet(f"{root}/served/cycle={cycle}")
             cycle += 1
     finally:

@@ -131,12 +131,24 @@ def window_span(marks: DataFrame, key: str, ts: str, n: int, start: Column,
                 name: str = "span_seconds") -> DataFrame:
     """Whole seconds since the ``n``-th most recent mark of the key, counting this one.
 
-    Until a key has ``n`` marks the span runs from ``start``.
+    Until a key has ``n`` marks the span runs from ``start``. Marks are cut into time
+    ranges, each of which hands its last ``n - 1`` marks of a key on to later ones.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    w = Window.partitionBy(key).orderBy(ts)
-    prev = F.lag(F.col(ts), n - 1).over(w) if n > 1 else F.col(ts)
-    base = F.coalesce(prev, start)
-    micros = F.unix_micros(F.col(ts)) - F.unix_micros(base)
-    return marks.withColumn(name, F.floor(micros / F.lit(1_000_000)).cast("long"))
+    if n == 1:
+        nth = marks.withColumn("_nth", F.col(ts))
+    else:
+        ranged = _in_ranges(marks, key, [F.col(ts)])
+        in_range = Window.partitionBy(key, "_part").orderBy("_id")
+        last = Window.partitionBy(key, "_part").orderBy(F.col("_id").desc())
+        tails = (ranged.withColumn("_back", F.row_number().over(last)).where(F.col("_back") < n)
+                 .groupBy(key, "_part").agg(F.collect_list(F.struct(F.col("_id"), F.col(ts).alias("at"))).alias("_tail")))
+        # Every range with a key has a mark of it, so the n - 1 ranges before one hold all the marks it can need.
+        before = Window.partitionBy(key).orderBy("_part").rowsBetween(1 - n, -1)
+        handed = tails.withColumn("_handed", F.sort_array(F.flatten(F.collect_list("_tail").over(before)), asc=False))
+        nth = (_join_ranges(ranged.withColumns({"_own": F.lag(ts, n - 1).over(in_range), "_no": F.row_number().over(in_range)}),
+                            handed, key, "_handed")
+               .withColumn("_nth", F.when(F.col("_no") >= n, F.col("_own")).otherwise(F.get("_handed", n - 1 - F.col("_no"))["at"])))
+    micros = F.unix_micros(F.col(ts)) - F.unix_micros(F.coalesce(F.col("_nth"), start))
+    return nth.select(*marks.columns, F.floor(micros / F.lit(1_000_000)).cast("long").alias(name))

@@ -7,7 +7,7 @@ A null object or a negative count is invalid and kept out of rankings
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.operators.rankings import (check_top_n, invalid_entries, latest_entry, merge_rankings,
@@ -95,22 +95,40 @@ def interval_entries(counts: DataFrame, tick_seconds: int = 60) -> DataFrame:
     return latest_entry(valid, ["obj", "_m"], ["emitted_at", "task_id", "count"], [])
 
 
+def aligned_blocks(first: Column, last: Column) -> Column:
+    """The fewest blocks that make up ``first..last``, as structs ``(level, at)``.
+
+    A block holds the numbers ``at * 2^level`` up to ``(at + 1) * 2^level - 1``. There
+    are at most two of each level; none if ``last`` is below ``first``.
+    """
+    def of(level: Column) -> Column:
+        low, end = -F.call_function("shiftright", -first, level), F.call_function("shiftright", last + 1, level)
+        ends = F.array(F.when(low % 2 != 0, low), F.when(end % 2 != 0, end - 1))
+        return F.transform(F.filter(ends, lambda at: at.isNotNull() & (low < end)), lambda at: F.struct(level.alias("level"), at.alias("at")))
+
+    levels = F.sequence(F.lit(0), F.length(F.bin(F.greatest(last - first + 1, F.lit(1)))) - 1)
+    return F.flatten(F.transform(levels, of))
+
+
 def tick_rankings_from_entries(entries: DataFrame, last_tick: int, n: int = 5,
                                tick_seconds: int = 60) -> DataFrame:
     """Total ranking at every tick from per-interval entries.
 
     An object's entry changes only at ticks after an interval where it
     reported, so each interval's entry is held until the object's next
-    reporting interval (or the last tick) and ranked there.
+    reporting interval (or the last tick). The ticks it is held for are cut into
+    aligned blocks. Only the best ``n`` of a block can rank at a tick in it, so rows
+    do not grow with objects times ticks.
     """
     check_top_n(n)
     if tick_seconds <= 0:
         raise ValueError("tick interval must be positive")
-    from pyspark.sql import Window
     nxt = F.lead("_m").over(Window.partitionBy("obj").orderBy("_m"))
-    held = entries.withColumn("_until", F.coalesce(nxt, F.lit(last_tick)))
-    spread = held.filter(F.col("count") > 0).select(
-        "obj", "count", F.explode(F.sequence(F.col("_m") + 1, F.col("_until"))).alias("_t"))
+    held = entries.withColumn("_until", F.coalesce(nxt, F.lit(last_tick).cast("long"))).filter(F.col("count") > 0)
+    blocks = held.select("obj", "count", F.inline(aligned_blocks(F.col("_m") + 1, F.col("_until"))))
+    best = top_n_per_group(blocks, ["level", "at"], "obj", "count", n, "_rank")
+    start = lambda at: F.call_function("shiftleft", at, F.col("level"))
+    spread = best.select("obj", "count", F.explode(F.sequence(start(F.col("at")), start(F.col("at") + 1) - 1)).alias("_t"))
     ranked = top_n_per_group(spread, "_t", "obj", "count", n)
     return ranked.select(F.timestamp_seconds(F.col("_t") * tick_seconds).alias("tick"), "rank", "obj", "count")
 

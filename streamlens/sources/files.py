@@ -154,10 +154,14 @@ def stream_file_lines(spark: SparkSession, folder: str, max_files_per_trigger: i
             .option("lineSep", "\n").text(folder))
 
 
+# What identifies a topic's message, with the types.
+MESSAGE_ID = {"topic": "string", "partition": "int", "offset": "long"}
+
+
 def stream_topic(spark: SparkSession, servers: str, topic: str, start: str = "earliest") -> DataFrame:
-    """A Kafka topic's message values as text ``(value)``; the start position is kept in the checkpoint.
+    """A Kafka topic's messages: what identifies them, ``timestamp``, and ``key`` and ``value`` as bytes.
 
-    Needs the Kafka connector on the cluster's classpath.
+    The start position is kept in the checkpoint. Needs the Kafka connector on the cluster's classpath.
     """
-    return stream_lines(spark, "kafka", **{"kafka.bootstrap.servers": servers, "subscribe": topic,
-                                           "startingOffsets": start})
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": start}
+    return spark.readStream.format("kafka").options(**options).load().select(*MESSAGE_ID, "timestamp", "key", "value")

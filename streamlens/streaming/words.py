@@ -15,7 +15,7 @@ from streamlens.operators.windows import rolling_from_counts, running_count
 from streamlens.plans.words import (SENTENCE_TOKENS_SQL_PREFIX, SLOT_SECONDS, SPOUTS, WINDOW_SLOTS,
                                     latest_counts_report, split_words)
 from streamlens.session import new_run_dir
-from streamlens.sources.files import stream_table
+from streamlens.sources.files import MESSAGE_ID, stream_table
 from streamlens.streaming.runner import (dedupe_stream, epoch_sink, is_missing, latest_by_key, read_epochs,
                                          run_available, write_epoch)
 
@@ -139,7 +139,7 @@ def _prior_totals(spark: SparkSession, state_dir: str, epoch_id: int):
     return spark.read.schema("word string, total long").parquet(_slot_path(state_dir, row["slot"])), row["slot"]
 
 
-def running_count_batch(state_dir: str, out_dir: str, text: str = "sentence"):
+def running_count_batch(state_dir: str, out_dir: str, text: str = "sentence", ids=("sentence_id",), ts: str = "emitted_at"):
     """``foreachBatch`` step: number each token by its word's count so far, across batches.
 
     Totals before the batch come from the newest committed state version
@@ -154,12 +154,12 @@ def running_count_batch(state_dir: str, out_dir: str, text: str = "sentence"):
         try:
             if batch.isEmpty():
                 return
-            toks = split_words(batch, text, keep=("sentence_id", "emitted_at"))
-            order = [F.col("emitted_at"), F.col("sentence_id"), F.col("pos")]
+            toks = split_words(batch, text, keep=(*ids, ts))
+            order = [F.col(c) for c in (ts, *ids, "pos")]
             prior, prior_slot = _prior_totals(spark, state_dir, epoch_id)
             slot = 0 if prior_slot is None else (prior_slot + 1) % STATE_SLOTS
             counted = running_count(toks, "word", order, before=prior)
-            messages = counted.select("sentence_id", "pos", F.col("word").alias("key"),
+            messages = counted.select(*ids, "pos", F.col("word").alias("key"),
                                       F.col("running_count").cast("string").alias("value"))
             write_epoch(messages, epoch_id, out_dir)
             batch_totals = toks.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
@@ -175,17 +175,33 @@ def running_count_batch(state_dir: str, out_dir: str, text: str = "sentence"):
 
 
 def run_running_count(stream: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
-                      text: str = "sentence"):
-    """Emit every word occurrence with its running count; counts persist across restarts."""
-    deduped = dedupe_stream(stream.select("sentence_id", "emitted_at", text), "sentence_id", "emitted_at")
-    return run_available(deduped.writeStream.foreachBatch(running_count_batch(state_dir, out_dir, text)),
+                      text: str = "sentence", ids=("sentence_id",), ts: str = "emitted_at"):
+    """Emit every word occurrence with its running count; counts persist across restarts.
+
+    ``ids`` and ``ts`` identify a sentence; redelivered ones count once.
+    """
+    deduped = dedupe_stream(stream.select(*ids, ts, text), ids, ts)
+    return run_available(deduped.writeStream.foreachBatch(running_count_batch(state_dir, out_dir, text, ids, ts)),
                           checkpoint, "running_count")
 
 
-def read_running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Count messages read back: the decimal text value parsed as a number."""
-    return read_epochs(spark, out_dir, "sentence_id long, pos int, key string, value string").select(
-        "sentence_id", "pos", F.col("key").alias("word"), F.col("value").cast("long").alias("running_count"))
+def run_topic_count(messages: DataFrame, out_dir: str, state_dir: str, checkpoint: str):
+    """Running word count over a topic's messages, as :func:`streamlens.sources.files.stream_topic` reads them.
+
+    A message is known by its topic, partition and offset, and counted in order of its own time.
+    """
+    return run_running_count(messages, out_dir, state_dir, checkpoint, "value", tuple(MESSAGE_ID), "timestamp")
+
+
+def read_running_counts(spark: SparkSession, out_dir: str, ids: dict[str, str] | None = None) -> DataFrame:
+    """Count messages read back: the decimal text value parsed as a number.
+
+    ``ids`` names the columns that identify a sentence, with their types.
+    """
+    ids = ids or {"sentence_id": "long"}
+    schema = ", ".join(f"`{c}` {kind}" for c, kind in ids.items())
+    return read_epochs(spark, out_dir, f"{schema}, pos int, key string, value string").select(
+        *ids, "pos", F.col("key").alias("word"), F.col("value").cast("long").alias("running_count"))
 
 
 def _running_count_run(spark: SparkSession, base_dir: str, job: str, source: str | None) -> str:

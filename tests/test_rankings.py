@@ -82,6 +82,15 @@ def test_tick_rankings_reject_bad_arguments(spark, n, interval):
         tick_rankings(df, n, interval)
 
 
+def test_aligned_blocks_make_up_the_range(spark):
+    from streamlens.plans.objects import aligned_blocks
+    ranges = [(a, b) for a in range(-3, 20) for b in range(a - 1, 40)]
+    df = spark.createDataFrame(ranges, "a long, b long").withColumn("blocks", aligned_blocks(F.col("a"), F.col("b")))
+    for r in df.collect():
+        held = sorted(t for level, at in r.blocks for t in range(at << level, (at + 1) << level))
+        assert held == list(range(r.a, r.b + 1)) and len(r.blocks) <= 2 * max(1, r.b - r.a + 1).bit_length()
+
+
 def test_window_span_needs_one_mark(spark):
     from streamlens.operators.windows import window_span
     df = spark.createDataFrame([("t", 1)], "k string, ts long")

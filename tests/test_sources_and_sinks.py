@@ -92,6 +92,19 @@ def test_saved_table_takes_the_new_columns(spark):
     spark.sql("DROP TABLE saved_twice")
 
 
+def test_saved_table_is_managed_when_its_folder_outlived_the_catalog(spark):
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/saved_before"
+    spark.range(3).write.mode("overwrite").parquet(folder)  # what an earlier session left
+    for rows in ([(1, 2)], [(3, 4)]):
+        save_table(spark.createDataFrame(rows, "a int, b int"), "saved_before")
+        assert [tuple(r) for r in spark.table("saved_before").collect()] == rows
+    held = [t for t in spark.catalog.listTables() if t.name.startswith("saved_before_")]
+    assert len(held) == 2 and {t.tableType for t in held} == {"MANAGED"}
+    spark.sql("DROP VIEW saved_before")
+    for t in held:
+        spark.sql(f"DROP TABLE {t.name}")
+
+
 def test_delimited_table_round_trip(spark):
     # Made-up incident rows with a header row, commas, quotes, line breaks, blanks, empty text and nulls.
     values = [["ID"] + ["x"] * 20,

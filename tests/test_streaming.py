@@ -225,3 +225,21 @@ def test_file_lines_are_read_once_and_whole(spark):
     assert got == sorted(first + ["gamma"])
     text = stream_lines(spark, "text", folder)
     assert text.isStreaming and text.columns == ["value"]
+
+
+def test_topic_messages_feed_the_running_count_across_a_restart(spark):
+    from streamlens.sources.files import MESSAGE_ID, stream_parquet
+    from streamlens.streaming.words import read_running_counts, run_topic_count
+    root = tempfile.mkdtemp()
+    schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
+    at = [dt.datetime(2026, 1, 1, 0, 0, k) for k in range(4)]
+    # Made-up messages in the shape of a topic: two partitions use the same offsets, and one message comes twice.
+    deliveries = [[("t", 0, 0, at[0], None, b"a b a"), ("t", 1, 0, at[1], None, b"a"), ("t", 1, 1, at[1], None, None)],
+                  [("t", 1, 0, at[1], None, b"a"), ("t", 0, 1, at[2], None, "b \u00e9".encode()), ("t", 1, 2, at[3], None, b"a")]]
+    for rows in deliveries:  # each run starts anew from its checkpoint
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/topic")
+        messages = stream_parquet(spark, f"{root}/topic", 1)
+        run_topic_count(messages, f"{root}/out", f"{root}/state", f"{root}/checkpoint")
+    got = read_running_counts(spark, f"{root}/out", MESSAGE_ID).collect()
+    assert sorted((r.partition, r.offset, r.pos, r.word, r.running_count) for r in got) == [
+        (0, 0, 0, "a", 1), (0, 0, 1, "b", 1), (0, 0, 2, "a", 2), (0, 1, 0, "b", 2), (0, 1, 1, "\u00e9", 1), (1, 0, 0, "a", 3), (1, 2, 0, "a", 4)]

@@ -53,6 +53,24 @@ def test_window_span_golden(spark, n, expected):
     assert [r["span_seconds"] for r in out.collect()] == expected
 
 
+@pytest.mark.parametrize("n", [2, 5])
+def test_window_span_of_one_hot_key_over_many_ranges(spark, n):
+    base = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rng = random.Random(n)
+    times = {None: sorted(rng.sample(range(9000), 40)), "hot": sorted(rng.sample(range(9000), 900)), "rare": [7]}
+    df = spark.createDataFrame([(k, base + dt.timedelta(seconds=t)) for k, ts in times.items() for t in ts], "task string, ts timestamp")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small ranges, as of many rows
+    try:
+        got = window_span(df, "task", "ts", n, F.lit(base).cast("timestamp")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    expected = {(k, base + dt.timedelta(seconds=t)): t - (ts[i - n + 1] if i >= n - 1 else 0)
+                for k, ts in times.items() for i, t in enumerate(ts)}
+    assert len(got) == len(expected)
+    assert {(r.task, r.ts.replace(tzinfo=dt.timezone.utc)): r.span_seconds for r in got} == expected
+
+
 def _events(n=600, seed=3):
     """Made-up keyed events for the test; one key holds about 40% of them."""
     rng = random.Random(seed)

@@ -65,6 +65,17 @@ def running_count(events: DataFrame, key: str, order, name: str = "running_count
             .withColumn(name, F.col("_id") + F.col("_shift")).drop("_id", "_part", "_shift"))
 
 
+def total_before(rows: DataFrame, order, amount: str, name: str = "total_before") -> DataFrame:
+    """For each row, the sum of ``amount`` over all rows before it in ``order``, which tells rows apart."""
+    ranged = _in_ranges(rows.withColumn("_all", F.lit(0)), "_all", order)
+    per_range = (ranged.groupBy("_all", "_part").agg(F.sum(amount).alias("_sum"))
+                 .withColumn("_offset", _earlier_ranges("_all", "_sum")))
+    so_far = Window.partitionBy("_part").orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
+    counted = ranged.withColumn("_so_far", F.coalesce(F.sum(amount).over(so_far), F.lit(0)))
+    return (_join_ranges(counted, per_range, "_all", "_offset").withColumn(name, F.col("_offset") + F.col("_so_far"))
+            .drop("_all", "_id", "_part", "_so_far", "_offset"))
+
+
 def as_of_counts(events: DataFrame, probes: DataFrame, key: str, ts: str, name: str = "count",
                  amount: str | None = None) -> DataFrame:
     """For each probe row, the number of events with its ``key`` at or before its ``ts``.

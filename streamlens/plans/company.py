@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.operators.relational import dense_positions
+from streamlens.operators.windows import total_before
 from streamlens.session import report
 from streamlens.sources.files import scan_lines
 
@@ -29,10 +29,8 @@ def supervisors_listing(companies: DataFrame) -> DataFrame:
     """
     sup = F.col("supervisors")
     per_value = companies.groupBy("supervisors").agg(F.count(F.lit(1)).alias("_n"))
-    ordered = dense_positions(per_value, [sup.desc_nulls_last()], "_k")
-    from pyspark.sql import Window
-    before = F.coalesce(F.sum("_n").over(Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    positions = ordered.select(F.col("supervisors").alias("_sup"), (before + 1).alias("sort_pos"))
+    ordered = total_before(per_value, [sup.desc_nulls_last()], "_n", "_before")
+    positions = ordered.select(F.col("supervisors").alias("_sup"), (F.col("_before") + 1).alias("sort_pos"))
     return companies.join(positions,
                           companies["supervisors"].eqNullSafe(positions["_sup"])) \
         .select("name", "supervisors", "employees", F.col("sort_pos").cast("long"))
@@ -58,16 +56,15 @@ def company_report(spark: SparkSession, json_path: str, view: str = "companies")
     unreadable number of employees is null.
     """
     lines = json_objects(scan_lines(spark, json_path).where(F.trim("value") != ""))
-    seen = lines.agg(F.schema_of_variant_agg("item").alias("schema"), F.count("item").alias("companies"),
-                     F.count_if(F.col("item").isNull()).alias("invalid")).first()
+    seen = lines.agg(F.schema_of_variant_agg("item").alias("schema"), F.count_if(F.col("item").isNull()).alias("invalid")).first()
     report("inferred schema", seen["schema"])
     report("lines skipped as invalid", seen["invalid"])
-    report("companies", seen["companies"])
     companies = lines.where("item IS NOT NULL").select(
         F.try_variant_get("item", "$.Name", "string").alias("name"),
         F.try_variant_get("item", "$.No_Of_Supervisors", "string").alias("supervisors"),
         F.try_variant_get("item", "$.No_Of_Employees", "long").alias("employees"))
     register(companies, view)
+    report("companies", spark.sql(f"SELECT count(*) FROM `{view}`").first()[0])
     return supervisors_listing(companies)
 
 

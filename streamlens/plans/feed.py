@@ -15,7 +15,7 @@ from streamlens.operators.records import (INCIDENT_FIELDS, explode_lines, feed_i
                                           legacy_field_pairs, drop_short_lines,
                                           parse_lines, unpivot_fields, valid_feed_lines)
 from streamlens.functions.text import field, record_time
-from streamlens.operators.relational import count_by, small_positions, top_k
+from streamlens.operators.relational import count_by, dense_positions, top_k
 from streamlens.plans.incidents import code_rows
 from streamlens.session import new_run_dir, report
 from streamlens.sinks.files import (kv_lines, read_snapshot, report_lines, save_table,
@@ -162,8 +162,8 @@ SELECT f[6] AS primary_type, count(*) AS incident_count FROM ok GROUP BY f[6]
 def primary_type_counts_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts per primary type in case-sensitive ascending order of the type."""
     counts = type_counts(_feed(spark, base_dir))
-    # One row per primary type: a small, fixed vocabulary of offense types.
-    ranked = small_positions(counts, [F.col("primary_type").asc_nulls_last()], "pos")
+    # Types are free text, so there may be many.
+    ranked = dense_positions(counts, [F.col("primary_type").asc_nulls_last()], "pos")
     return ranked.select(F.col("pos").cast("int"), "primary_type", "incident_count")
 
 
@@ -222,7 +222,7 @@ def incident_field_reports(spark: SparkSession, base_dir: str, out_dir: str | No
     """Per-type and per-code counts of feed lines, written as text and snapshots, with code descriptions.
 
     Reports per-type counts, the top five types and counts sorted by type;
-    writes ``(type,count)`` lines, a typed snapshot and ``type<TAB>count``
+    writes ``(type,count)`` lines, a sorted table, a typed snapshot and ``type<TAB>count``
     output under one new time-stamped folder. Returns the per-code counts
     paired with every code row of the same code (unknown codes kept).
     """
@@ -230,12 +230,12 @@ def incident_field_reports(spark: SparkSession, base_dir: str, out_dir: str | No
     incidents = feed_incidents(_feed(spark, base_dir)).select("iucr", "primary_type")
     per_type = count_by(incidents.select("primary_type"), "primary_type", "incident_count").cache()
     try:
-        report("count per primary type", per_type.collect())
+        write_text(tuple_lines(per_type, "primary_type", "incident_count"), f"{out_dir}/tuples")
+        report("count per primary type", f"{per_type.count()} types in {out_dir}/tuples")
         report("top 5 primary types", top_k(per_type, [F.col("incident_count").desc(),
                                                       F.col("primary_type").asc_nulls_last()], 5).collect())
-        report("counts sorted by primary type",
-               per_type.orderBy(F.col("primary_type").asc_nulls_last()).collect())
-        write_text(tuple_lines(per_type, "primary_type", "incident_count"), f"{out_dir}/tuples")
+        write_parquet(per_type.orderBy(F.col("primary_type").asc_nulls_last()), f"{out_dir}/sorted")
+        report("counts sorted by primary type", f"{out_dir}/sorted")
         write_snapshot(per_type, f"{out_dir}/snapshot")
         write_text(kv_lines(per_type, "primary_type", "incident_count"), f"{out_dir}/kv")
     finally:

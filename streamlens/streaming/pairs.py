@@ -54,8 +54,9 @@ def number_pair_state(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_run_dir(spark, "number_pair_state")
     run_pair_counts(stream_table(spark, base_dir, "number_pairs"), root)
     run_pair_reports(stream_table(spark, base_dir, "number_pairs"), root)
-    report("batch sums", batch_sums(spark, root).count())
-    report("even tuples", read_epochs(spark, f"{root}/even", "batch_id long, tuple_pos int, a int, b int").count())
+    report("batch sums", f"{batch_sums(spark, root).count()} in {root}/batch_sums")
+    even = read_epochs(spark, f"{root}/even", "batch_id long, tuple_pos int, a int, b int")
+    report("even tuples", f"{even.count()} in {root}/even")
     return latest_by_key(read_epochs(spark, f"{root}/d_counts", "d long, tuple_count long"), "d", ["tuple_count"])
 
 

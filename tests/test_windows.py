@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from streamlens.operators.windows import as_of_counts, rolling_counts, running_count, window_span
+from streamlens.operators.windows import as_of_counts, rolling_counts, running_count, total_before, window_span
 
 # Golden sequences for a single key: (slots, events per slot, count reported per tick; None = no row).
 ROLLING_VECTORS = [
@@ -71,6 +71,12 @@ def test_window_span_of_one_hot_key_over_many_ranges(spark, n):
     assert {(r.task, r.ts.replace(tzinfo=dt.timezone.utc)): r.span_seconds for r in got} == expected
 
 
+def test_total_before_over_many_ranges(spark):
+    df = spark.range(500).select(F.col("id").alias("k"), (F.col("id") % 7).alias("n"))
+    got = {r.k: r.t for r in total_before(df, [F.col("k").desc()], "n", "t").collect()}
+    assert got == {k: sum(i % 7 for i in range(k + 1, 500)) for k in range(500)}
+
+
 def _events(n=600, seed=3):
     """Made-up keyed events for the test; one key holds about 40% of them."""
     rng = random.Random(seed)

@@ -43,20 +43,24 @@ def byte_ranks(vocabulary: str) -> dict[bytes, int]:
 
 
 def encoder(vocabulary: str):
-    """A function from text to ids: those of the tokenizer file, with special strings as plain text.
+    """A function from text to ids: those of the tokenizer file, which knows some special strings.
 
     The same merges run several times faster here than in the library the file
-    belongs to; a probe makes sure that both give the same ids.
+    belongs to, which reads only texts with such a string; a probe makes sure that both give the same ids.
     """
     import tiktoken
     from tokenizers import Tokenizer
 
     fast = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=byte_ranks(vocabulary), special_tokens={})
     plain = Tokenizer.from_str(vocabulary)
-    plain.encode_special_tokens = True
-    if fast.encode_ordinary(PROBE) != plain.encode(PROBE, add_special_tokens=False).ids:
-        return lambda text: plain.encode(text, add_special_tokens=False).ids
-    return fast.encode_ordinary
+    special = [t["content"] for t in json.loads(vocabulary)["added_tokens"]]
+    exact = lambda text: plain.encode(text, add_special_tokens=False).ids
+    if fast.encode_ordinary(PROBE) != exact(PROBE):
+        return exact
+
+    def fast_where_plain(text: str) -> list[int]:
+        return exact(text) if any(s in text for s in special) else fast.encode_ordinary(text)
+    return fast_where_plain
 
 
 class Windows:

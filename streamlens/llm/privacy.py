@@ -2,22 +2,30 @@
 
 Every entity gets a keyed surrogate of its own type: digits become digits,
 letters letters of the same case, addresses stay valid, card numbers keep their
-check digit, and names keep title, gender and script. Equal entities, also when
+check digit, and names keep gender and script. Equal entities, also when
 written differently, get equal surrogates in all documents. Surrogates of
 different entities are checked for collisions, with each other and with real
 entities, and drawn again until all are distinct.
+
+A title shows that a name follows. Given and family names are entities of their
+own, and a name found once is replaced wherever it stands in the same document,
+so "Mr John Smith", "Dr Smith" and "John Smith" keep one family name.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.llm.common import read_rows, written
 
-KEY = "corpus-surrogates"  # default only; give each corpus a secret of its own
+KEY_SETTING = "spark.streamlens.surrogates.key"  # secret from which surrogates are drawn
+LAST_DRAW = 60  # entities that still share a surrogate after so many draws keep it
 MALE = ["Mr", "Sir", "Herr", "Monsieur", "Señor", "Господин"]
 FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Господиня", "Госпожа"]
+NEUTRAL = ["Dr", "Prof", "Professor", "Доктор", "Профессор"]
 NAMES = {  # given names by script and gender
     ("latin", "male"): ["Adam", "Bruno", "David", "Felix", "Hugo", "Leo", "Martin", "Oscar", "Paul", "Simon"],
     ("latin", "female"): ["Alma", "Clara", "Diana", "Emma", "Julia", "Laura", "Nora", "Olivia", "Rosa", "Vera"],
@@ -25,7 +33,13 @@ NAMES = {  # given names by script and gender
     ("cyrillic", "female"): ["Алла", "Вера", "Дарья", "Елена", "Ирина", "Лидия", "Мария", "Нина", "Ольга", "Юлия"]}
 SYLLABLES = {"latin": ["ba", "den", "fo", "gar", "hel", "kin", "lo", "mar", "nor", "pet", "ri", "sol", "ta", "ven", "wil", "zan"],
              "cyrillic": ["ба", "вен", "гор", "дел", "зан", "кин", "ло", "мар", "нор", "пет", "ри", "сол", "та", "фо", "хел", "шин"]}
-TITLE = "|".join(sorted(MALE + FEMALE, key=len, reverse=True))
+ENDING = {("latin", "male"): "us", ("latin", "female"): "a", ("cyrillic", "male"): "ий", ("cyrillic", "female"): "ия"}
+TITLE = "|".join(sorted(MALE + FEMALE + NEUTRAL, key=len, reverse=True))
+NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{L}+(?:-\p{Lu}\p{L}+)*+"
+TITLED = rf"(?<!\w)(?:(?:{TITLE})\.? )++{NAME}(?: {NAME})?"
+# What a name is, the surest reading last; written before it, it tells equal words of different use apart.
+FAMILY, GIVEN, WOMAN, MAN = "1 family:", "2 given:", "3 woman:", "4 man:"
+PART = r"^\d \w+:"
 SECRET_NAME = "(?i:password|passwd|token|secret|api[_-]?key)"
 PATTERN = r"(?<!\w)(?:" + "|".join([
     r"(?<![.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+",  # e-mail address
@@ -38,7 +52,6 @@ PATTERN = r"(?<!\w)(?:" + "|".join([
     r"\d{3}-\d{2}-\d{4}(?!\w)",  # social security number
     SECRET_NAME + r"\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,}",  # named secret
     r"(?=[A-Za-z_]{0,40}\d)[A-Za-z0-9_]{16,}+",  # key or account number: a long run with a digit
-    rf"(?:{TITLE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",  # name with a title
 ]) + ")"
 SECRET = rf"^(?:{SECRET_NAME}\s*[=:]\s*[\"']?)"
 
@@ -63,16 +76,27 @@ def pick(options: list[str], number: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, options)), number + 1)
 
 
+def names_in(text: Column) -> Column:
+    """Names in ``text`` that follow a title, each once, as their use and the name itself."""
+    def parts(found: Column) -> Column:
+        title = F.regexp_extract(found, rf"^(?:(?:{TITLE})\.? )++", 0)
+        names = F.split(F.substr(found, F.length(title) + 1), " ")
+        is_of = lambda titles: title.rlike(rf"(?:^| )(?:{'|'.join(titles)})\.? ")
+        use = F.when(is_of(FEMALE), WOMAN).when(is_of(MALE), MAN).otherwise(GIVEN)
+        return F.transform(names, lambda name, i: F.concat(F.when(i == F.size(names) - 1, FAMILY).otherwise(use), name))
+
+    return F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(TITLED), F.lit(0)), parts)))
+
+
 def other_name(entity: Column, noise: Column, attempt: Column) -> Column:
-    """A name of the same gender and script, as many words long; later attempts have longer surnames."""
-    title = F.regexp_extract(entity, rf"^(?:{TITLE})\.? ", 0)
-    words = F.size(F.split(F.substr(entity, F.length(title) + 1), " "))
-    female = F.regexp_replace(title, r"[. ]", "").isin(FEMALE)
+    """A name of the same use, gender and script; later attempts have longer ones."""
+    female = entity.startswith(WOMAN) | (entity.startswith(GIVEN) & (drawn(noise, 50, 2) == 0))
 
     def of(script: str) -> Column:
-        given = F.when(female, pick(NAMES[script, "female"], drawn(noise, 0, 10))).otherwise(pick(NAMES[script, "male"], drawn(noise, 0, 10)))
-        family = F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), attempt + 3), lambda k: pick(SYLLABLES[script], drawn(noise, k, 16))), ""))
-        return F.concat(title, F.when(words > 1, F.concat(given, F.lit(" "), family)).otherwise(family))
+        made = lambda n: F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), n), lambda k: pick(SYLLABLES[script], drawn(noise, k, 16))), ""))
+        given = lambda gender: (F.when(attempt == 0, pick(NAMES[script, gender], drawn(noise, 0, 10)))
+                                .otherwise(F.concat(made(attempt + 1), F.lit(ENDING[script, gender]))))
+        return F.when(entity.startswith(FAMILY), made(attempt + 3)).when(female, given("female")).otherwise(given("male"))
 
     return F.when(entity.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
 
@@ -124,10 +148,11 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
         e, noise = s["entity"], s["own"]
         address = F.array_join(F.transform(F.array(*map(F.lit, range(4))), lambda k: drawn(noise, k, 256).cast("string")), ".")
         host = F.substring_index(e, "@", -1)
-        mail = F.concat(other_characters(F.substring_index(e, "@", 1), noise), F.lit("@"),
+        longer = F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda k: F.when(k > 3, pick(list("aeiou"), drawn(noise, k, 5))).otherwise("")), "")
+        mail = F.concat(other_characters(F.substring_index(e, "@", 1), noise), longer, F.lit("@"),
                         other_characters(F.substring_index(host, ".", 1), s["host"]), F.regexp_replace(host, r"^[^.]+", ""))
         return (F.when(e.rlike(r"^[\w.+-]+@"), mail).when(e.rlike(r"^\d+(\.\d+){3}$"), address)
-                .when(e.rlike(rf"^(?:{TITLE})\.? \p{{Lu}}"), other_name(e, noise, attempt))
+                .when(e.rlike(PART), other_name(e, noise, attempt))
                 .when(e.rlike(r"^[\d -]{13,}$"), other_number(e, noise)).otherwise(other_characters(e, noise)))
 
     # A lambda's variable holds the hashes, which are then computed once an entity.
@@ -135,46 +160,73 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
 
 
 def redraws(entities: DataFrame, key: str) -> DataFrame:
-    """``name, attempt`` of the entities (``entity``) whose first surrogate is not theirs alone."""
+    """``name, attempt`` of the entities (``entity``) whose first surrogate is not theirs alone.
+
+    A type can have more entities than surrogates, such as short numbers; drawing ends at ``LAST_DRAW``.
+    """
     known = written(entities.groupBy(canonical(F.col("entity")).alias("name")).agg(F.min("entity").alias("entity"))
                     .withColumn("attempt", F.lit(0)), "privacy")
-    real = known.select(F.col("name").alias("made"))
+    real = known.select(F.regexp_replace("name", PART, "").alias("made")).distinct()
     while True:
-        drawn_now = known.withColumn("made", canonical(surrogate(F.col("entity"), F.col("attempt"), key)))
+        drawn_now = known.withColumn("made", F.element_at(F.transform(F.array(surrogate(F.col("entity"), F.col("attempt"), key)), canonical), 1))
         owner = drawn_now.groupBy("made").agg(F.min(F.struct("attempt", "name")).alias("owner"))
         taken = F.coalesce(F.col("is_real"), F.lit(False)) | (F.col("owner.name") != F.col("name"))
         judged = (drawn_now.join(owner, "made").join(real.withColumn("is_real", F.lit(True)), "made", "left")
                   .select("name", "entity", F.when(taken, F.col("attempt") + 1).otherwise(F.col("attempt")).alias("attempt"), taken.alias("again")))
         judged = written(judged, "privacy")
         known = judged.drop("again")
-        if judged.where("again").isEmpty():
+        if judged.where(F.col("again") & (F.col("attempt") < LAST_DRAW)).isEmpty():
             return known.where("attempt > 0").select("name", "attempt")
 
 
-def replace_entities(docs: DataFrame, key: str = KEY) -> DataFrame:
+def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every entity in ``text`` replaced, and ``entities``, their number.
 
+    ``key`` is a secret: whoever knows it can test guesses against the surrogates.
     Null texts stay null and have no entities; texts without entities, other
     columns and row order stay as they are. Equal rows get equal results.
     """
     # All entities but names and named secrets hold one of a few characters; most texts need no closer look.
-    hint = F.col("text").rlike(f"[0-9@]|{SECRET_NAME}") | F.greatest(*[F.contains("text", F.lit(t)) for t in MALE + FEMALE])
-    found = F.when(hint, F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))).otherwise(F.array().cast("array<string>"))
-    doc = F.xxhash64("text", F.length("text"))
-    seen = written(docs.select(doc.alias("doc"), F.explode(F.array_distinct(found)).alias("entity")), "privacy")
+    titled = F.greatest(*[F.contains("text", F.lit(t)) for t in MALE + FEMALE + NEUTRAL])
+    none = F.array().cast("array<string>")
+    names = F.when(titled, names_in(F.col("text"))).otherwise(none)
+    plain = F.transform("_names", lambda e: F.regexp_replace(e, PART, ""))
+    spelled = F.array_sort(F.array_union(plain, F.transform(plain, F.upper)), lambda a, b: F.length(b) - F.length(a))
+    pattern = F.when(F.size("_names") > 0, F.concat(F.lit(PATTERN + r"|(?<!\w)(?:"), F.array_join(spelled, "|"), F.lit(r")(?!\w)"))).otherwise(PATTERN)
+    hint = (F.size("_names") > 0) | F.col("text").rlike(f"[0-9@]|{SECRET_NAME}")
+
+    def entity(found: Column) -> Column:
+        """What was found, with the surest use of a name before it."""
+        use = F.array_max(F.filter("_names", lambda e: F.lower(F.regexp_replace(e, PART, "")) == F.lower(found)))
+        return F.coalesce(use, found)
+
+    held = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")  # safe from columns of any name
+    rows = (docs.select(held, F.col("text"), F.xxhash64("text", F.length("text")).alias("_doc"), names.alias("_names"))
+            .withColumn("_pattern", pattern)
+            .withColumn("_found", F.when(hint, F.regexp_extract_all("text", "_pattern", F.lit(0))).otherwise(none))
+            .withColumn("_entities", F.when(F.size("_names") > 0, F.transform("_found", entity)).otherwise(F.col("_found"))))
+    seen = written(rows.select(F.col("_doc").alias("doc"), F.explode(F.array_distinct("_entities")).alias("entity")), "privacy")
     again = redraws(seen.select("entity").distinct(), key)
     special = (seen.withColumn("name", canonical(F.col("entity"))).join(again, "name").groupBy("doc")
                .agg(F.map_from_entries(F.collect_set(F.struct("name", "attempt"))).alias("attempts")))
-    joined = docs.withColumn("_doc", doc).withColumn("_found", found).join(written(special, "privacy"), F.col("_doc") == F.col("doc"), "left")
-    attempt = lambda e: F.coalesce(F.element_at("attempts", canonical(e)), F.lit(0))
-    new = F.transform("_found", lambda e: surrogate(e, attempt(e), key))
-    between = F.split("text", PATTERN, -1)
-    text = F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    joined = rows.join(written(special, "privacy"), F.col("_doc") == F.col("doc"), "left")
+
+    def replaced(found: Column, e: Column) -> Column:
+        new = surrogate(e, F.coalesce(F.element_at("attempts", canonical(e)), F.lit(0)), key)
+        each = F.array(F.struct(new.alias("text"), (e.rlike(PART) & (found == F.upper(found))).alias("loud")))
+        return F.element_at(F.transform(each, lambda x: F.when(x["loud"], F.upper(x["text"])).otherwise(x["text"])), 1)
+
+    between = F.split("text", F.col("_pattern"), -1)
+    text = F.array_join(F.flatten(F.zip_with(between, F.zip_with("_found", "_entities", replaced), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     text = F.when(F.size("_found") > 0, text).otherwise(F.col("text"))
-    return joined.select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
+    return joined.select(*[text.alias("text") if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns],
                          F.greatest(F.size("_found"), F.lit(0)).alias("entities"))
 
 
 def private_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's text with personal data replaced."""
-    return replace_entities(read_rows(spark, base_dir, "documents", "doc_id", "text"))
+    """Every document's text with personal data replaced.
+
+    The secret comes from the session's setting ``KEY_SETTING``. Without one, each run draws its own.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(16)
+    return replace_entities(read_rows(spark, base_dir, "documents", "doc_id", "text"), key)

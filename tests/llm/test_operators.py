@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import json
 import random
 
 import numpy as np
@@ -147,7 +148,10 @@ def test_packing_keeps_every_id_once(spark, odd):
     from tokenizers import Tokenizer
     vocabulary = packing.read_vocabulary()
     plain = Tokenizer.from_str(vocabulary)
-    assert packing.encoder(vocabulary).__name__ == "encode_ordinary"  # the probe agreed
+    encode = packing.encoder(vocabulary)
+    assert encode.__name__ == "fast_where_plain"  # the probe agreed
+    special = json.loads(vocabulary)["added_tokens"][0]
+    assert encode(f"a{special['content']}b") == [*encode("a"), special["id"], *encode("b")]
     got = packing.pack(odd.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), vocabulary).toPandas()
     for doc, rows in got.sort_values("start").groupby("doc_id"):
         want = plain.encode(ODD_TEXTS[doc] or "", add_special_tokens=False).ids + [0]
@@ -184,7 +188,7 @@ def test_surrogates_keep_type_and_identity(spark):
 
 def test_secrets_of_letters_only_are_replaced(spark):
     texts = ["the password=correcthorse was here", "API_KEY: batterystaple"]  # made up for this test
-    got = [r.text for r in privacy.replace_entities(spark.createDataFrame([*enumerate(texts)], DOCS)).collect()]
+    got = [r.text for r in privacy.replace_entities(spark.createDataFrame([*enumerate(texts)], DOCS), "test key").collect()]
     assert not any(s in t for s in ("correcthorse", "batterystaple") for t in got)
     assert {t[:9] for t in got} == {"the passw", "API_KEY: "}
 
@@ -192,15 +196,39 @@ def test_secrets_of_letters_only_are_replaced(spark):
 def test_telephone_and_card_numbers_in_any_grouping(spark):
     numbers = ["+14155550123", "+1 (415) 555-0123", "+33 1 42 68 53 00", "+33.1.42.68.53.00", "3782 822463 10005"]  # made up for this test
     df = spark.createDataFrame([(i, f"call {n}, now") for i, n in enumerate(numbers)], DOCS)
-    got = [r.text[5:-5] for r in privacy.replace_entities(df).orderBy("doc_id").collect()]
+    got = [r.text[5:-5] for r in privacy.replace_entities(df, "test key").orderBy("doc_id").collect()]
     digits = ["".join(filter(str.isdigit, n)) for n in got]
     assert all(a != b and [len(x) for x in a.split()] == [len(x) for x in b.split()] for a, b in zip(got, numbers))
     assert digits[0] == digits[1] and digits[2] == digits[3] and got[0][:2] == "+1" and got[2][:3] == "+33"
 
 
+def test_one_person_keeps_one_name_in_a_document(spark):
+    # Made-up people for this test.
+    text = ("Mr John Smith came. Mr Smith left. SMITH's car; Dr John Smith wrote; John Smith signed. "
+            "Frau Dr. O'Hara-Lund met Ms Anna Smith, and Anna left. Smithson stayed, ann@x.org too.")
+    df = spark.createDataFrame([(1, text, "a", "b"), (2, "Ms Smith, Smith", "a", "b"), (3, "Smith", None, None)], DOCS + ", _doc string, attempts string")
+    got = {r.doc_id: r for r in privacy.replace_entities(df, "test key").collect()}
+    new = got[1].text
+    john, smith = new.split()[1:3]
+    smith = smith.strip(".")
+    anna = new.split("met Ms ")[1].split()[0]
+    assert new.startswith(f"Mr {john} {smith} came. Mr {smith} left. {smith.upper()}'s car; Dr {john} {smith} wrote; {john} {smith} signed. Frau Dr. ")
+    assert f" met Ms {anna} {smith}, and {anna} left. Smithson stayed, " in new and len({john, smith, anna}) == 3
+    assert not any(x in new for x in ("John", "Smith ", "SMITH", "Hara", "Lund", "Anna", "ann@"))
+    assert got[2].text == f"Ms {smith}, {smith}" and got[3].text == "Smith"
+    assert (got[1]["_doc"], got[1].attempts, got[2].entities) == ("a", "b", 2)
+
+
+def test_surrogates_run_out_without_end(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    df = spark.createDataFrame([(i, f"{c}@made.example") for i, c in enumerate(letters)], DOCS)  # every short address is taken
+    got = {r.text for r in privacy.replace_entities(df, "test key").collect()}
+    assert len(got) == 26 and not got & {r.text for r in df.collect()}
+
+
 def test_surrogates_of_different_entities_differ(spark):
     df = spark.createDataFrame([(i, f"Mr {a}{b}{c}en") for i, (a, b, c) in enumerate(itertools.product("BDFGKLMN", "aeiou", "bdfgklmnprst"))], DOCS)
-    got = [r.text for r in privacy.replace_entities(df).collect()]
+    got = [r.text for r in privacy.replace_entities(df, "test key").collect()]
     assert len(set(got)) == len(got) and not {r.text for r in df.collect()} & set(got)
 
 

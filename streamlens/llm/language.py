@@ -13,13 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm.common import hashed_ngrams, read_rows
+from streamlens.llm.common import hashed_ngrams, read_rows, written
 
 UNKNOWN = "und"
-TRAIN_DOCS = 5_000  # at most so many labelled documents of each language are learned from
+TRAIN_DOCS = 5_000  # about so many labelled documents of each language are learned from
 GRAM, BITS = 3, 16
 AMBIGUOUS = 0.8  # a score below this flags the prediction
 # Anything but letters counts as a space; bytes of other scripts stay.
@@ -122,9 +122,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def sample_of_each(labelled: DataFrame, rows: int) -> DataFrame:
-    """Up to ``rows`` rows (``doc_id, lang``) of every language, however rare, chosen by a hash of the id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return labelled.withColumn("_no", F.row_number().over(order)).where(F.col("_no") <= rows).drop("_no")
+    """About ``rows`` rows (``doc_id, lang``) of every language, or all where there are fewer.
+
+    A hash of the id decides, so reruns agree and no language has to go through one task.
+    """
+    share = labelled.groupBy("lang").agg((rows / F.count(F.lit(1))).alias("_share"))
+    return labelled.join(share, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("_share") * 1_000_000).drop("_share")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,7 +135,7 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_rows(spark, base_dir, "documents", "doc_id", "text")
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
     labelled = read_rows(spark, base_dir, "documents", "doc_id", "lang").where("lang IS NOT NULL").where(fold != 2)
-    sample = docs.join(sample_of_each(labelled, TRAIN_DOCS), "doc_id")
+    sample = docs.join(written(sample_of_each(labelled, TRAIN_DOCS), "language"), "doc_id")
     found = identify(docs, fit(sample))
     return found.select("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"),
                         "lang_pred", "score", "ambiguous")

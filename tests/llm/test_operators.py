@@ -92,6 +92,12 @@ def test_near_duplicate_groups(spark, odd):
     assert simhash.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_rare_languages_are_sampled_whole(spark):
+    df = spark.range(60_000).selectExpr("id AS doc_id", "if(id % 20000 = 7, 'rare', 'common') AS lang")
+    got = {r["lang"]: r["count"] for r in language.sample_of_each(df, 5000).groupBy("lang").count().collect()}
+    assert got["rare"] == 3 and 4500 < got["common"] < 5500
+
+
 def test_languages_of_held_out_rows(spark, odd):
     rng = random.Random(3)
     stock = {"xx": ["kala", "vesi", "talo", "metsä"], "yy": ["strom", "hrad", "krk", "vlk"], "zz": ["luna", "sole", "mare", "fiore"]}

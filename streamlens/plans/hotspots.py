@@ -9,19 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.plans.incidents import data_incidents
 from streamlens.sources.files import read_table
 
 CELL_FEET = 1000
 
 
-def located_incidents(records: DataFrame) -> DataFrame:
-    """``cell_x, cell_y`` of every incident with readable coordinates; repeated rows count once."""
+def incident_points(records: DataFrame, *also: str) -> DataFrame:
+    """``id, x, y`` and the columns ``also`` of every incident with readable coordinates; repeated rows count once."""
     def digits(name: str) -> Column:
         return F.when(F.col(name).rlike(r"\A[0-9]{1,9}\z"), F.col(name).try_cast("long"))
 
-    points = (records.where(F.upper("id") != "ID").select("id", digits("x_coordinate").alias("x"), digits("y_coordinate").alias("y"))
-              .where("x IS NOT NULL AND y IS NOT NULL").distinct())
-    return points.select(F.floor(F.col("x") / CELL_FEET).alias("cell_x"), F.floor(F.col("y") / CELL_FEET).alias("cell_y"))
+    return (data_incidents(records).select("id", digits("x_coordinate").alias("x"), digits("y_coordinate").alias("y"), *also)
+            .where("x IS NOT NULL AND y IS NOT NULL").distinct())
+
+
+def located_incidents(records: DataFrame) -> DataFrame:
+    """``cell_x, cell_y`` of every incident with readable coordinates."""
+    return incident_points(records).select(F.floor(F.col("x") / CELL_FEET).alias("cell_x"), F.floor(F.col("y") / CELL_FEET).alias("cell_y"))
 
 
 def cells_in_reach(cell: str, low: int, high: int) -> Column:
@@ -62,7 +67,7 @@ def incident_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 INCIDENT_HOTSPOTS_SQL = """
 WITH p AS (SELECT DISTINCT id, CAST(x_coordinate AS BIGINT) AS x, CAST(y_coordinate AS BIGINT) AS y FROM incident_records
-           WHERE upper(id) <> 'ID' AND regexp_full_match(x_coordinate, '[0-9]{1,9}') AND regexp_full_match(y_coordinate, '[0-9]{1,9}')),
+           WHERE upper(coalesce(id, '')) <> 'ID' AND regexp_full_match(x_coordinate, '[0-9]{1,9}') AND regexp_full_match(y_coordinate, '[0-9]{1,9}')),
 c AS (SELECT x // 1000 AS cell_x, y // 1000 AS cell_y, count(*) AS c FROM p GROUP BY ALL),
 e AS (SELECT min(cell_x) AS x0, max(cell_x) AS x1, min(cell_y) AS y0, max(cell_y) AS y1 FROM c),
 g AS (SELECT x AS cell_x, y AS cell_y, coalesce(c, 0) AS c

@@ -2,7 +2,8 @@
 
 import pytest
 
-from streamlens.plans import feed, hotspots, incidents, log, objects, pairs, patterns, words
+from streamlens.plans import (feed, hotspots, incidents, log, merged, objects, pairs, patterns, profile, repeats,
+                              suggestions, words, zones)
 from streamlens.streaming import feed_batches, incident_table, keyed_log, lambda_views, rankings, surges, word_state
 from streamlens.streaming import pairs as pair_streams
 from streamlens.streaming import words as word_streams
@@ -60,6 +61,11 @@ BATCH_JOBS = {
     "incident_current_table": (incident_table.incident_current_table, incident_table.INCIDENT_CURRENT_TABLE_SQL),
     "offense_surge_alerts": (surges.offense_surge_alerts, surges.OFFENSE_SURGE_ALERTS_SQL),
     "incident_hotspots": (hotspots.incident_hotspots, hotspots.INCIDENT_HOTSPOTS_SQL),
+    "incident_export_profile": (profile.incident_export_profile, profile.INCIDENT_EXPORT_PROFILE_SQL),
+    "merged_incident_table": (merged.merged_incident_table, merged.MERGED_INCIDENT_TABLE_SQL),
+    "next_word_suggestions": (suggestions.next_word_suggestions, suggestions.NEXT_WORD_SUGGESTIONS_SQL),
+    "patrol_zones": (zones.patrol_zones, zones.PATROL_ZONES_SQL),
+    "near_repeat_report": (repeats.near_repeat_report, repeats.NEAR_REPEAT_REPORT_SQL),
     "shard_balance_report": (log.shard_balance_report, log.SHARD_BALANCE_REPORT_SQL),
     "district_week_report": (patterns.district_week_report, patterns.DISTRICT_WEEK_REPORT_SQL),
     "repeat_incident_series": (patterns.repeat_incident_series, patterns.REPEAT_INCIDENT_SERIES_SQL),

@@ -25,9 +25,11 @@ from streamlens.llm.graph import components
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
-LONG_LIST = 2048  # a longer list is split by two more bytes of its fingerprints
+LONG_LIST = 2048  # a longer list is split by more of its fingerprints' bits
+BYTES = [0xFF << 8 * p for p in range(8)]
+HALF_BYTES = [0xF << 4 * p for p in range(16)]
 # Any five of eight positions hold three of the first four or of the last four.
-TRIPLES = [*combinations(range(4), 3), *combinations(range(4, 8), 3)]
+TRIPLES = [sum(three) for half in (BYTES[:4], BYTES[4:]) for three in combinations(half, 3)]
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -59,11 +61,22 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fp long")
 
 
-def positional_key(positions: tuple[int, ...]):
-    """The bytes of ``fp`` at ``positions`` with the positions themselves, as one hashable long pair."""
-    mask = sum(0xFF << 8 * p for p in positions)
-    mask -= (mask >> 63) << 64
-    return F.struct(F.lit(sum(1 << p for p in positions)).alias("at"), F.col("fp").bitwiseAND(F.lit(mask)).alias("bytes"))
+def signed(mask: int) -> int:
+    """The 64 bits of ``mask`` as a signed long."""
+    return mask - (mask >> 63 << 64)
+
+
+def split_by(masks: list[int], parts: list[int], more: int) -> tuple[list[int], list[tuple[int, int]]]:
+    """Masks that hold ``more`` of the ``parts`` beside one of ``masks``: all of them, and which belong to which."""
+    pairs = [(m, m | sum(new)) for m in masks for new in combinations([p for p in parts if not p & m], more)]
+    return sorted({finer for _, finer in pairs}), pairs
+
+
+def listed(prints: DataFrame, pairs: list[tuple[int, int]]) -> DataFrame:
+    """``prints`` (``fp`` and the mask ``at`` of its list) in the lists of all finer masks that ``pairs`` names for it."""
+    finer = prints.sparkSession.createDataFrame([(signed(a), signed(b)) for a, b in pairs], "at long, finer long")
+    found = prints.join(F.broadcast(finer), "at")  # the same few masks for any input
+    return found.select(F.col("finer").alias("at"), F.col("fp").bitwiseAND(F.col("finer")).alias("bytes"), "fp").distinct()
 
 
 def list_links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,15 +115,16 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a, b`` that connect all of ``prints`` (distinct ``fp``) within ``max_bits`` of each other."""
     if not 0 <= max_bits <= 3:
         raise ValueError("the index guarantees links of up to 3 differing bits")
-    same = Window.partitionBy("key")
-    lists = (prints.select("fp", F.explode(F.array(*map(positional_key, TRIPLES))).alias("key"))
-             .withColumn("n", F.count("*").over(same)).where("n > 1"))
-    short = lists.where(F.col("n") <= LONG_LIST)
-    # Five shared bytes hold two more than the three of the key: list the long ones by all five.
-    finer = [F.when(F.col("key.at") == sum(1 << p for p in three),
-                    F.array(*[positional_key((*three, *two))
-                              for two in combinations(sorted({*range(8)} - {*three}), 2)])) for three in TRIPLES]
-    long = (lists.where(F.col("n") > LONG_LIST).select("fp", F.explode(F.coalesce(*finer)).alias("key")).distinct())
+    def sized(lists: DataFrame) -> DataFrame:
+        return lists.withColumn("n", F.count("*").over(Window.partitionBy("at", "bytes"))).where("n > 1")
+
+    keys = F.array(*[F.struct(F.lit(signed(m)).alias("at"), F.col("fp").bitwiseAND(F.lit(signed(m))).alias("bytes")) for m in TRIPLES])
+    lists = sized(prints.select("fp", F.inline(keys)))
+    # Near fingerprints share five bytes, two more than the three of the key. Of the six half-bytes left,
+    # three bits touch three at most. Lists by all of these differ in 12 bits, so none is longer than 4,096.
+    fives, five_of = split_by(TRIPLES, BYTES, 2)
+    long = sized(listed(lists.where(F.col("n") > LONG_LIST), five_of))
+    longest = listed(long.where(F.col("n") > LONG_LIST), split_by(fives, HALF_BYTES, 3)[1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Lists arrive whole and sorted; the last one of a batch may go on in the next.
@@ -129,11 +143,11 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
     def linked(df: DataFrame) -> DataFrame:
-        flat = df.select("key.at", "key.bytes", "fp")
-        return (flat.repartition("at", "bytes").sortWithinPartitions("at", "bytes", "fp")
+        return (df.select("at", "bytes", "fp").repartition("at", "bytes").sortWithinPartitions("at", "bytes", "fp")
                 .mapInArrow(run, "a long, b long"))
 
-    return linked(short.select("key", "fp")).unionAll(linked(long.select("key", "fp")))
+    short = F.col("n") <= LONG_LIST
+    return linked(lists.where(short)).unionAll(linked(long.where(short))).unionAll(linked(longest))
 
 
 def with_end(batches: Iterator) -> Iterator:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.plans.incidents import data_incidents
@@ -16,10 +16,10 @@ def column_profile(rows: DataFrame) -> DataFrame:
     value once a task, and a value that fills most rows costs no more than a rare one.
     """
     cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in rows.columns]))
-    values = (rows.select(cells.alias("cell")).groupBy("cell.column_name", "cell.value").agg(F.count(F.lit(1)).alias("n")))
+    values = rows.select(cells.alias("cell")).groupBy("cell.column_name", "cell.value").agg(F.count(F.lit(1)).alias("n"))
     value, n, filled = F.col("value"), F.col("n"), F.col("value") != ""
 
-    def rows_where(condition) -> F.Column:
+    def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
 
     top = F.min(F.when(filled, F.struct((-n).alias("fewer"), "value")))

@@ -1,19 +1,26 @@
 """User-supplied functions as Spark stages.
 
 Built-in column expressions are always preferred; these wrappers exist for
-logic a user writes in Python. Each runs vectorized over Arrow batches
-(pandas UDFs, ``mapInPandas``, ``applyInPandas``) or as a Python table
-function, never row-at-a-time in a plain Python UDF.
+logic a user writes in Python. Each runs over Arrow batches (pandas UDFs,
+``mapInPandas``, ``mapInArrow``) or as a Python table function, never
+row-at-a-time in a plain Python UDF.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
 from typing import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructField, StructType
+
+HELD_KEYS = 100_000  # partial results a task of apply_combiner keeps before it hands them on
 
 
 def apply_function(df: DataFrame, fn: Callable[..., pd.Series], inputs, output: str,
@@ -49,49 +56,56 @@ def apply_table_function(df: DataFrame, fn: Callable, input_col: str, keys, sche
     return spark.sql(f"SELECT {key_list}, u.* FROM {{src}} t, LATERAL {name}(t.`{input_col}`) u", src=df)
 
 
+def _key_values(column: pa.Array) -> list:
+    """A key column as Python values that are equal only where Spark's are."""
+    if pa.types.is_timestamp(column.type):
+        column = column.cast(pa.int64())  # local times repeat when clocks go back
+    values = column.to_pylist()
+    return [math.nan if v != v else v for v in values] if pa.types.is_floating(column.type) else values
+
+
 def apply_combiner(df: DataFrame, keys, value: str, zero, combine: Callable, name: str,
                    value_type: str = "long") -> DataFrame:
     """Fold ``value`` per key with an associative ``combine`` starting from ``zero``.
 
-    Each task folds its own rows into one partial per key (``mapInPandas``);
-    partials are then shuffled by key and folded again (``applyInPandas``).
-    A group in the second step holds at most one partial per input task, so
-    a hot key never gathers its raw rows in one place. Null values are
+    Each task folds its own rows into one partial per key, and hands its
+    partials on whenever it holds ``HELD_KEYS`` of them. The partials of a key
+    are then gathered in one row and folded again, many keys to an Arrow
+    batch. A hot key never gathers its raw rows in one place. Null values are
     skipped; a key whose values are all null folds to ``zero``.
     """
-    keys = list(keys)
-    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields
-                           if f.name in keys)
-    schema = f"{key_schema}, `{name}` {value_type}"
-
-    def fold(values: pd.Series):
-        acc = zero
-        for v in values.tolist():
-            acc = combine(acc, v)
-        return acc
-
-    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
-        for b in batches:
-            for k, g in b.groupby(keys, dropna=False, sort=False):
-                k = k if isinstance(k, tuple) else (k,)
-                part = fold(g.loc[g["_known"], value])
-                acc[k] = combine(acc[k], part) if k in acc else part
-        if acc:
-            rows = [list(k) + [v] for k, v in acc.items()]
-            yield pd.DataFrame(rows, columns=keys + [name])
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = zero
-        for v in pdf[name]:
-            total = combine(total, int(v) if value_type in ("long", "bigint", "int") else v)
-        return pd.DataFrame([list(pdf.iloc[0][keys]) + [total]], columns=keys + [name])
-
-    # A null would turn its whole batch of integers into floating-point numbers.
-    filler = F.lit("0").cast(df.schema[value].dataType)
-    values = df.select(*keys, F.coalesce(F.col(value), filler).alias(value), F.col(value).isNotNull().alias("_known"))
-    partial = values.mapInPandas(partials, schema)
-    return partial.groupBy(*keys).applyInPandas(merge, schema)
+    keys = [c for c in df.columns if c in set(keys)]
+    rows = df.select(*keys, F.col(value).alias(name))
+    schema = StructType([*rows.schema.fields[:-1], StructField(name, DataType.fromDDL(value_type))])
+    total_type = to_arrow_type(schema[name].dataType)
+
+    def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict = {}
+
+        def table() -> pa.RecordBatch:
+            columns = [pa.array(c, pa.int64()).cast(t) if pa.types.is_timestamp(t) else pa.array(c, t)
+                       for c, t in zip(zip(*held), types)]
+            return pa.RecordBatch.from_arrays([*columns, pa.array(list(held.values()), total_type)], names=[*keys, name])
+
+        for batch in batches:
+            types = [c.type for c in batch.columns[:-1]]
+            for k, v in zip(zip(*map(_key_values, batch.columns[:-1])), batch.columns[-1].to_pylist()):
+                acc = held.get(k, zero)
+                held[k] = acc if v is None else combine(acc, v)
+            if len(held) >= HELD_KEYS:
+                yield table()
+                held.clear()
+        if held:
+            yield table()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals = [reduce(combine, (p[name] for p in parts), zero) for parts in batch.columns[-1].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(totals, total_type)], names=[*keys, name])
+
+    # Structs, because a collected list leaves out plain nulls.
+    gathered = rows.mapInArrow(partials, schema).groupBy(*keys).agg(F.collect_list(F.struct(name)).alias(name))
+    return gathered.mapInArrow(merge, schema)
 
 
 def apply_transform(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:

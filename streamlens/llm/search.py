Vector search: send queries through the impact index in batches

Symptom: nearest_vectors spent nearly all its time in Python, one query and one segment of the index at a time.
Evidence: on 51,282 vectors (0.02 GB) it took 2,085 CPU seconds a GB; the stage that searches the index took 40 task seconds. A query against 12,820 vectors took 8.8 ms, nearly all of it in adding about 200 segments by row number.
Fix: a segment is now a row over all vectors, and one matrix product adds the segments between two levels of impact for 64 queries. Order by impact, the proof that ends the search and the exact scores of what is left are kept; 32-bit rounding counts as impact still left, so results are the same.
Effect: at 0.6 GB of input CPU 307 -> 203 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 33 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 14836 -> 1846 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 1269 -> 147 s, peak JVM execution memory of a task 415 -> 415 MB; with hot keys, at 0.6 GB of input CPU 328 -> 185 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 40 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -5,11 +5,14 @@ their size, cut into segments. For a query, a segment's impact is at most its
 weight in that dimension times the segment's largest value. Segments add to the
 scores of their vectors by descending impact. That stops only when the impacts
 left provably cannot lift any but a few vectors into the top k; those few are
-then scored exactly.
+then scored exactly. Queries go through the index in batches: one matrix product
+adds, for each of them, all segments between two levels of impact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,44 +25,54 @@ SCALE = 64
 SEGMENTS = 4  # of a dimension
 CHECKS = 0.08, 0.04, 0.02  # shares of the whole possible impact left when a proof is tried
 BLOCK = 16_384  # vectors a block indexes, and queries that meet it at once, on average
+BATCH = 64  # queries that go through an index together
 
 
 class ImpactIndex:
-    """Segmented postings of ``vectors`` (integers, rows x dimensions)."""
+    """Segmented postings of ``vectors`` (integers, rows x dimensions).
+
+    A segment is stored as a row over all vectors, with 0 for those it does not hold.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors.astype(np.int64)
-        cuts = np.linspace(0, len(vectors), min(SEGMENTS, len(vectors)) + 1).astype(int)
-        self.segments = [(d, rows, column[rows]) for d, column in enumerate(self.vectors.T)
-                         for rows in np.split(np.argsort(-np.abs(column), kind="stable"), cuts[1:-1])]
-        self.largest = np.array([np.abs(values).max() for _, _, values in self.segments]).reshape(-1, len(cuts) - 1)
-
-    def top(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best vectors but ``own``; equal scores go to the smaller id."""
-        query = query.astype(np.int64)
-        possible = np.flatnonzero(self.ids != own)
-        if len(possible) > k:
-            impact = self.largest * np.abs(query)[:, None]
-            order = np.argsort(-impact, axis=None, kind="stable")
-            # A dimension's segments come in their own order, so what it may still add is its next impact.
-            coming = np.append(impact[:, 1:], np.zeros((len(impact), 1), np.int64), axis=1)
-            left = impact[:, 0].sum() - np.cumsum((impact - coming).ravel()[order])
-            score = np.zeros(len(self.ids), np.int64)
-            done = 0
-            for stop in np.searchsorted(-left, -left[0] * np.array(CHECKS)).tolist() + [len(order)]:
-                for at in order[done:stop].tolist():
-                    d, rows, values = self.segments[at]
-                    score[rows] += query[d] * values
-                done = max(done, stop)
-                slack = left[done - 1] if done else impact[:, 0].sum()
-                some = score[possible]
-                bar = np.partition(some, len(some) - k)[len(some) - k] - slack  # k vectors surely reach it
-                possible = possible[some + slack >= bar]
-                if len(possible) <= max(2 * k, len(self.ids) // 16):
-                    break
-        exact = self.vectors[possible] @ query
-        best = np.lexsort((self.ids[possible], -exact))[:k]
-        return self.ids[possible[best]], exact[best]
+        self.ids, self.vectors = ids, vectors.astype(np.int64, copy=False)
+        rows, dimensions = vectors.shape
+        cuts = np.linspace(0, rows, min(SEGMENTS, rows) + 1).astype(int)
+        self.segments = np.zeros((dimensions, len(cuts) - 1, rows), np.float32)
+        self.largest = np.zeros((dimensions, len(cuts) - 1))
+        for d, column in enumerate(self.vectors.T):
+            for s, held in enumerate(np.split(np.argsort(-np.abs(column), kind="stable"), cuts[1:-1])):
+                self.segments[d, s, held] = column[held]
+                self.largest[d, s] = np.abs(column[held]).max()
+
+    def top(self, queries: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per query its own id repeated, and ids and scores of the ``k`` best vectors with other ids; equal scores go to the smaller id."""
+        # Scores and impacts are shares of the most that the query could score.
+        weights = queries / np.maximum(1, np.abs(queries) @ self.largest[:, 0])[:, None]
+        impact = np.abs(weights)[:, :, None] * self.largest
+        rounding = 2 * np.finfo(np.float32).eps * impact[0].size
+        scores = np.where(self.ids == own[:, None], np.float32(-np.inf), np.float32(0))
+        kth = max(0, len(self.ids) - k)
+        above = np.inf
+        for share in *CHECKS, 0:
+            level = share / len(self.largest)
+            added = np.where((impact > level) & (impact <= above), weights[:, :, None], 0).astype(np.float32)
+            scores += added.reshape(len(added), -1) @ self.segments.reshape(-1, len(self.ids))
+            # A vector has one posting a dimension, so the largest segment left bounds what the dimension may still add.
+            slack = np.where(impact > level, 0, impact).max(axis=2).sum(axis=1) + rounding
+            bar = np.partition(scores, kth, axis=1)[:, kth] - slack  # k vectors surely reach it
+            possible = scores >= (bar - slack)[:, None]
+            proven = (possible.sum(axis=1) <= max(2 * k, len(self.ids) // 16)) | (share == 0)
+            for q in np.flatnonzero(proven):
+                rows = np.flatnonzero(possible[q])
+                rows = rows[self.ids[rows] != own[q]]
+                exact = self.vectors[rows] @ queries[q]
+                best = np.lexsort((self.ids[rows], -exact))[:k]
+                yield np.full(len(best), own[q]), self.ids[rows[best]], exact[best]
+            if proven.all():
+                return
+            queries, own, weights, impact, scores = (x[~proven] for x in (queries, own, weights, impact, scores))
+            above = level
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = TOP_K, block: int = BLOCK) -> DataFrame:
@@ -83,13 +96,13 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = TOP_K, block: i
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_vectors - 1)))))
 
     def meet(some: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [(np.empty(0, np.int64),) * 3]
         if len(some):
             index = ImpactIndex(some["vec_id"].to_numpy(), np.stack(some["v"].to_numpy()))
-            for own, v in zip(asked["vec_id"], asked["v"]):
-                ids, scores = index.top(np.asarray(v), own, k)
-                found.append(pd.DataFrame({"query_id": own, "vec_id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
+            for at in range(0, len(asked), BATCH):
+                batch = asked.iloc[at:at + BATCH]
+                found += index.top(np.stack(batch["v"].to_numpy()), batch["vec_id"].to_numpy(), k)
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     keys = "block", "queries"
     best = (left.groupBy(*keys).cogroup(right.groupBy(*keys))

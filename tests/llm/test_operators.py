@@ -289,6 +289,28 @@ def test_search_equals_brute_force(spark):
     assert len(search.top_matches(df.where("vec_id < 3"), df.where("vec_id < 3"), k=5).collect()) == 6
 
 
+def test_a_batch_of_queries_gets_exact_scores_of_any_size():
+    rng = np.random.default_rng(4)
+    for most in 2, 60, 10 ** 8:  # many equal scores; scores that a 32-bit float rounds
+        v, ids = rng.integers(-most, most + 1, (300, 5)), rng.integers(0, 250, 300)  # some ids come twice
+        v[:20] = 0
+        asked = np.arange(0, 300, 4)
+        found = {}
+        for own, near, scores in search.ImpactIndex(ids, v).top(v[asked], ids[asked], 7):
+            found.setdefault(own[0], []).append([*zip(near, scores)])
+        for q in asked:
+            best = sorted((-int(v[q] @ v[i]), ids[i]) for i in range(300) if ids[i] != ids[q])[:7]
+            assert [(i, -s) for s, i in best] in found[ids[q]]
+
+
+def test_search_leaves_out_vectors_without_an_id_or_a_finite_component(spark, tmp_path):
+    rows = [(0, [1.0, 0.5]), (20, [0.5, 1.0]), (1, [1.0, 1.0]), (1, [-1.0, 0.0]), (None, [9.0, 9.0]), (2, None), (3, [None, 1.0]),
+            (4, [float("nan"), 1.0]), (40, [float("inf"), 1.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = {(r.query_id, r["rank"], r.vec_id, r.score) for r in search.nearest_vectors(spark, str(tmp_path)).collect()}
+    assert got == {(0, 1, 1, 6144), (0, 2, 20, 4096), (0, 3, 1, -4096), (20, 1, 1, 6144), (20, 2, 0, 4096), (20, 3, 1, -2048)}
+
+
 def test_toxicity_of_held_out_rows(spark, odd):
     rng = random.Random(9)
     stock = [a + b for a in ("ka", "lo", "mi", "ru", "te") for b in ("bel", "dor", "fin", "gam", "hul")]

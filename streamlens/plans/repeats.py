@@ -14,6 +14,7 @@ from streamlens.plans.hotspots import CELL_FEET, incident_points
 from streamlens.sources.files import read_table
 
 DAYS = 14
+BLOCK = 4  # cells along a side of the blocks in which neighbouring cells meet
 PAIRS = "decimal(38,0)"  # a count of pairs grows with the square of the incidents
 
 
@@ -26,39 +27,58 @@ def dated_incidents(records: DataFrame) -> DataFrame:
 
 
 def day_pairs(counts: DataFrame, groups: list[str], n: str = "n", others: str = "n") -> DataFrame:
-    """``primary_type, days_apart, pairs`` of the incidents in the same group of ``counts`` (one row a group and day).
+    """``primary_type, days_apart, pairs`` of the incidents in the same group of ``counts`` (one row with ``n`` a group and day).
 
     ``others`` are the incidents that those in ``n`` pair up with. ``days_apart`` -1 stands for pairs any number of days apart.
     """
     by_day = Window.partitionBy(*groups).orderBy("day")
-    own = F.col(n).cast(PAIRS)
-
-    def met(frame) -> Column:
-        return own * F.coalesce(F.sum(others).over(frame), F.lit(0)).cast("decimal(18,0)")
-
-    # A pair on one day is found from both sides, and every incident finds itself.
-    same_day = met(by_day.rangeBetween(0, 0)) - own
-    later = [met(by_day.rangeBetween(d, d)) for d in range(1, DAYS + 1)]
-    any_day = met(Window.partitionBy(*groups)) - own
-    wide = counts.select("primary_type", same_day.alias("p0"), *[p.alias(f"p{d}") for d, p in enumerate(later, 1)], any_day.alias("p_1"))
-    sums = wide.groupBy("primary_type").agg(*[F.sum(c).alias(c) for c in wide.columns[1:]])
-    half = lambda c: (F.col(c) / 2).cast(PAIRS)
-    rows = [F.struct(F.lit(-1).alias("days_apart"), half("p_1").alias("pairs")), F.struct(F.lit(0).alias("days_apart"), half("p0").alias("pairs")),
-            *[F.struct(F.lit(d).alias("days_apart"), F.col(f"p{d}").cast(PAIRS).alias("pairs")) for d in range(1, DAYS + 1)]]
+    soon = F.collect_list(F.struct("day", F.col(others).alias("n"))).over(by_day.rangeBetween(0, DAYS))
+    ever = F.sum(others).over(by_day.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    # A day has at most nine counts, one from each cell around, so ``met`` stays short however many incidents there are.
+    # Every incident finds itself, which is no pair.
+    itself = F.struct("day", F.lit(-1).cast("long").alias("n"))
+    any_day = F.struct(F.lit(None).cast("long").alias("day"), (ever - 1).alias("n"))
+    met = F.concat(soon, F.array(itself, any_day))
+    pairs = (counts.select("primary_type", "day", F.col(n).alias("n"), met.alias("met")).where("n > 0")
+             .select("primary_type", "day", "n", F.explode("met").alias("met"))
+             .select("primary_type", F.coalesce(F.col("met.day") - F.col("day"), F.lit(-1)).cast("int").alias("days_apart"),
+                     (F.col("n").cast(PAIRS) * F.col("met.n").cast("decimal(18,0)")).alias("pairs")))
+    apart = range(-1, DAYS + 1)
+    sums = pairs.groupBy("primary_type").pivot("days_apart", [*apart]).agg(F.sum("pairs"))
+    found = {d: F.coalesce(F.col(str(d)), F.lit(0)) for d in apart}
+    # A pair on one day, or on any day, is found from both sides.
+    rows = [F.struct(F.lit(d).alias("days_apart"), (n / 2 if d < 1 else n).cast(PAIRS).alias("pairs")) for d, n in found.items()]
     return sums.select("primary_type", F.inline(F.array(*rows)))
 
 
+def neighbourhoods(cells: DataFrame, group: list[str]) -> DataFrame:
+    """The counts of ``cells``, each in its own cell and the eight around it as ``around``, and in its own also as ``n``.
+
+    Cells meet their neighbours in square blocks, whose rows share a partition. Only cells at the edge of a block go to others
+    too, so counts are not moved nine times. They multiply after that; partitions are therefore not merged by their size before.
+    """
+    def blocks(cell: str) -> Column:
+        return F.explode(F.sequence(F.floor((F.col(cell) - 1) / BLOCK), F.floor((F.col(cell) + 1) / BLOCK)))
+
+    def reached(cell: str, block: str) -> Column:
+        first = F.col(block) * BLOCK
+        return F.explode(F.sequence(F.greatest(F.col(cell) - 1, first), F.least(F.col(cell) + 1, first + BLOCK - 1)))
+
+    block = [*group, "block_x", "block_y"]
+    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = cells.withColumn("block_x", blocks("cell_x")).withColumn("block_y", blocks("cell_y")).repartition(partitions, *block)
+    own = F.when((F.col("to_x") == F.col("cell_x")) & (F.col("to_y") == F.col("cell_y")), F.col("n")).otherwise(0)
+    return (placed.withColumn("to_x", reached("cell_x", "block_x")).withColumn("to_y", reached("cell_y", "block_y"))
+            .select(*block, F.col("to_x").alias("cell_x"), F.col("to_y").alias("cell_y"), "day", own.alias("n"), F.col("n").alias("around")))
+
+
 def near_and_all(incidents: DataFrame, *also: str) -> tuple[DataFrame, DataFrame]:
     """Pairs in one cell or touching cells, and all pairs, of incidents of one type that agree in the columns ``also``."""
     group = ["primary_type", *also]
     cells = incidents.groupBy(*group, "cell_x", "cell_y", "day").agg(F.count(F.lit(1)).alias("n"))
-    steps = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]))
-    own = F.when((F.col("step.dx") == 0) & (F.col("step.dy") == 0), F.col("n")).otherwise(0)
-    around = (cells.withColumn("step", steps)
-              .groupBy(*group, (F.col("cell_x") + F.col("step.dx")).alias("cell_x"), (F.col("cell_y") + F.col("step.dy")).alias("cell_y"), "day")
-              .agg(F.sum(own).alias("n"), F.sum("n").alias("around")))
     days = cells.groupBy(*group, "day").agg(F.sum("n").alias("n"))
-    return day_pairs(around, [*group, "cell_x", "cell_y"], "n", "around"), day_pairs(days, group)
+    return (day_pairs(neighbourhoods(cells, group), [*group, "block_x", "block_y", "cell_x", "cell_y"], "n", "around"),
+            day_pairs(days, group))
 
 
 def near_repeats(incidents: DataFrame) -> DataFrame:

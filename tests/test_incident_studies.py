@@ -1,5 +1,9 @@
 """Merged incidents and near repeats on a few rows made up for the test."""
 
+import itertools
+import random
+import re
+from collections import Counter
 from datetime import date, timedelta
 
 from streamlens.plans import merged, repeats
@@ -27,3 +31,16 @@ def test_near_repeats_count_pairs_of_different_incidents(spark):
     assert (got[0].near_pairs, got[0].expected, got[0].ratio) == (0, 2 * 2 / 5, 0)
     assert (got[1].near_pairs, got[1].expected, got[1].ratio) == (0, 0, None)
     assert repeats.near_repeats(df.limit(0)).isEmpty()
+
+
+def test_near_pairs_are_found_across_blocks_of_cells(spark):
+    rng = random.Random(6)
+    rows = [(rng.choice("AB"), rng.randrange(20), rng.randrange(20), rng.randrange(20)) for _ in range(300)]  # blocks meet at every fourth cell
+    near, _ = repeats.near_and_all(spark.createDataFrame(rows, "primary_type string, cell_x long, cell_y long, day long"))
+    # Incidents are counted per cell and day; after that, neighbours and days need no shuffle by cell.
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*cell_x", near._jdf.queryExecution().executedPlan().toString())) == 1
+    want = Counter()
+    for (a, ax, ay, at), (b, bx, by, bt) in itertools.combinations(rows, 2):
+        if a == b and abs(ax - bx) <= 1 and abs(ay - by) <= 1:
+            want.update([(a, -1), (a, abs(at - bt))])
+    assert {(r.primary_type, r.days_apart): int(r.pairs) for r in near.collect() if r.pairs} == {k: n for k, n in want.items() if k[1] <= 14}

Log alerts: shuffle and hold only the records that are stored

Symptom: feed_watchlist_alerts shuffled and cached every log record whole, though most only move the read position; its publisher cached every field of each line.
Evidence: for 252,500 feed records it wrote 74 MB of shuffle data, 37.5 MB of it to remove copies from all 258,177 log records before any was chosen.
Fix: records are first marked as alert, bad payload or neither. Only the first two keep key and payload, and only they are freed of copies. The publisher caches fields up to the key. incident_log_alerts and incident_log_publish share this code.
Effect: at 1 GB of input CPU 635 -> 515 s, shuffle 0.75 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 11.98 -> 5.84 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 75 -> 34 MB; at 6 GB of input CPU 1462 -> 1242 s, shuffle 4.48 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 61.71 -> 35.01 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 185 -> 38 MB; with hot keys, at 1 GB of input CPU 626 -> 560 s, shuffle 0.75 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 11.98 -> 5.84 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 75 -> 34 MB.

@@ -22,6 +22,8 @@ DEFAULT_SHARDS = 4
 # Lines of one record are numbered below this bound, so (feed_seq, line_no)
 # packs into one increasing sequence number: seq = feed_seq * 2^20 + line_no.
 LINE_BITS = 20
+# Position of the offense code, the key of a published line.
+KEY_FIELD = 4
 # Offense codes that raise an alert.
 WATCHED_CODES = ("1310", "1320")
 
@@ -82,7 +84,7 @@ def publishable_lines(feed: DataFrame, min_fields: int = 5) -> DataFrame:
     return classify_lines(lines, min_fields=min_fields)
 
 
-def to_log_records(lines: DataFrame, shards: int = DEFAULT_SHARDS, key_field: int = 4) -> DataFrame:
+def to_log_records(lines: DataFrame, shards: int = DEFAULT_SHARDS, key_field: int = KEY_FIELD) -> DataFrame:
     """Log records for ok lines: key = the field as written, payload = the line's UTF-8 bytes."""
     key = unquote(F.get("fields", key_field))
     seq = F.shiftleft(F.col("feed_seq"), LINE_BITS) + F.col("line_no")
@@ -111,7 +113,8 @@ def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
 def publish_feed(feed: DataFrame, log_dir: str, quarantine_dir: str, shards: int = DEFAULT_SHARDS,
                  batch_size: int | None = 10) -> None:
     """Publish each feed line keyed by its offense code; rejected lines go to quarantine."""
-    lines = publishable_lines(feed).persist()
+    # Several passes follow, and none needs the fields after the key.
+    lines = publishable_lines(feed).withColumn("fields", F.slice("fields", 1, KEY_FIELD + 1)).persist()
     try:
         if max_line_no(lines) >= (1 << LINE_BITS):
             raise ValueError("a feed record holds too many lines to number")

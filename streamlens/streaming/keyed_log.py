@@ -55,16 +55,22 @@ def is_watched(key: str, codes=WATCHED_CODES):
 
 
 def alert_batch(alerts_dir: str, quarantine_dir: str, progress_dir: str, codes=WATCHED_CODES):
-    """``foreachBatch`` step: decode, quarantine bad payloads, append each new alert once."""
+    """``foreachBatch`` step: decode, quarantine bad payloads, append each new alert once.
+
+    Most records only move the read position. The batch is read once, and of these records nothing else is kept.
+    """
+    record = ["shard", "seq", "partition_key", "payload"]
+
     def step(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.select("shard", "seq", "partition_key", "payload").distinct().persist()
+        valid = is_valid_text("payload")
+        goes_to = F.when(~valid, "quarantine").when(valid & is_watched("partition_key", codes), "alerts")
+        kept = [F.when(goes_to.isNotNull(), F.col(c)).alias(c) for c in record[2:]]
+        batch = batch.select("shard", "seq", *kept, goes_to.alias("goes_to")).persist()
         try:
             if batch.isEmpty():
                 return
-            valid = is_valid_text("payload")
-            write_epoch(batch.filter(~valid).select("shard", "seq", "partition_key", "payload"),
-                        epoch_id, quarantine_dir)
-            alerts = batch.filter(valid & is_watched("partition_key", codes)).select(
+            write_epoch(batch.filter("goes_to = 'quarantine'").select(*record).distinct(), epoch_id, quarantine_dir)
+            alerts = batch.filter("goes_to = 'alerts'").select(*record).distinct().select(
                 "shard", "seq", "partition_key", decoded_text("payload").alias("line"))
             write_epoch(new_records(alerts, alerts_dir, epoch_id), epoch_id, alerts_dir)
             write_epoch(batch.groupBy("shard").agg(F.max("seq").alias("position")), epoch_id, progress_dir)

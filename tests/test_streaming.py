@@ -116,6 +116,39 @@ def test_alerts_once_across_restarts(spark):
     assert spark.read.parquet(f"{root}/quarantine").count() >= 1
 
 
+def test_alerts_read_a_batch_once_and_shuffle_only_what_they_store(spark, monkeypatch):
+    log = _log_records(spark)
+    rows = [(0, 100, None, b"no key", BASE), (0, 101, "1310", None, BASE), (1, 102, "1320", b"", BASE), (2, 103, "0810", b"\xff", BASE)]
+    log = log.union(spark.createDataFrame(rows * 2, log.schema))  # every record twice
+    reads, root = spark.sparkContext.accumulator(0), tempfile.mkdtemp()
+
+    def counted(parts):
+        for part in parts:
+            reads.add(part.num_rows)
+            yield part
+
+    plans, write = [], keyed_log.write_epoch
+
+    def planned(df, *to):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *to)
+
+    monkeypatch.setattr(keyed_log, "write_epoch", planned)
+    step = keyed_log.alert_batch(f"{root}/alerts", f"{root}/quarantine", f"{root}/progress")
+    step(log.mapInArrow(counted, log.schema), 0)
+    assert reads.value == log.count()
+    cached = [plan.partition("InMemoryRelation")[2] for plan in plans]
+    assert any(cached) and not any("Exchange" in plan for plan in cached)
+    got = keyed_log.read_alerts(spark, root).collect()
+    assert len(got) == len({(r.shard, r.seq) for r in got})
+    assert {r.seq for r in got} == {i for i in range(30) if i % 5 in (0, 3)} | {102}
+    assert sorted(r.seq for r in spark.read.parquet(f"{root}/quarantine").collect()) == [7, 103]
+    assert {(r.shard, r.position) for r in spark.read.parquet(f"{root}/progress").collect()} == {(0, 101), (1, 102), (2, 103)}
+    assert spark.read.parquet(f"{root}/progress").schema["shard"].dataType.simpleString() == "int"
+    step(log.limit(0), 1)
+    assert spark.read.parquet(f"{root}/progress").count() == 3
+
+
 def test_replayed_batch_adds_no_rows(spark):
     log = _log_records(spark)
     root = tempfile.mkdtemp()
